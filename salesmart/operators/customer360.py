@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.measures import pct, r2
+from salesmart.functions.reference_sql import pct as pcts
+from salesmart.functions.reference_sql import r2 as r2s
+from salesmart.functions.reference_sql import with_lines
 from salesmart.functions.rollups import rollup_by_product_attribute, share_of_parent
 
 
@@ -49,3 +52,29 @@ def customer_360_category_mix(lines: DataFrame, customer_id: str | None = None)
     g = _only(g, customer_id).withColumn("cust_s", share_of_parent("s", ["customer_id"]))
     return g.select("customer_id", "category", r2("s").alias("total_sales"),
                     pct("s", "cust_s").alias("contribution_pct"))
+
+
+CUSTOMER_360_KPIS_SQL = with_lines(f"""
+SELECT customer_id, max(customer_name) AS customer_name, {r2s('sum(sales)')} AS total_revenue,
+       {r2s('sum(profit)')} AS total_profit, {pcts('sum(profit)', 'sum(sales)')} AS profit_margin_pct,
+       count(DISTINCT order_id)::BIGINT AS total_orders
+FROM lines WHERE customer_id IS NOT NULL GROUP BY customer_id""")
+
+CUSTOMER_360_TREND_SQL = with_lines(f"""
+SELECT customer_id, order_month, {r2s('sum(sales)')} AS monthly_sales
+FROM lines WHERE customer_id IS NOT NULL GROUP BY customer_id, order_month""")
+
+CUSTOMER_360_ORDERS_SQL = with_lines(f"""
+SELECT customer_id, order_id, min(order_dt) AS order_date, {r2s('sum(sales)')} AS total_sales,
+       {r2s('sum(profit)')} AS total_profit, {pcts('sum(profit)', 'sum(sales)')} AS margin_pct
+FROM lines WHERE customer_id IS NOT NULL AND order_id IS NOT NULL GROUP BY customer_id, order_id""")
+
+CUSTOMER_360_CATEGORY_MIX_SQL = with_lines(f"""
+WITH g AS (
+    SELECT l.customer_id, d.category, sum(l.sales) AS s
+    FROM lines l JOIN products d USING (product_id)
+    WHERE l.customer_id IS NOT NULL GROUP BY l.customer_id, d.category
+)
+SELECT customer_id, category, {r2s('s')} AS total_sales,
+       {pcts('s', 'sum(s) OVER (PARTITION BY customer_id)')} AS contribution_pct
+FROM g""")

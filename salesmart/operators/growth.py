@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.measures import as_decimal, pct, r2
+from salesmart.functions.reference_sql import pct as pcts
+from salesmart.functions.reference_sql import r2 as r2s
+from salesmart.functions.reference_sql import with_lines
 
 
 def _by_period(lines: DataFrame, period: str) -> DataFrame:
@@ -97,3 +100,57 @@ def calendar_growth(lines: DataFrame) -> DataFrame:
                         pct(F.col("s") - s12, s12).alias("yoy_growth_pct"),
                         r2(run).alias("running_total"))
                 .orderBy("order_month"))
+
+
+YEARLY_REVENUE_SQL = with_lines(f"""
+SELECT order_year, {r2s('sum(sales)')} AS yearly_revenue FROM lines GROUP BY order_year ORDER BY order_year""")
+
+MONTHLY_REVENUE_SQL = with_lines(f"""
+SELECT order_month, {r2s('sum(sales)')} AS monthly_sales FROM lines GROUP BY order_month ORDER BY order_month""")
+
+YEARLY_PERFORMANCE_SQL = with_lines(f"""
+SELECT order_year, {r2s('sum(sales)')} AS yearly_sales, {r2s('sum(profit)')} AS yearly_profit,
+       {pcts('sum(profit)', 'sum(sales)')} AS margin_pct
+FROM lines GROUP BY order_year ORDER BY order_year""")
+
+MOM_GROWTH_SQL = with_lines(f"""
+WITH m AS (SELECT order_month, sum(sales) AS s FROM lines GROUP BY order_month),
+     g AS (SELECT *, lag(s) OVER (ORDER BY order_month) AS s_prev FROM m)
+SELECT order_month, {r2s('s')} AS monthly_sales, {pcts('s - s_prev', 's_prev')} AS mom_growth_pct
+FROM g ORDER BY order_month""")
+
+RUNNING_REVENUE_SQL = with_lines(f"""
+WITH m AS (SELECT order_month, sum(sales) AS s FROM lines GROUP BY order_month)
+SELECT order_month, {r2s('s')} AS monthly_sales,
+       {r2s('sum(s) OVER (ORDER BY order_month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)')} AS running_total
+FROM m ORDER BY order_month""")
+
+YOY_VARIANCE_SQL = with_lines(f"""
+WITH y AS (SELECT order_year, sum(sales) AS s FROM lines GROUP BY order_year),
+     g AS (SELECT *, lag(s) OVER (ORDER BY order_year) AS s_prev FROM y)
+SELECT order_year, {r2s('s')} AS yearly_sales, {r2s('s - s_prev')} AS absolute_variance,
+       {pcts('s - s_prev', 's_prev')} AS yoy_growth_pct
+FROM g ORDER BY order_year""")
+
+TARGET_VS_ACTUAL_SQL = with_lines(f"""
+WITH y AS (SELECT order_year, sum(sales) AS s FROM lines GROUP BY order_year),
+     g AS (SELECT *, lag(s) OVER (ORDER BY order_year) * 1.10 AS target FROM y)
+SELECT order_year, {r2s('s')} AS actual_sales, {r2s('target')} AS target_sales,
+       {r2s('s - target')} AS variance
+FROM g ORDER BY order_year""")
+
+CALENDAR_GROWTH_SQL = with_lines(f"""
+WITH m AS (SELECT date_trunc('month', order_dt)::DATE AS ms, sum(sales) AS s FROM lines GROUP BY 1),
+     cal AS (
+        SELECT unnest(generate_series((SELECT min(ms) FROM m), (SELECT max(ms) FROM m), INTERVAL 1 MONTH))::DATE AS ms
+     ),
+     f AS (SELECT cal.ms, coalesce(m.s, 0) AS s FROM cal LEFT JOIN m USING (ms)),
+     g AS (
+        SELECT *, lag(s, 1) OVER (ORDER BY ms) AS s1, lag(s, 12) OVER (ORDER BY ms) AS s12,
+               sum(s) OVER (ORDER BY ms ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+        FROM f
+     )
+SELECT strftime(ms, '%Y-%m') AS order_month, {r2s('s')} AS monthly_sales,
+       {pcts('s - s1', 's1')} AS mom_growth_pct, {pcts('s - s12', 's12')} AS yoy_growth_pct,
+       {r2s('run')} AS running_total
+FROM g ORDER BY order_month""")

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.measures import pct, r2
+from salesmart.functions.reference_sql import pct as pcts
+from salesmart.functions.reference_sql import r2 as r2s
+from salesmart.functions.reference_sql import with_lines
 from salesmart.plans.model import customer_attributes, product_attributes
 
 
@@ -74,3 +77,29 @@ def filtered_kpi_summary(lines: DataFrame, years=None, regions=None, categories=
                          segments=None, customer_ids=None) -> DataFrame:
     """``kpi_summary`` over a slice; with no filters it equals ``kpi_summary``."""
     return kpi_summary(slice_lines(lines, years, regions, categories, segments, customer_ids))
+
+
+KPI_SUMMARY_SQL = with_lines(f"""
+SELECT {r2s('sum(sales)')} AS total_revenue, {r2s('sum(profit)')} AS total_profit,
+       {pcts('sum(profit)', 'sum(sales)')} AS profit_margin_pct
+FROM lines""")
+
+LOSS_TRANSACTIONS_SQL = with_lines(f"""
+SELECT count(*)::BIGINT AS loss_transactions, {r2s('sum(sales)')} AS loss_revenue,
+       {r2s('sum(profit)')} AS total_loss
+FROM lines WHERE profit < 0""")
+
+EXECUTIVE_SCORECARD_SQL = with_lines(f"""
+WITH y AS (
+    SELECT order_year, sum(sales) AS s, sum(profit) AS p, count(*) AS n,
+           count(*) FILTER (WHERE profit < 0) AS n_loss
+    FROM lines GROUP BY order_year
+)
+SELECT y.order_year, {r2s('y.s')} AS total_revenue, {r2s('y.p')} AS total_profit,
+       {pcts('y.p', 'y.s')} AS profit_margin_pct,
+       {pcts('y.s - b.s', 'b.s')} AS yoy_growth_pct,
+       {pcts('y.n_loss', 'y.n')} AS loss_transaction_pct
+FROM y LEFT JOIN y AS b ON b.order_year = y.order_year - 1
+ORDER BY y.order_year""")
+
+FILTERED_KPI_SUMMARY_SQL = KPI_SUMMARY_SQL

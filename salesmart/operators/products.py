@@ -13,6 +13,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.measures import as_decimal, mean_r2, pct, r2
+from salesmart.functions.reference_sql import mean2 as mean2s
+from salesmart.functions.reference_sql import pct as pcts
+from salesmart.functions.reference_sql import r2 as r2s
+from salesmart.functions.reference_sql import with_lines
 from salesmart.functions.rollups import rollup_by_product_attribute, sales_profit
 
 
@@ -81,3 +85,49 @@ def profit_by_discount_range(lines: DataFrame, edges=(Decimal("0"), Decimal("0.2
                      r2("s").alias("total_sales"), r2("p").alias("total_profit"),
                      pct("p", "s").alias("margin_pct"))
              .orderBy(F.asc_nulls_first(order)))
+
+
+_BY_CATEGORY = "g AS (SELECT d.{a} AS {a}, sum(l.sales) AS s, sum(l.profit) AS p FROM lines l JOIN products d USING (product_id) GROUP BY d.{a})"
+
+CATEGORY_PROFITABILITY_SQL = with_lines(f"""
+WITH {_BY_CATEGORY.format(a='category')}
+SELECT category, {r2s('s')} AS total_sales, {r2s('p')} AS total_profit, {pcts('p', 's')} AS margin_pct
+FROM g ORDER BY margin_pct DESC NULLS LAST, category NULLS FIRST""")
+
+WORST_SUBCATEGORIES_SQL = with_lines(f"""
+WITH {_BY_CATEGORY.format(a='sub_category')}
+SELECT sub_category, {r2s('s')} AS total_sales, {r2s('p')} AS total_profit, {pcts('p', 's')} AS margin_pct
+FROM g ORDER BY margin_pct ASC NULLS FIRST, sub_category ASC NULLS FIRST LIMIT 5""")
+
+CATEGORY_PROFIT_RANK_SQL = with_lines(f"""
+WITH {_BY_CATEGORY.format(a='category')}, v AS (SELECT category, {r2s('p')} AS total_profit FROM g)
+SELECT category, total_profit, rank() OVER (ORDER BY total_profit DESC NULLS LAST)::BIGINT AS profit_rank
+FROM v ORDER BY profit_rank, category NULLS FIRST""")
+
+CATEGORY_AVG_DISCOUNT_SQL = with_lines(f"""
+WITH g AS (
+    SELECT d.category, sum(l.discount) AS ds, count(l.discount) AS dn
+    FROM lines l JOIN products d USING (product_id) GROUP BY d.category
+)
+SELECT category, {mean2s('ds', 'dn')} AS avg_discount FROM g
+ORDER BY avg_discount DESC NULLS LAST, category NULLS FIRST""")
+
+DISCOUNT_IMPACT_SQL = with_lines(f"""
+WITH g AS (
+    SELECT {r2s('discount')} AS discount_level, sum(profit) AS ps, count(profit) AS pn, count(*) AS n
+    FROM lines GROUP BY 1
+)
+SELECT discount_level, {mean2s('ps', 'pn')} AS avg_profit, n::BIGINT AS transaction_count
+FROM g ORDER BY discount_level NULLS FIRST""")
+
+PROFIT_BY_DISCOUNT_RANGE_SQL = with_lines(f"""
+WITH b AS (
+    SELECT CASE WHEN discount IS NULL THEN NULL WHEN discount <= 0 THEN 'none'
+                WHEN discount <= 0.2 THEN 'low' WHEN discount <= 0.4 THEN 'medium' ELSE 'high' END AS discount_range,
+           sales, profit
+    FROM lines
+)
+SELECT discount_range, count(*)::BIGINT AS transaction_count, {r2s('sum(sales)')} AS total_sales,
+       {r2s('sum(profit)')} AS total_profit, {pcts('sum(profit)', 'sum(sales)')} AS margin_pct
+FROM b GROUP BY discount_range
+ORDER BY list_position(['none', 'low', 'medium', 'high'], discount_range) NULLS FIRST""")

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.measures import pct, r2
+from salesmart.functions.reference_sql import pct as pcts
+from salesmart.functions.reference_sql import r2 as r2s
+from salesmart.functions.reference_sql import with_lines
 from salesmart.functions.rollups import rollup_by_product_attribute, share_of_parent, total_over_all
 
 
@@ -81,3 +84,58 @@ def top_region(lines: DataFrame) -> DataFrame:
                 .select("metric", "region", "value")
                 .orderBy("metric", F.asc_nulls_first("region")))
 
+
+
+_REGIONS = "r AS (SELECT region, sum(sales) AS s, sum(profit) AS p FROM lines GROUP BY region)"
+
+REGION_REVENUE_SQL = with_lines(f"""
+SELECT region, {r2s('sum(sales)')} AS revenue FROM lines GROUP BY region
+ORDER BY revenue DESC NULLS LAST, region NULLS FIRST""")
+
+REGION_CONTRIBUTION_SQL = with_lines(f"""
+WITH {_REGIONS}
+SELECT region, {r2s('s')} AS region_sales, {pcts('s', 'sum(s) OVER ()')} AS contribution_pct
+FROM r ORDER BY region_sales DESC NULLS LAST, region NULLS FIRST""")
+
+REGION_PROFIT_RANK_SQL = with_lines(f"""
+WITH {_REGIONS}
+SELECT region, {r2s('s')} AS total_sales, {r2s('p')} AS total_profit, {pcts('p', 's')} AS margin_pct,
+       rank() OVER (ORDER BY p DESC NULLS LAST)::BIGINT AS profit_rank
+FROM r ORDER BY profit_rank, region NULLS FIRST""")
+
+REGION_SCORECARD_SQL = with_lines(f"""
+WITH {_REGIONS}
+SELECT region, {r2s('s')} AS total_sales, {r2s('p')} AS total_profit, {pcts('p', 's')} AS margin_pct,
+       rank() OVER (ORDER BY s DESC NULLS LAST)::BIGINT AS revenue_rank,
+       rank() OVER (ORDER BY p DESC NULLS LAST)::BIGINT AS profit_rank
+FROM r ORDER BY revenue_rank, region NULLS FIRST""")
+
+
+def _region_share_sql(attribute: str) -> str:
+    return with_lines(f"""
+WITH g AS (
+    SELECT l.region, d.{attribute}, sum(l.sales) AS s
+    FROM lines l JOIN products d USING (product_id)
+    GROUP BY l.region, d.{attribute}
+)
+SELECT region, {attribute}, {r2s('s')} AS total_sales,
+       {pcts('s', 'sum(s) OVER (PARTITION BY region)')} AS region_contribution_pct
+FROM g ORDER BY region NULLS FIRST, region_contribution_pct DESC NULLS LAST, {attribute} NULLS FIRST""")
+
+
+REGION_SUBCATEGORY_CONTRIBUTION_SQL = _region_share_sql("sub_category")
+REGION_CATEGORY_CONTRIBUTION_SQL = _region_share_sql("category")
+
+TOP_REGION_SQL = with_lines(f"""
+WITH {_REGIONS},
+     v AS (
+        SELECT region, {r2s('s')} AS revenue, {r2s('p')} AS profit, {pcts('p', 's')} AS margin FROM r
+     ),
+     long AS (
+        SELECT 'revenue' AS metric, region, revenue AS value FROM v
+        UNION ALL SELECT 'profit', region, profit FROM v
+        UNION ALL SELECT 'margin', region, margin FROM v
+     )
+SELECT metric, region, value FROM long
+WHERE value = (SELECT max(value) FROM long b WHERE b.metric = long.metric)
+ORDER BY metric, region NULLS FIRST""")
