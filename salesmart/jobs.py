@@ -12,9 +12,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.operators import customer360, customers, growth, overview, products, regions
-from salesmart.plans.model import current_lines
-from salesmart.sources.tables import read_order_lines
+from salesmart.operators import approx, customer360, customers, growth, overview, products, quality, regions
+from salesmart.plans import dimensions, monthly, warehouse
+from salesmart.plans.fact_store import FactStore, upsert_drops
+from salesmart.plans.model import current_lines, customer_attributes, location_rows, product_attributes
+from salesmart.plans.storage import new_work_dir
+from salesmart.sources.tables import (read_customer_updates, read_order_lines, read_postal_areas,
+                                      read_product_listings, table_path)
+from salesmart.streaming import jobs as streams
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -183,3 +188,156 @@ def customer_360_orders(spark, tables_dir, customer_id=None):
 
 def customer_360_category_mix(spark, tables_dir, customer_id=None):
     return customer360.customer_360_category_mix(_lines(spark, tables_dir), customer_id)
+
+
+# Raw profiling and checks
+def column_profile(spark, tables_dir):
+    return quality.column_profile(read_order_lines(spark, tables_dir))
+
+
+def preview_rows(spark, tables_dir, n=10):
+    return quality.preview_rows(read_order_lines(spark, tables_dir), n)
+
+
+def row_count(spark, tables_dir):
+    return quality.row_count(read_order_lines(spark, tables_dir))
+
+
+def null_profile(spark, tables_dir):
+    return quality.null_profile(read_order_lines(spark, tables_dir))
+
+
+def check_max_length(spark, tables_dir, limit=50):
+    return quality.check_max_length(read_order_lines(spark, tables_dir), limit)
+
+
+def check_primary_key(spark, tables_dir):
+    return quality.check_primary_key(read_order_lines(spark, tables_dir))
+
+
+def check_foreign_key(spark, tables_dir):
+    return quality.check_foreign_key(_lines(spark, tables_dir), read_customer_updates(spark, tables_dir),
+                                     read_product_listings(spark, tables_dir))
+
+
+def product_attribute_conflicts(spark, tables_dir):
+    return quality.product_attribute_conflicts(_lines(spark, tables_dir))
+
+
+def postal_region_conflicts(spark, tables_dir):
+    return quality.postal_region_conflicts(read_postal_areas(spark, tables_dir))
+
+
+def redelivered_lines(spark, tables_dir):
+    return quality.redelivered_lines(read_order_lines(spark, tables_dir))
+
+
+def late_arrivals(spark, tables_dir, days=30):
+    return quality.late_arrivals(_lines(spark, tables_dir), days)
+
+
+# Estimates
+def approx_monthly_active_customers(spark, tables_dir):
+    return approx.approx_monthly_active_customers(_lines(spark, tables_dir))
+
+
+def approx_order_value_quantiles(spark, tables_dir):
+    return approx.approx_order_value_quantiles(_lines(spark, tables_dir))
+
+
+# Jobs that write tables.  ``output_dir`` defaults to a fresh folder under the
+# cluster's shared checkpoint location.
+def _out(spark, output_dir, purpose):
+    return output_dir or new_work_dir(spark, purpose)
+
+
+def ingest_order_lines(spark, tables_dir, output_dir=None):
+    """Typed staging table of every raw delivery, written and read back."""
+    staged = warehouse.staged_typed_lines(read_order_lines(spark, tables_dir))
+    return warehouse.publish_table(staged, _out(spark, output_dir, "staging_order_lines"), "typed staging")
+
+
+def quarantine_invalid_lines(spark, tables_dir, output_dir=None):
+    """Rejects table: raw rows failing validation, with the reason."""
+    rejects = quality.invalid_line_reasons(read_order_lines(spark, tables_dir))
+    return warehouse.publish_table(rejects, _out(spark, output_dir, "rejects"), "rejects")
+
+
+def dim_customers(spark, tables_dir, output_dir=None):
+    return warehouse.publish_table(customer_attributes(_lines(spark, tables_dir)),
+                                   _out(spark, output_dir, "dim_customers"), "dim_customers")
+
+
+def dim_products(spark, tables_dir, output_dir=None):
+    return warehouse.publish_table(product_attributes(_lines(spark, tables_dir)),
+                                   _out(spark, output_dir, "dim_products"), "dim_products")
+
+
+def dim_locations(spark, tables_dir, output_dir=None):
+    return warehouse.publish_table(location_rows(_lines(spark, tables_dir)),
+                                   _out(spark, output_dir, "dim_locations"), "dim_locations")
+
+
+def build_star_schema(spark, tables_dir, output_dir=None):
+    """Build and publish the star; returns the row counts of the published tables."""
+    root = _out(spark, output_dir, "warehouse")
+    warehouse.build_star_schema(read_order_lines(spark, tables_dir), root)
+    return warehouse.published_row_counts(spark, root)
+
+
+def upsert_fact_orders(spark, tables_dir, output_dir=None, n_batches=4):
+    """Merge all pending drops into the fact store by row_id; returns the fact table."""
+    store = FactStore(spark, _out(spark, output_dir, "fact_orders"))
+    upsert_drops(read_order_lines(spark, tables_dir), store, n_batches)
+    return store.table()
+
+
+def incremental_monthly_revenue(spark, tables_dir, output_dir=None, n_batches=4):
+    return monthly.incremental_monthly_revenue(read_order_lines(spark, tables_dir),
+                                               _out(spark, output_dir, "monthly_revenue"), n_batches)
+
+
+def customer_history(spark, tables_dir, output_dir=None):
+    return dimensions.store_customer_history(read_customer_updates(spark, tables_dir),
+                                             _out(spark, output_dir, "customer_history"))
+
+
+def customer_current(spark, tables_dir, output_dir=None):
+    return dimensions.store_customer_current(read_customer_updates(spark, tables_dir),
+                                             _out(spark, output_dir, "customer_current"))
+
+
+def product_listing_current(spark, tables_dir, output_dir=None):
+    return dimensions.store_product_listing_current(read_product_listings(spark, tables_dir),
+                                                    _out(spark, output_dir, "product_listing_current"))
+
+
+# Streams, run until every available file is processed
+def _stream_paths(spark, output_dir, purpose):
+    root = _out(spark, output_dir, purpose)
+    return root, f"{root}/_stream_checkpoint"
+
+
+def _source(tables_dir, name):
+    # A glob, so that a single-file table and a folder of drop files both stream.
+    return f"{table_path(tables_dir, name)}*"
+
+
+def stream_fact_orders(spark, tables_dir, output_dir=None):
+    root, chk = _stream_paths(spark, output_dir, "stream_fact_orders")
+    return streams.stream_fact_orders(spark, _source(tables_dir, "order_lines"), f"{root}/store", chk)
+
+
+def stream_monthly_revenue(spark, tables_dir, output_dir=None):
+    root, chk = _stream_paths(spark, output_dir, "stream_monthly_revenue")
+    return streams.stream_monthly_revenue(spark, _source(tables_dir, "order_lines"), f"{root}/store", chk)
+
+
+def stream_drop_audit(spark, tables_dir, output_dir=None):
+    root, chk = _stream_paths(spark, output_dir, "stream_drop_audit")
+    return streams.stream_drop_audit(spark, _source(tables_dir, "order_lines"), f"{root}/audit", chk)
+
+
+def stream_customer_current(spark, tables_dir, output_dir=None):
+    root, chk = _stream_paths(spark, output_dir, "stream_customer_current")
+    return streams.stream_customer_current(spark, _source(tables_dir, "customer_updates"), f"{root}/table", chk)

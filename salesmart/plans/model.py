@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import month_key, parse_mdy, year_key
+from salesmart.functions.reference_sql import with_lines
 
 
 def latest_per_key(df: DataFrame, key: str, version_col: str) -> DataFrame:
@@ -80,3 +81,12 @@ def fact_rows(lines: DataFrame) -> DataFrame:
         "row_id", "order_id", F.col("order_dt").alias("order_date"),
         parse_mdy("ship_date").alias("ship_date"), "ship_mode", "customer_id",
         "product_id", "sales", "quantity", "discount", "profit", "region", "loaded_at")
+
+
+DIM_CUSTOMERS_SQL = with_lines("""
+SELECT customer_id, max(customer_name) AS customer_name, max(segment) AS segment
+FROM lines WHERE customer_id IS NOT NULL GROUP BY customer_id""")
+
+DIM_PRODUCTS_SQL = with_lines("SELECT * FROM products")
+
+DIM_LOCATIONS_SQL = with_lines("SELECT DISTINCT country, city, state, region, postal_code FROM lines")
