@@ -21,14 +21,22 @@ def _norm(name: str) -> str:
     return re.sub(r"[\s_\-]+", "", name).lower()
 
 
-def read_order_line_csv(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
+def read_order_line_csv(spark: SparkSession, path: str, encoding: str = "UTF-8",
+                        multiline: bool = False) -> DataFrame:
     """Read CSV drops under ``path`` into the declared order-line schema.
 
     Missing optional columns (``source_file``, ``loaded_at``) are filled with
-    the file name and NULL; any other missing column is an error.
+    the file name and NULL; any other missing column is an error.  A quoted
+    empty field is empty text, an unquoted one is NULL.  Set ``multiline``
+    only for drops whose quoted fields contain line breaks: it makes every
+    file a single task, where plain files are split across many.
     """
+    # The reader's default NULL marker is the empty string, which would also turn a
+    # quoted "" into NULL; a NUL character never occurs in text, so only an
+    # unquoted empty field is read as NULL.
     text = (spark.read.option("header", True).option("inferSchema", False)
-            .option("escape", '"').option("multiLine", True).option("encoding", encoding)
+            .option("escape", '"').option("multiLine", multiline).option("encoding", encoding)
+            .option("nullValue", "\u0000")
             .csv(path))
     by_norm = {_norm(c): c for c in text.columns}
     cols = []
