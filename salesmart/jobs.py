@@ -78,6 +78,10 @@ def calendar_growth(spark, tables_dir):
     return growth.calendar_growth(_lines(spark, tables_dir))
 
 
+def revenue_volatility(spark, tables_dir):
+    return growth.revenue_volatility(_lines(spark, tables_dir))
+
+
 # Regions
 def region_revenue(spark, tables_dir):
     return regions.region_revenue(_lines(spark, tables_dir))
@@ -173,6 +177,10 @@ def repeat_purchase_frequency(spark, tables_dir):
     return customers.repeat_purchase_frequency(_lines(spark, tables_dir))
 
 
+def revenue_concentration_index(spark, tables_dir):
+    return customers.revenue_concentration_index(_lines(spark, tables_dir))
+
+
 # Customer drill-through
 def customer_360_kpis(spark, tables_dir, customer_id=None):
     return customer360.customer_360_kpis(_lines(spark, tables_dir), customer_id)

@@ -12,7 +12,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.functions.measures import as_decimal, pct, r2
+from salesmart.functions.measures import as_decimal, mean_r2, pct, r2
 from salesmart.functions.reference_sql import pct as pcts
 from salesmart.functions.reference_sql import r2 as r2s
 from salesmart.functions.reference_sql import with_lines
@@ -79,6 +79,32 @@ def target_vs_actual(lines: DataFrame, growth=Decimal("0.10")) -> DataFrame:
              .orderBy("order_year"))
 
 
+def revenue_volatility(lines: DataFrame) -> DataFrame:
+    """How steady month-over-month revenue growth is, per order year.
+
+    Each month's growth is ``mom_growth``'s: against the previous month that
+    has lines, as a percentage rounded to 2 places; the first month has none.
+    Per year: the months with lines, how many of them have a growth figure,
+    and the exact mean (rounded half away from zero), sample standard
+    deviation (rounded to 2 places), smallest and largest of those figures.
+    The spread is the volatility measure; mean and range put it in context.
+    """
+    m = _by_period(lines, "order_month")
+    prev = F.lag("s").over(Window.orderBy("order_month"))
+    g = (m.withColumn("s_prev", prev)
+          .select(F.substring("order_month", 1, 4).cast("bigint").alias("order_year"),
+                  pct(F.col("s") - F.col("s_prev"), F.col("s_prev")).alias("g")))
+    y = g.groupBy("order_year").agg(
+        F.count(F.lit(1)).alias("months"), F.count("g").alias("n"), F.sum("g").alias("sg"),
+        F.stddev_samp(F.col("g").cast("double")).alias("sd"), F.min("g").alias("lo"), F.max("g").alias("hi"))
+    return (y.select("order_year", F.col("months").cast("bigint").alias("month_count"),
+                     F.col("n").cast("bigint").alias("growth_month_count"),
+                     mean_r2("sg", "n").alias("mean_mom_growth_pct"),
+                     F.round("sd", 2).alias("stddev_mom_growth_pct"),
+                     F.col("lo").alias("min_mom_growth_pct"), F.col("hi").alias("max_mom_growth_pct"))
+             .orderBy("order_year"))
+
+
 def calendar_growth(lines: DataFrame) -> DataFrame:
     """Every calendar month from the first to the last with lines, empty months as 0.
 
