@@ -54,3 +54,31 @@ def running_totals(df: DataFrame, order: Sequence[Column], sums: Sequence[str],
             f"_run_{c}",
             F.when(part.isNull(), off).when(off.isNull(), part).otherwise(part + off))
     return out.drop("_bucket", "_off_n", *[f"_off_{c}" for c in sums])
+
+
+def next_in_key(df: DataFrame, key: str, order: str, buckets: int | None = None) -> DataFrame:
+    """Add ``_next``: the next greater ``order`` value among rows with the same ``key`` (NULL for the last).
+
+    The same as ``lead(order)`` over ``Window.partitionBy(key).orderBy(order)``,
+    but a key with a large share of all rows is not sent to one task: rows are
+    range-partitioned on ``(key, order)``, the next value is taken inside each
+    range bucket, and only the last row of each (key, bucket) group looks up
+    the first value of the key's next bucket.  That lookup table has one row
+    per (key, bucket) group, so even the largest key contributes at most one
+    row per bucket to it.  ``(key, order)`` must be unique and ``order`` not NULL.
+    """
+    spark = df.sparkSession
+    if buckets is None:
+        buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    laid_out = checkpointed(df.repartitionByRange(buckets, F.col(key).asc_nulls_first(), F.col(order).asc())
+                              .withColumn("_bucket", F.spark_partition_id()))
+    inside = laid_out.withColumn(
+        "_next", F.lead(order).over(Window.partitionBy(key, "_bucket").orderBy(order)))
+    firsts = laid_out.groupBy(key, "_bucket").agg(F.min(order).alias("_first"))
+    edges = firsts.select(key, "_bucket",
+                          F.lead("_first").over(Window.partitionBy(key).orderBy("_bucket")).alias("_after"))
+    last = inside.filter(F.col("_next").isNull()).drop("_next").alias("l")
+    e = edges.alias("e")
+    same_group = F.col(f"l.{key}").eqNullSafe(F.col(f"e.{key}")) & (F.col("l._bucket") == F.col("e._bucket"))
+    last_rows = last.join(e, same_group, "left").select("l.*", F.col("e._after").alias("_next"))
+    return inside.filter(F.col("_next").isNotNull()).unionByName(last_rows).drop("_bucket")

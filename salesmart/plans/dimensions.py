@@ -3,8 +3,9 @@
 Change rows are ordered per key by their change time; among different rows
 with the same key and time the greatest name wins, then the greatest segment
 (binary order, NULL lowest), so the result never depends on arrival order.
-Merging new changes into a stored table recomputes only the keys the changes
-touch and carries the other rows over.
+Merging new changes into the stored history rebuilds only the customers the
+changes touch and carries the other rows over; a current table takes the
+latest row per key over the stored rows and the changes in one pass.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmart.functions.ordering import next_in_key
 from salesmart.plans import versioned
 
 _CUSTOMER_COLUMNS = ["customer_id", "customer_name", "segment", "changed_at"]
@@ -31,12 +33,15 @@ def customer_versions(changes: DataFrame) -> DataFrame:
 
 
 def customer_history(changes: DataFrame) -> DataFrame:
-    """Full history: one version per customer and change time, with ``valid_from``/``valid_to``/``is_current``."""
-    v = customer_versions(changes)
-    w = Window.partitionBy("customer_id").orderBy("changed_at")
-    return (v.withColumn("valid_to", F.lead("changed_at").over(w))
-             .select("customer_id", "customer_name", "segment", F.col("changed_at").alias("valid_from"),
-                     "valid_to", F.col("valid_to").isNull().alias("is_current")))
+    """Full history: one version per customer and change time, with ``valid_from``/``valid_to``/``is_current``.
+
+    ``valid_to`` is the customer's next change time.  It is found in range
+    buckets of (customer, time) rather than one window per customer, so a
+    customer with a very long history is spread over many tasks.
+    """
+    v = next_in_key(customer_versions(changes), "customer_id", "changed_at")
+    return v.select("customer_id", "customer_name", "segment", F.col("changed_at").alias("valid_from"),
+                    F.col("_next").alias("valid_to"), F.col("_next").isNull().alias("is_current"))
 
 
 def customer_current(changes: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.measures import mean_r2, pct, r2
-from salesmart.functions.ordering import running_totals
+from salesmart.functions.ordering import next_in_key, running_totals
 
 
 def _half_away(x: Decimal) -> Decimal:
@@ -79,3 +79,16 @@ def test_running_totals_equal_a_global_window(spark):
                           F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_run_v"))
                 .toPandas().sort_values("_pos").reset_index(drop=True))
     pd.testing.assert_frame_equal(got, expected, check_dtype=False)
+
+
+def test_next_in_key_equals_lead_on_a_hot_key(spark):
+    rng = random.Random(5)
+    # One key holds most rows, so it spans several range buckets; a NULL key and single-row keys too.
+    rows = [("hot", t) for t in rng.sample(range(100000), 2500)]
+    rows += [(f"k{i}", t) for i in range(200) for t in rng.sample(range(1000), rng.randint(1, 4))]
+    rows += [(None, 3), (None, 1)]
+    df = spark.createDataFrame(rows, "k string, t bigint")
+    got = sorted((r.k or "", r.t, r._next) for r in next_in_key(df, "k", "t", buckets=6).collect())
+    lead = F.lead("t").over(Window.partitionBy("k").orderBy("t"))
+    expected = sorted((r.k or "", r.t, r._next) for r in df.select("k", "t", lead.alias("_next")).collect())
+    assert got == expected
