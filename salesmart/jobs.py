@@ -293,14 +293,19 @@ def build_star_schema(spark, tables_dir, output_dir=None):
     return warehouse.published_row_counts(spark, root)
 
 
-def upsert_fact_orders(spark, tables_dir, output_dir=None, n_batches=4):
-    """Merge all pending drops into the fact store by row_id; returns the fact table."""
+def upsert_fact_orders(spark, tables_dir, output_dir=None, n_batches=1):
+    """Merge all pending drops into the fact store by row_id; returns the fact table.
+
+    By default all pending drops go into one merge; ``n_batches`` splits them
+    into that many consecutive merges, to bound the size of each one.
+    """
     store = FactStore(spark, _out(spark, output_dir, "fact_orders"))
     upsert_drops(read_order_lines(spark, tables_dir), store, n_batches)
     return store.table()
 
 
-def incremental_monthly_revenue(spark, tables_dir, output_dir=None, n_batches=4):
+def incremental_monthly_revenue(spark, tables_dir, output_dir=None, n_batches=1):
+    """Apply pending drops to the fact store and the monthly totals; returns the monthly table."""
     return monthly.incremental_monthly_revenue(read_order_lines(spark, tables_dir),
                                                _out(spark, output_dir, "monthly_revenue"), n_batches)
 
