@@ -5,7 +5,8 @@ without joining the lines to the dimension: lines are first reduced to one
 partial row per (product_id, other keys), which carries both the partial sums
 and the partial maximum of the attribute.  The dimension value is the maximum
 of those partial maxima per product, so only the small partial table moves
-again.  This is one shuffle of pre-aggregated lines instead of a shuffle join
+again.  With extra group keys, the per-product value is aggregated from the
+partial table, materialised once, and joined back to it.  This is one shuffle of pre-aggregated lines instead of a shuffle join
 of every line against the dimension, and a hot product is absorbed by the
 map-side partial aggregation.
 """
@@ -17,6 +18,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmart.plans.storage import checkpointed
+
 
 def rollup_by_product_attribute(lines: DataFrame, attribute: str, partials: Mapping[str, Column],
                                 by: Sequence[str] = ()) -> DataFrame:
@@ -32,7 +35,14 @@ def rollup_by_product_attribute(lines: DataFrame, attribute: str, partials: Mapp
                 .agg(F.max(attribute).alias("_attr_part"),
                      *[expr.alias(name) for name, expr in partials.items()]))
     if by:
-        pre = pre.withColumn(attribute, F.max("_attr_part").over(Window.partitionBy("product_id")))
+        # The partial table is read twice, so it is materialised once.  The
+        # per-product value (one row per product) is joined back rather than
+        # taken with a window per product, so a product bought by a large share
+        # of customers is not one task: adaptive execution broadcasts this side
+        # when it is small and splits the hot product's partition when it is not.
+        pre = checkpointed(pre)
+        dim = pre.groupBy("product_id").agg(F.max("_attr_part").alias(attribute))
+        pre = pre.join(dim, "product_id")
     else:
         pre = pre.withColumnRenamed("_attr_part", attribute)
     return pre.groupBy(attribute, *by).agg(*[F.sum(name).alias(name) for name in partials])
