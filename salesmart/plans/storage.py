@@ -20,8 +20,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
     Uses ``spark.checkpoint.dir`` when the cluster sets it.  Only when it is
-    unset (a bare local session, as in tests) is a folder under the session's
-    warehouse directory chosen and registered as the checkpoint folder.
+    unset in a local session (as in tests) is a folder under the session's
+    warehouse directory chosen and registered as the checkpoint folder; on a
+    cluster an unset checkpoint folder is an error, since a folder on one
+    machine would not survive the loss of that machine.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -29,6 +31,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rsplit("/", 1)[0] if _looks_generated(current) else current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage (HDFS, S3, ...)")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = f"{warehouse.rstrip('/')}/{_FALLBACK_SUBDIR}"
     sc.setCheckpointDir(configured)

@@ -9,7 +9,8 @@ Layout under the warehouse root::
 
     _staging/version=<v>/        validated current lines (all columns)
     quarantine/version=<v>/      rejected row_ids with their reasons
-    fact_orders/version=<v>/     dim_customers/..  dim_products/..  dim_locations/..
+    fact_orders/version=<v>/order_year=<y>/   fact lines, partitioned by order year
+    dim_customers/version=<v>/   dim_products/..  dim_locations/..
     _commits/version=<v>/        commit record of the whole version
 """
 
@@ -92,7 +93,14 @@ def build_star_schema(raw: DataFrame, warehouse_root: str, id_limit: int = 50) -
     versioned.write_version(lines, staging, version)
     staged = spark.read.parquet(f"{staging}/version={version}")
     for name, df in star_tables(staged).items():
-        versioned.write_version(df, f"{warehouse_root}/{name}", version)
+        if name == "fact_orders":
+            # Partitioned by order year, so readers of a year slice skip the other
+            # files; the rebalance hint lets adaptive execution cut the write into
+            # evenly sized files instead of one small file per task and year.
+            fact = df.withColumn("order_year", F.year("order_date")).hint("rebalance", "order_year")
+            versioned.write_version(fact, f"{warehouse_root}/{name}", version, partition_by=["order_year"])
+        else:
+            versioned.write_version(df, f"{warehouse_root}/{name}", version)
     for name, keys in STAR_KEYS.items():
         written = spark.read.parquet(f"{warehouse_root}/{name}/version={version}")
         if key_violations(written, keys):

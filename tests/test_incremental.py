@@ -101,3 +101,17 @@ def test_key_violations_count_repeated_and_null_keys(spark):
     df = spark.createDataFrame([(1,), (1,), (2,), (None,)], "k bigint")
     assert key_violations(df, ["k"]) == 1
     assert key_violations(df.filter("k is not null and k <> 1"), ["k"]) == 0
+
+
+def test_published_fact_is_partitioned_by_year_and_complete(spark, raw, tmp_path):
+    from salesmart.plans.warehouse import build_star_schema, published_table
+    root = str(tmp_path / "warehouse")
+    build_star_schema(raw, root)
+    fact = published_table(spark, root, "fact_orders")
+    assert "order_year" in fact.columns
+    years = {p.name.split("=", 1)[1] for p in (tmp_path / "warehouse" / "fact_orders").glob("version=*/order_year=*")}
+    assert years == {str(r.y) for r in fact.selectExpr("year(order_date) AS y").distinct().collect()}
+    assert fact.filter("order_year <> year(order_date)").count() == 0
+    assert fact.count() == fact.select("row_id").distinct().count()
+    again = build_star_schema(raw, root)
+    assert published_table(spark, root, "fact_orders").count() == fact.count() and again == 2
