@@ -83,6 +83,20 @@ def fact_rows(lines: DataFrame) -> DataFrame:
         "product_id", "sales", "quantity", "discount", "profit", "region", "loaded_at")
 
 
+def backfill_region(fact: DataFrame, lines: DataFrame) -> DataFrame:
+    """Fill a fact table's ``region`` from the current lines, matched by row_id.
+
+    For fact rows that were stored without the line's region.  A fact row
+    whose row_id has no current line keeps a NULL region, and fact rows are
+    never dropped or repeated, since ``lines`` has one row per row_id.  An
+    existing ``region`` column is replaced.  ``fact_rows`` already carries the
+    region, so the warehouse build does not need this step.
+    """
+    regions = lines.select("row_id", F.col("region").alias("_line_region"))
+    base = fact.drop("region") if "region" in fact.columns else fact
+    return base.join(regions, "row_id", "left").withColumnRenamed("_line_region", "region")
+
+
 DIM_CUSTOMERS_SQL = with_lines("""
 SELECT customer_id, max(customer_name) AS customer_name, max(segment) AS segment
 FROM lines WHERE customer_id IS NOT NULL GROUP BY customer_id""")

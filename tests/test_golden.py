@@ -146,3 +146,19 @@ def test_redelivered_lines(raw):
 
 def test_null_profile_counts_missing_ids(raw):
     assert rows(quality.null_profile(raw)) == [(0, 1, 1, 0)]
+
+
+def test_backfill_region_matches_by_row_id(spark, lines):
+    from salesmart.plans.model import backfill_region, fact_rows
+    fact = fact_rows(lines).drop("region").unionByName(
+        spark.createDataFrame([(99,)], "row_id bigint"), allowMissingColumns=True)
+    got = {r.row_id: r.region for r in backfill_region(fact, lines).collect()}
+    assert got == {1: "West", 2: "East", 5: "Central", 6: "South", 7: "West", 99: None}
+
+
+def test_operators_run_on_stored_current_lines(spark, lines, tmp_path):
+    path = str(tmp_path / "current_lines")
+    lines.write.parquet(path)
+    stored = spark.read.parquet(path)
+    for report in (overview.kpi_summary, products.category_profitability, customers.pareto_curve):
+        assert rows(report(stored)) == rows(report(lines))
