@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session, the test-table folders, DuckDB views.
+"""Shared fixtures: one local Spark session and the test-table folders.
 
 ``TEST_DATA_DIR`` names the folder that holds the generated table sets
 (``sf0.001``, ``sf0.01``, ``sf0.1`` and the small ``odd`` set with nulls,
@@ -8,19 +8,12 @@ clear message when it is unset.
 
 from __future__ import annotations
 
-import datetime
-import decimal
-import math
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-INPUT_TABLES = ("order_lines", "customer_updates", "product_listings", "postal_areas")
-
-
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
@@ -53,35 +46,3 @@ def spark():
 def out_dir(tmp_path) -> str:
     """A fresh folder for tables a test publishes."""
     return str(tmp_path / "out")
-
-
-def duck_views(tables_dir: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with each input table of ``tables_dir`` registered as a view."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in INPUT_TABLES:
-        path = f"{tables_dir}/{name}.parquet"
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def norm_value(v):
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
-    if isinstance(v, decimal.Decimal):
-        return float(v)
-    if isinstance(v, datetime.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
-        return v.isoformat()
-    return v
-
-
-def _sort_key(row):
-    return tuple((x is None, str(x)) for x in row)
-
-
-def normalized(rows) -> list[tuple]:
-    """Rows as comparable tuples, in a canonical order (row order is checked separately)."""
-    return sorted((tuple(norm_value(x) for x in r) for r in rows), key=_sort_key)

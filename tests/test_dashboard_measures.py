@@ -13,7 +13,7 @@ from salesmart.operators import customers, growth
 from salesmart.operators.growth import MOM_GROWTH_SQL
 from salesmart.plans.model import current_lines
 
-from conftest import duck_views
+from sql_compare import duck_views
 from fixtures import order_lines
 
 

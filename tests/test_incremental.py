@@ -16,7 +16,7 @@ from salesmart.plans.warehouse import key_violations
 from salesmart.sources.tables import read_customer_updates, read_order_lines
 from salesmart.streaming import jobs as streams
 
-from conftest import duck_views, normalized
+from sql_compare import duck_views, normalized
 
 
 @pytest.fixture(scope="module")

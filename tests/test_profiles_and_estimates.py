@@ -10,7 +10,7 @@ import pytest
 from salesmart import jobs
 from salesmart.sources.tables import ORDER_LINES_SCHEMA
 
-from conftest import duck_views, normalized
+from sql_compare import duck_views, normalized
 
 
 @pytest.fixture(scope="module")

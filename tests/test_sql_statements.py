@@ -12,7 +12,7 @@ import pytest
 from salesmart import jobs
 from salesmart.sql_statements import statements
 
-from conftest import duck_views, normalized
+from sql_compare import duck_views, normalized
 
 STATEMENTS = statements()
 TABLE_SETS = ("sf0.01", "odd")
