@@ -293,6 +293,13 @@ def build_star_schema(spark, tables_dir, output_dir=None):
     return warehouse.published_row_counts(spark, root)
 
 
+def warehouse_inventory(spark, tables_dir, output_dir=None):
+    """Build the star, then audit the published version: each table's row count and the commit time."""
+    root = _out(spark, output_dir, "warehouse")
+    warehouse.build_star_schema(read_order_lines(spark, tables_dir), root)
+    return warehouse.warehouse_inventory(spark, root)
+
+
 def upsert_fact_orders(spark, tables_dir, output_dir=None, n_batches=1):
     """Merge all pending drops into the fact store by row_id; returns the fact table.
 

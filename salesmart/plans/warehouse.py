@@ -117,6 +117,31 @@ def published_table(spark: SparkSession, warehouse_root: str, name: str) -> Data
     return spark.read.parquet(f"{warehouse_root}/{name}/version={version}")
 
 
+def scan_fact(spark: SparkSession, warehouse_root: str) -> DataFrame:
+    """All rows and columns of the published fact table."""
+    return published_table(spark, warehouse_root, "fact_orders")
+
+
+def warehouse_inventory(spark: SparkSession, warehouse_root: str) -> DataFrame:
+    """Load audit of the latest published version: ``table_name, version, row_count, committed_at``.
+
+    Row counts are counted by Spark from the published files (a count needs no
+    column data, only the Parquet row-group sizes), and ``committed_at`` is the
+    time written in the version's commit record, so an audit shows both what a
+    reader sees now and when it became visible.
+    """
+    version = versioned.latest_version(spark, warehouse_root)
+    if version is None:
+        raise FileNotFoundError(f"no published warehouse version under {warehouse_root}")
+    commit_row = (spark.read.parquet(f"{warehouse_root}/_commits/version={version}")
+                  .select(F.lit(version).cast("bigint").alias("version"),
+                          F.timestamp_millis("committed_at_ms").alias("committed_at")))
+    counts = (published_row_counts(spark, warehouse_root)
+              .withColumn("version", F.lit(version).cast("bigint")))
+    return (counts.join(commit_row, "version")
+                  .select("table_name", "version", "row_count", "committed_at"))
+
+
 def published_row_counts(spark: SparkSession, warehouse_root: str) -> DataFrame:
     """``table_name, row_count`` of the published star, counted by Spark."""
     parts = [published_table(spark, warehouse_root, name)

@@ -115,3 +115,26 @@ def test_published_fact_is_partitioned_by_year_and_complete(spark, raw, tmp_path
     assert fact.count() == fact.select("row_id").distinct().count()
     again = build_star_schema(raw, root)
     assert published_table(spark, root, "fact_orders").count() == fact.count() and again == 2
+
+
+def test_warehouse_inventory_lists_latest_version_with_counts_and_commit_time(spark, raw, tmp_path):
+    import datetime
+
+    from salesmart.plans.warehouse import (STAR_TABLES, build_star_schema, published_table, scan_fact,
+                                           warehouse_inventory)
+    root = str(tmp_path / "warehouse")
+    started = datetime.datetime.now().replace(microsecond=0)
+    build_star_schema(raw, root)
+    first = {r.table_name: r for r in warehouse_inventory(spark, root).collect()}
+    assert set(first) == set(STAR_TABLES)
+    for name, row in first.items():
+        assert row.version == 1
+        assert row.row_count == published_table(spark, root, name).count()
+    assert first["fact_orders"].row_count == scan_fact(spark, root).count()
+    assert len({r.committed_at for r in first.values()}) == 1
+    assert started <= first["fact_orders"].committed_at
+    build_star_schema(raw, root)
+    second = warehouse_inventory(spark, root).collect()
+    assert {r.version for r in second} == {2}
+    assert {r.table_name: r.row_count for r in second} == {n: r.row_count for n, r in first.items()}
+    assert second[0].committed_at >= first["fact_orders"].committed_at
