@@ -1,0 +1,99 @@
+"""A latest-row-per-key table kept on hash buckets, so a merge rewrites only the buckets it touches.
+
+Each key falls in ``bucket = pmod(xxhash64(key), buckets)``.  A merge reads
+the stored rows of the buckets its changes fall in, picks the latest row per
+key over those rows and the changes, and writes just those buckets as a new
+version.  Buckets the changes miss are carried over by reference, so a
+micro-batch of a few customers costs a few buckets, not the whole table.
+
+Layout under the table root::
+
+    data/version=<v>/bucket=<b>/   rewritten buckets of version v
+    manifest/version=<v>/          (bucket, path) of every bucket rewritten by v
+    _commits/version=<v>/          commit record of v
+
+The current content is, per bucket, the data of the greatest committed
+version that rewrote it.  Redoing a merge under the same version rewrites the
+same folders and reads only versions below it, so a replayed micro-batch gives
+the same result.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from salesmart.plans import versioned
+from salesmart.plans.versioned import _read_or_none
+
+_MANIFEST_SCHEMA = T.StructType([T.StructField("bucket", T.LongType()), T.StructField("path", T.StringType())])
+
+
+class CurrentTable:
+    """Upsert-by-key table: ``pick`` chooses the latest row per key from stored rows and changes."""
+
+    def __init__(self, spark: SparkSession, root: str, key: str, schema: T.StructType,
+                 pick: Callable[[DataFrame], DataFrame], buckets: int = 256):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.key = key
+        self.schema = schema
+        self.columns = [f.name for f in schema.fields]
+        self.pick = pick
+        self.buckets = int(buckets)
+
+    def bucket_of(self) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("bigint")
+
+    # reading -----------------------------------------------------------------
+    def _bucket_paths(self, before_version: int | None = None,
+                      buckets: Sequence[int] | None = None) -> list[str]:
+        """Path of the current data of each bucket; the list is bounded by the bucket count."""
+        versions = versioned.committed_versions(self.spark, self.root)
+        manifest = _read_or_none(self.spark, f"{self.root}/manifest")
+        if versions is None or manifest is None:
+            return []
+        if before_version is not None:
+            versions = versions.filter(F.col("version") < before_version)
+        m = manifest.join(versions.select("version"), "version", "left_semi")
+        if buckets is not None:
+            m = m.filter(F.col("bucket").isin(list(buckets)))
+        latest = m.groupBy("bucket").agg(F.max_by("path", "version").alias("path"))
+        return [r.path for r in latest.collect()]
+
+    def rows(self, before_version: int | None = None, buckets: Sequence[int] | None = None) -> DataFrame:
+        paths = self._bucket_paths(before_version, buckets)
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths).select(*self.columns)
+
+    def table(self) -> DataFrame:
+        """The current rows: one per key."""
+        return self.rows()
+
+    def next_version(self) -> int:
+        return versioned.next_version(self.spark, self.root)
+
+    # writing -----------------------------------------------------------------
+    def merge(self, changes: DataFrame, version: int) -> None:
+        """Merge ``changes`` (rows with the table's columns) as ``version`` and commit it.
+
+        ``changes`` is read twice (touched buckets, then the merge), so a
+        caller passes a stable input: a micro-batch, a file read or a
+        checkpointed frame.
+        """
+        changes = changes.select(*self.columns).withColumn("bucket", self.bucket_of())
+        touched = [r.bucket for r in changes.select("bucket").distinct().collect()]
+        data = f"{self.root}/data/version={version}"
+        if touched:
+            old = self.rows(version, touched).withColumn("bucket", self.bucket_of())
+            merged = self.pick(old.unionByName(changes)).withColumn("bucket", self.bucket_of())
+            (merged.select(*self.columns, "bucket").repartition("bucket")
+                   .write.mode("overwrite").partitionBy("bucket").parquet(data))
+        manifest = self.spark.createDataFrame([(int(b), f"{data}/bucket={b}") for b in touched],
+                                              _MANIFEST_SCHEMA)
+        manifest.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/manifest/version={version}")
+        versioned.commit(self.spark, self.root, version, "merge")

@@ -4,8 +4,9 @@ Change rows are ordered per key by their change time; among different rows
 with the same key and time the greatest name wins, then the greatest segment
 (binary order, NULL lowest), so the result never depends on arrival order.
 Merging new changes into the stored history rebuilds only the customers the
-changes touch and carries the other rows over; a current table takes the
-latest row per key over the stored rows and the changes in one pass.
+changes touch and carries the other rows over; a current table is kept on
+hash buckets of its key and a merge rewrites only the buckets the changes fall
+in (``salesmart.plans.current_table``).
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.ordering import next_in_key
 from salesmart.plans import versioned
+from salesmart.plans.current_table import CurrentTable
+from salesmart.sources.tables import CUSTOMER_UPDATES_SCHEMA, PRODUCT_LISTINGS_SCHEMA
 
 _CUSTOMER_COLUMNS = ["customer_id", "customer_name", "segment", "changed_at"]
 _PRODUCT_COLUMNS = ["product_id", "product_name", "category", "sub_category", "listed_at"]
@@ -74,34 +77,28 @@ def merge_customer_history(stored: DataFrame | None, changes: DataFrame) -> Data
     return kept.unionByName(rebuilt)
 
 
-def merge_current(stored: DataFrame | None, changes: DataFrame, pick) -> DataFrame:
-    """Upsert ``changes`` into a stored current table by recomputing the latest row of touched keys."""
-    return pick(changes) if stored is None else pick(stored.unionByName(changes))
+def customer_current_table(spark, root: str, buckets: int = 256) -> CurrentTable:
+    """The stored current customer table at ``root`` (hash buckets of customer_id)."""
+    return CurrentTable(spark, root, "customer_id", CUSTOMER_UPDATES_SCHEMA, customer_current, buckets)
 
 
-def store_customer_history(changes: DataFrame, root: str) -> DataFrame:
-    """Merge the feed into the stored history at ``root`` (a new committed version) and return it."""
-    spark = changes.sparkSession
-    stored = versioned.read_version(spark, root)
-    merged = merge_customer_history(stored, changes)
-    version = versioned.replace_table(merged, root, "customer history")
-    return versioned.read_version(spark, root, version)
+def product_listing_current_table(spark, root: str, buckets: int = 256) -> CurrentTable:
+    """The stored current product catalog at ``root`` (hash buckets of product_id)."""
+    return CurrentTable(spark, root, "product_id", PRODUCT_LISTINGS_SCHEMA, product_listing_current, buckets)
 
 
 def store_customer_current(changes: DataFrame, root: str) -> DataFrame:
-    spark = changes.sparkSession
-    merged = merge_current(versioned.read_version(spark, root), changes.select(*_CUSTOMER_COLUMNS),
-                           customer_current)
-    version = versioned.replace_table(merged, root, "customer current")
-    return versioned.read_version(spark, root, version)
+    """Upsert the feed into the current customer table at ``root``, rewriting only touched buckets."""
+    table = customer_current_table(changes.sparkSession, root)
+    table.merge(changes, table.next_version())
+    return table.table()
 
 
 def store_product_listing_current(listings: DataFrame, root: str) -> DataFrame:
-    spark = listings.sparkSession
-    merged = merge_current(versioned.read_version(spark, root), listings.select(*_PRODUCT_COLUMNS),
-                           product_listing_current)
-    version = versioned.replace_table(merged, root, "product listing current")
-    return versioned.read_version(spark, root, version)
+    """Upsert listings into the current catalog at ``root``, rewriting only touched buckets."""
+    table = product_listing_current_table(listings.sparkSession, root)
+    table.merge(listings, table.next_version())
+    return table.table()
 
 
 _CUSTOMER_VERSIONS_SQL = """

@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.functions.dates import parse_mdy
-from salesmart.plans import versioned
-from salesmart.plans.dimensions import customer_current
+from salesmart.plans.dimensions import customer_current_table
 from salesmart.plans.fact_store import FactStore
 from salesmart.plans.monthly import MonthlyRevenueTable
 from salesmart.plans.versioned import _read_or_none
@@ -110,27 +109,20 @@ def stream_drop_audit(spark: SparkSession, source: str, audit_root: str, checkpo
 
 def stream_customer_current(spark: SparkSession, source: str, table_root: str, checkpoint: str,
                             max_files: int | None = None) -> DataFrame:
-    """Current customer table upserted from the change feed read as a stream."""
+    """Current customer table upserted from the change feed read as a stream.
+
+    Each micro-batch rewrites only the hash buckets of the customers it
+    carries (version = batch id + 1, so a replayed batch rewrites the same
+    version from the same earlier state).
+    """
+    table = customer_current_table(spark, table_root)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        versions = versioned.committed_versions(spark, table_root)
-        prev = None
-        if versions is not None:
-            before = versions.filter(F.col("version") < version).agg(F.max("version")).first()[0]
-            prev = None if before is None else versioned.read_version(spark, table_root, before)
-        rows = batch.select("customer_id", "customer_name", "segment", "changed_at")
-        merged = customer_current(rows if prev is None else prev.unionByName(rows))
-        versioned.write_version(merged, table_root, version)
-        versioned.commit(spark, table_root, version, "customer current")
+        table.merge(batch, batch_id + 1)
 
     run_to_completion(read_stream(spark, source, CUSTOMER_UPDATES_SCHEMA, max_files), apply, checkpoint,
                       "customer_current")
-    out = versioned.read_version(spark, table_root)
-    if out is None:
-        return spark.createDataFrame([], "customer_id string, customer_name string, segment string, "
-                                         "changed_at timestamp")
-    return out
+    return table.table()
 
 
 

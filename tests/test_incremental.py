@@ -138,3 +138,31 @@ def test_warehouse_inventory_lists_latest_version_with_counts_and_commit_time(sp
     assert {r.version for r in second} == {2}
     assert {r.table_name: r.row_count for r in second} == {n: r.row_count for n, r in first.items()}
     assert second[0].committed_at >= first["fact_orders"].committed_at
+
+
+def test_current_table_merge_rewrites_only_touched_buckets(spark, tmp_path):
+    import datetime
+
+    from salesmart.plans.dimensions import customer_current, customer_current_table
+    t = datetime.datetime
+    # Made-up change rows: a same-time tie on C1, a NULL name on C3, a later change on C2.
+    first = spark.createDataFrame([
+        ("C1", "Ann", "Consumer", t(2020, 1, 1)), ("C1", "Bea", "Consumer", t(2020, 1, 1)),
+        ("C2", "Cid", "Corporate", t(2020, 1, 1)), ("C3", None, "Home Office", t(2020, 2, 1)),
+        ("C4", "Dee", None, t(2020, 3, 1)), ("C5", "Eve", "Consumer", t(2020, 3, 1)),
+    ], "customer_id string, customer_name string, segment string, changed_at timestamp")
+    second = spark.createDataFrame([("C2", "Cyd", "Consumer", t(2021, 1, 1)),
+                                    ("C2", "Old", "Consumer", t(2019, 1, 1))], first.schema)
+    root = str(tmp_path / "current")
+    table = customer_current_table(spark, root, buckets=8)
+    table.merge(first, 1)
+    table.merge(second, 2)
+    rewritten = spark.read.parquet(f"{root}/manifest/version=2").collect()
+    c2_bucket = second.select(table.bucket_of().alias("b")).first().b
+    assert [r.bucket for r in rewritten] == [c2_bucket]
+    expected = sorted(customer_current(first.unionByName(second)).collect())
+    assert sorted(table.table().collect()) == expected
+    assert {r.customer_id: r.customer_name for r in expected}["C1"] == "Bea"
+    table.merge(second, 2)
+    assert sorted(table.table().collect()) == expected
+    assert table.table().count() == 5
