@@ -12,7 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.operators import approx, customer360, customers, growth, overview, products, quality, regions
+from salesmart.operators import (approx, customer360, customers, growth, overview, products, quality, regions,
+                                 shipping)
 from salesmart.plans import dimensions, monthly, warehouse
 from salesmart.plans.fact_store import FactStore, upsert_drops
 from salesmart.plans.model import current_lines, customer_attributes, location_rows, product_attributes
@@ -240,6 +241,10 @@ def redelivered_lines(spark, tables_dir):
     return quality.redelivered_lines(read_order_lines(spark, tables_dir))
 
 
+def ship_lead_time(spark, tables_dir):
+    return shipping.ship_lead_time(_lines(spark, tables_dir))
+
+
 def late_arrivals(spark, tables_dir, days=30):
     return quality.late_arrivals(_lines(spark, tables_dir), days)
 

@@ -7,7 +7,7 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
-from salesmart.operators import customers, growth, overview, products, quality, regions
+from salesmart.operators import customers, growth, overview, products, quality, regions, shipping
 from salesmart.plans.model import current_lines, product_attributes
 
 from fixtures import order_lines
@@ -162,3 +162,19 @@ def test_operators_run_on_stored_current_lines(spark, lines, tmp_path):
     stored = spark.read.parquet(path)
     for report in (overview.kpi_summary, products.category_profitability, customers.pareto_curve):
         assert rows(report(stored)) == rows(report(lines))
+
+
+def test_ship_lead_time_counts_undated_lines_and_keeps_negative_lead_times(lines):
+    ship = {1: ("1/19/2016", "Ground"), 2: ("01/19/2016", "Ground"), 5: ("2/30/2016", "Same Day"),
+            6: (None, "Same Day"), 7: ("1/3/2017", None)}
+    date_col, mode_col = F.lit(None).cast("string"), F.lit(None).cast("string")
+    for row_id, (date, mode) in ship.items():
+        date_col = F.when(F.col("row_id") == row_id, F.lit(date).cast("string")).otherwise(date_col)
+        mode_col = F.when(F.col("row_id") == row_id, F.lit(mode).cast("string")).otherwise(mode_col)
+    shipped = lines.withColumn("ship_date", date_col).withColumn("ship_mode", mode_col)
+    # Ground: 4 and -1 days (shipped before the order date); Same Day: an impossible and a missing date.
+    assert rows(shipping.ship_lead_time(shipped)) == [
+        (None, 1, 1, D("0.00"), D("1.00"), 1, 1),
+        ("Ground", 2, 2, D("200.00"), D("1.50"), -1, 4),
+        ("Same Day", 2, 0, D("60.00"), None, None, None),
+    ]
