@@ -166,3 +166,25 @@ def test_current_table_merge_rewrites_only_touched_buckets(spark, tmp_path):
     table.merge(second, 2)
     assert sorted(table.table().collect()) == expected
     assert table.table().count() == 5
+
+
+def test_null_key_count_counts_rows_with_any_null_key(spark):
+    from salesmart.plans.warehouse import null_key_count
+    df = spark.createDataFrame([(1, "a"), (None, "b"), (2, None), (None, None)], "k bigint, j string")
+    assert null_key_count(df, ["k"]) == 2
+    assert null_key_count(df, ["k", "j"]) == 3
+
+
+def test_build_with_a_null_row_id_publishes_nothing(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from fixtures import order_lines
+    from salesmart.plans import versioned
+    from salesmart.plans.warehouse import KeyCheckError, build_star_schema
+    raw = order_lines(spark)
+    broken = raw.withColumn("row_id", F.when(F.col("row_id") == 1, F.lit(None)).otherwise(F.col("row_id")))
+    root = str(tmp_path / "warehouse")
+    with pytest.raises(KeyCheckError, match="fact_orders"):
+        build_star_schema(broken, root)
+    assert versioned.latest_version(spark, root) is None
+    assert build_star_schema(raw, root) == 1
