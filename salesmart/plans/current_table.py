@@ -6,8 +6,16 @@ key over those rows and the changes, and writes just those buckets as a new
 version.  Buckets the changes miss are carried over by reference, so a
 micro-batch of a few customers costs a few buckets, not the whole table.
 
+The bucket count is fixed when the table is first written, since every later
+merge must hash keys the same way.  Unless the caller names it, it is sized
+from the first load, at about ``rows_per_bucket`` rows a bucket: a small table
+is one bucket (each extra bucket folder costs a file commit and a file read),
+a large one is many.  A table expected to outgrow its first load (a stream that
+starts small) should name its bucket count.
+
 Layout under the table root::
 
+    _layout/                       bucket count, written once before any data
     data/version=<v>/bucket=<b>/   rewritten buckets of version v
     manifest/version=<v>/          (bucket, path) of every bucket rewritten by v
     _commits/version=<v>/          commit record of v
@@ -30,22 +38,45 @@ from salesmart.plans import versioned
 from salesmart.plans.versioned import _read_or_none
 
 _MANIFEST_SCHEMA = T.StructType([T.StructField("bucket", T.LongType()), T.StructField("path", T.StringType())])
+_LAYOUT_SCHEMA = T.StructType([T.StructField("buckets", T.LongType())])
 
 
 class CurrentTable:
     """Upsert-by-key table: ``pick`` chooses the latest row per key from stored rows and changes."""
 
     def __init__(self, spark: SparkSession, root: str, key: str, schema: T.StructType,
-                 pick: Callable[[DataFrame], DataFrame], buckets: int = 256):
+                 pick: Callable[[DataFrame], DataFrame], buckets: int | None = None,
+                 rows_per_bucket: int = 2_000_000):
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = key
         self.schema = schema
         self.columns = [f.name for f in schema.fields]
         self.pick = pick
-        self.buckets = int(buckets)
+        self.requested_buckets = None if buckets is None else int(buckets)
+        self.rows_per_bucket = int(rows_per_bucket)
+        self.buckets = self._stored_buckets()
+
+    def _stored_buckets(self) -> int | None:
+        layout = _read_or_none(self.spark, f"{self.root}/_layout", _LAYOUT_SCHEMA)
+        row = None if layout is None else layout.first()
+        return None if row is None else int(row.buckets)
+
+    def _fix_layout(self, changes: DataFrame) -> None:
+        """Choose and record the bucket count on the first write; later merges reuse it."""
+        if self.buckets is not None:
+            return
+        if self.requested_buckets is not None:
+            buckets = self.requested_buckets
+        else:
+            buckets = max(1, -(-changes.count() // self.rows_per_bucket))
+        layout = self.spark.createDataFrame([(buckets,)], _LAYOUT_SCHEMA)
+        layout.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/_layout")
+        self.buckets = buckets
 
     def bucket_of(self) -> Column:
+        if self.buckets is None:
+            raise RuntimeError(f"{self.root}: no bucket layout yet; merge rows first")
         return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("bigint")
 
     # reading -----------------------------------------------------------------
@@ -85,13 +116,16 @@ class CurrentTable:
         caller passes a stable input: a micro-batch, a file read or a
         checkpointed frame.
         """
+        self._fix_layout(changes)
         changes = changes.select(*self.columns).withColumn("bucket", self.bucket_of())
         touched = [r.bucket for r in changes.select("bucket").distinct().collect()]
         data = f"{self.root}/data/version={version}"
         if touched:
             old = self.rows(version, touched).withColumn("bucket", self.bucket_of())
             merged = self.pick(old.unionByName(changes)).withColumn("bucket", self.bucket_of())
-            (merged.select(*self.columns, "bucket").repartition("bucket")
+            # The rebalance hint gives few files per bucket, and adaptive
+            # execution splits a bucket that has grown large over several tasks.
+            (merged.select(*self.columns, "bucket").hint("rebalance", "bucket")
                    .write.mode("overwrite").partitionBy("bucket").parquet(data))
         manifest = self.spark.createDataFrame([(int(b), f"{data}/bucket={b}") for b in touched],
                                               _MANIFEST_SCHEMA)

@@ -86,13 +86,13 @@ def store_customer_history(changes: DataFrame, root: str) -> DataFrame:
     return versioned.read_version(spark, root, version)
 
 
-def customer_current_table(spark, root: str, buckets: int = 256) -> CurrentTable:
-    """The stored current customer table at ``root`` (hash buckets of customer_id)."""
+def customer_current_table(spark, root: str, buckets: int | None = None) -> CurrentTable:
+    """The stored current customer table at ``root`` (hash buckets of customer_id, sized on first load)."""
     return CurrentTable(spark, root, "customer_id", CUSTOMER_UPDATES_SCHEMA, customer_current, buckets)
 
 
-def product_listing_current_table(spark, root: str, buckets: int = 256) -> CurrentTable:
-    """The stored current product catalog at ``root`` (hash buckets of product_id)."""
+def product_listing_current_table(spark, root: str, buckets: int | None = None) -> CurrentTable:
+    """The stored current product catalog at ``root`` (hash buckets of product_id, sized on first load)."""
     return CurrentTable(spark, root, "product_id", PRODUCT_LISTINGS_SCHEMA, product_listing_current, buckets)
 
 

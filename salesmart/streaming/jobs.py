@@ -108,14 +108,16 @@ def stream_drop_audit(spark: SparkSession, source: str, audit_root: str, checkpo
 
 
 def stream_customer_current(spark: SparkSession, source: str, table_root: str, checkpoint: str,
-                            max_files: int | None = None) -> DataFrame:
+                            max_files: int | None = None, buckets: int | None = None) -> DataFrame:
     """Current customer table upserted from the change feed read as a stream.
 
     Each micro-batch rewrites only the hash buckets of the customers it
     carries (version = batch id + 1, so a replayed batch rewrites the same
-    version from the same earlier state).
+    version from the same earlier state).  A first micro-batch is often
+    smaller than the table will grow, so a long-running stream names
+    ``buckets`` rather than letting the first batch size the layout.
     """
-    table = customer_current_table(spark, table_root)
+    table = customer_current_table(spark, table_root, buckets)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch, batch_id + 1)

@@ -188,3 +188,22 @@ def test_build_with_a_null_row_id_publishes_nothing(spark, tmp_path):
         build_star_schema(broken, root)
     assert versioned.latest_version(spark, root) is None
     assert build_star_schema(raw, root) == 1
+
+
+def test_current_table_sizes_its_layout_on_first_load_and_keeps_it(spark, tmp_path):
+    import datetime
+
+    from salesmart.plans.current_table import CurrentTable
+    from salesmart.plans.dimensions import customer_current
+    from salesmart.sources.tables import CUSTOMER_UPDATES_SCHEMA
+    t = datetime.datetime(2020, 1, 1)
+    # Made-up change rows.
+    feed = spark.createDataFrame([(f"C{i}", f"N{i}", "Consumer", t) for i in range(6)], CUSTOMER_UPDATES_SCHEMA)
+    root = str(tmp_path / "current")
+    table = CurrentTable(spark, root, "customer_id", CUSTOMER_UPDATES_SCHEMA, customer_current, rows_per_bucket=2)
+    table.merge(feed, 1)
+    assert table.buckets == 3
+    reopened = CurrentTable(spark, root, "customer_id", CUSTOMER_UPDATES_SCHEMA, customer_current, buckets=50)
+    assert reopened.buckets == 3
+    reopened.merge(feed.limit(1), 2)
+    assert sorted(reopened.table().collect()) == sorted(feed.collect())
