@@ -68,9 +68,13 @@ class WordVocabulary:
         # Lower case goes letter by letter: a capital sigma never becomes a final one.
         return self._words.findall(unicodedata.normalize("NFC", part).replace("Σ", "σ").lower())
 
+    def byte_text(self, word: str) -> str:
+        """A word with one printable character for each of its bytes."""
+        return "".join(map(self._bytes.__getitem__, word.encode()))
+
     def symbols(self, word: str) -> list[str]:
         """A word's first symbols: one for each byte, the last one with the word end."""
-        symbols = [self._bytes[b] for b in word.encode()]
+        symbols = list(self.byte_text(word))
         symbols[-1] += self.word_end
         return symbols
 
