@@ -41,6 +41,8 @@ class FrequencyTable:
     def __post_init__(self) -> None:
         self.wide = self.frequencies.astype(np.uint64)
         self.starts = np.cumsum(self.wide) - self.wide
+        self.places = np.zeros(int(self.symbols.max()) + 1, np.int64)  # an id's position in the table
+        self.places[self.symbols] = np.arange(len(self.symbols))
 
 
 @dataclass
@@ -58,7 +60,7 @@ def encode_block(ids: np.ndarray, table: FrequencyTable) -> Block:
     lanes = min(LANES, len(ids))
     steps = -(-len(ids) // lanes)
     symbols = np.full(steps * lanes, table.frequencies.argmax())  # the last step is filled up with the cheapest id
-    symbols[:len(ids)] = np.searchsorted(table.symbols, ids)
+    symbols[:len(ids)] = table.places[ids]
     frequency = table.wide[symbols].reshape(steps, lanes)
     start = table.starts[symbols].reshape(steps, lanes)
     limit = frequency << np.uint64(63 - SCALE)

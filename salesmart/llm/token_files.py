@@ -27,8 +27,8 @@ from salesmart.plans.storage import new_work_dir
 #: Ids after which a segment ends, at the next end of a document.
 SEGMENT_IDS = 1 << 22
 
-#: Chunks, and words, whose ids a Python process keeps; beyond that it starts afresh.
-KEPT_CHUNKS = 400_000
+#: Chunks and words whose ids a Python process keeps; beyond that it starts afresh.
+KEPT_CHUNKS, KEPT_WORDS = 500_000, 900_000
 
 SEGMENT = ("segment long, n_ids long, doc_ids array<long>, lengths array<long>, symbols binary, frequencies binary, "
            "blocks array<struct<length: long, checksum: long, lanes: int, checkpoints: binary, words: binary>>")
@@ -42,10 +42,9 @@ _SEGMENT_ARROW = pa.schema([
 class ChunkTokenizer:
     """The tokenizer library's byte-pair model, called once per new word; remembers the ids of words and chunks."""
 
-    def __init__(self, content: str, kept: int = KEPT_CHUNKS):
+    def __init__(self, content: str):
         self._model = Tokenizer.from_str(content).model
         self._vocabulary = vocabulary(content)
-        self._kept = kept
         self._chunks: dict[str, bytes] = {}
         self._words: dict[str, bytes] = {}
 
@@ -55,9 +54,9 @@ class ChunkTokenizer:
         return b"".join([self._learn(chunk) if (ids := known(chunk)) is None else ids for chunk in chunks_of(text)])
 
     def _learn(self, chunk: str) -> bytes:
-        if len(self._chunks) >= self._kept:
+        if len(self._chunks) >= KEPT_CHUNKS:
             self._chunks.clear()
-        if len(self._words) >= self._kept:
+        if len(self._words) >= KEPT_WORDS:
             self._words.clear()
         ids = self._chunks[chunk] = b"".join(map(self._word_ids, self._vocabulary.words(chunk)))
         return ids
