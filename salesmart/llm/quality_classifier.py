@@ -8,12 +8,12 @@ over the document and combined into one probability.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm.language_id import held_out
@@ -126,6 +126,18 @@ def learn_quality(documents: DataFrame, labels: DataFrame, per_label: int = 600,
     return train_network([row["text"].encode() for row in rows], [row["quality"] for row in rows])
 
 
+def quality_scorer(spark: SparkSession, network: ByteNetwork) -> Callable[[Column], Column]:
+    """A column function that scores whole texts, none of them NULL."""
+    shared = spark.sparkContext.broadcast(network)
+
+    @F.pandas_udf("double")
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series([shared.value.score(text.encode()) for text in texts], dtype="float64")
+
+    return score
+
+
 def score_quality(documents: DataFrame, network: ByteNetwork) -> DataFrame:
     """``doc_id``, ``score`` (0 to 1, higher is better) and ``predicted`` (1 from 0.5 on) of every document.
 
@@ -133,13 +145,7 @@ def score_quality(documents: DataFrame, network: ByteNetwork) -> DataFrame:
     zero bytes, equal texts get equal scores, an empty table gives an empty
     result, and columns other than ``doc_id`` and ``text`` are ignored.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(network)
-
-    @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield pd.Series([shared.value.score(text.encode()) for text in texts], dtype="float64")
-
+    score = quality_scorer(documents.sparkSession, network)
     return (texts_of(documents).select("doc_id", score("text").alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
 
