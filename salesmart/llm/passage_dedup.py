@@ -91,43 +91,100 @@ def _repeated_names(documents: DataFrame, buckets: int) -> DataFrame:
             often = counts[inverse] > 1
             yield _group_rows(teams[often], np.concatenate(parts)[often], 1).select(["team", "data"])
 
-    rows = documents.select("team", "data").mapInArrow(collect, "bucket long, team long, data binary")
+    rows = documents.mapInArrow(collect, "bucket long, team long, data binary")
     return (rows.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(repeated, "team long, data binary"))
 
 
-def _stretches(documents: DataFrame, repeated: DataFrame) -> DataFrame:
-    """The text behind every repeated name: ``name``, ``doc_id``, ``start`` and ``stretch``."""
+class _Parcels:
+    """Stretches of text on their way to the buckets of their names, packed and compressed column by column."""
+
+    COLUMNS = {"names": "<u8", "doc_ids": "<i8", "starts": "<i4", "sizes": "<i4", "text": "u1"}
+
+    def __init__(self, buckets: int):
+        self._buckets, self._parts, self.size = buckets, [], 0
+
+    def add(self, doc_id: int, text: bytes, names: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        """Add the stretches of one document."""
+        self._parts.append((doc_id, text, names, starts, ends + LENGTH - 1 - starts))
+        self.size += int(self._parts[-1][4].sum())
+
+    def add_copy(self, doc_id: int, size: int) -> None:
+        """Add a document that is covered from end to end: no text, and its size below zero."""
+        self._parts.append((doc_id, b"", np.array([doc_id], np.int64).view(np.uint64), np.array([0]), np.array([-size])))
+        self.size += LENGTH
+
+    def send(self) -> pa.RecordBatch:
+        """One row per bucket with everything added since the last time."""
+        names, starts, sizes = (np.concatenate([part[i] for part in self._parts]) for i in (2, 3, 4))
+        ids = np.repeat([part[0] for part in self._parts], [len(part[2]) for part in self._parts])
+        pieces = [text[at:at + size] for _, text, _, begin, length in self._parts
+                  for at, size in zip(begin.tolist(), length.tolist())]
+        bucket = (names % np.uint64(self._buckets)).astype(np.int64)
+        order = np.argsort(bucket, kind="stable")
+        compress = zstandard.ZstdCompressor(level=3).compress
+        rows = []
+        for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
+            columns = names[part], ids[part], starts[part], sizes[part]
+            packed = [compress(column.astype(kind).tobytes()) for column, kind in zip(columns, self.COLUMNS.values())]
+            rows.append((int(bucket[part[0]]), *packed, compress(b"".join([pieces[i] for i in part.tolist()]))))
+        self._parts, self.size = [], 0
+        return pa.RecordBatch.from_arrays(
+            [pa.array(column) for column in zip(*rows)], names=["bucket", *self.COLUMNS])
+
+    @classmethod
+    def open(cls, table: pa.Table) -> dict[str, np.ndarray]:
+        """The columns of all rows, unpacked."""
+        unpack = zstandard.ZstdDecompressor().decompress
+        return {name: np.frombuffer(b"".join(map(unpack, table[name].to_pylist())), kind)
+                for name, kind in cls.COLUMNS.items()}
+
+
+#: Bytes of stretches that a task gathers before it sends them on.
+PARCEL = 1 << 24
+
+
+def _stretches(documents: DataFrame, repeated: DataFrame, buckets: int) -> DataFrame:
+    """The text behind every repeated name, in parcels by ``bucket``.
+
+    Of equal texts that meet in one team only the first document takes part: it
+    covers the others from end to end.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor().decompress
-        team, parts, known = None, [], None
+        team, parts, known, last = None, [], None, None
+        parcels = _Parcels(buckets)
         for batch in batches:
-            out: list[tuple] = []
             for of, doc_id, data in zip(batch["team"].to_pylist(), batch["doc_id"].to_pylist(), batch["data"]):
                 if of != team:
-                    team, parts, known = of, [], None
+                    team, parts, known, last = of, [], None, None
                 if doc_id is None:  # names of the team come before its documents
                     parts.append(_unpacked(data.as_py()))
                     continue
                 if known is None:
                     known = np.unique(np.concatenate([np.zeros(0, np.uint64), *parts]))
                 text = unpack(data.as_py())
+                if text == last and len(text) >= LENGTH:
+                    parcels.add_copy(doc_id, len(text))
+                    continue
+                last = text
                 names, starts, ends = name_runs(text)
                 if not len(known) or not len(names):
                     continue
                 short = names & np.uint64((1 << 40) - 1)
                 there = known[np.minimum(np.searchsorted(known, short), len(known) - 1)] == short
-                out += [(name, doc_id, start, text[start:end + LENGTH - 1]) for name, start, end in zip(
-                    names[there].view(np.int64).tolist(), starts[there].tolist(), ends[there].tolist())]
-            if out:
-                name, ids, start, stretch = zip(*out)
-                yield pa.RecordBatch.from_arrays([pa.array(name, pa.int64()), pa.array(ids, pa.int64()),
-                                                  pa.array(start, pa.int32()), pa.array(stretch, pa.binary())],
-                                                 names=["name", "doc_id", "start", "stretch"])
+                if there.any():
+                    parcels.add(doc_id, text, names[there], starts[there], ends[there])
+                if parcels.size >= PARCEL:
+                    yield parcels.send()
+        if parcels.size:
+            yield parcels.send()
 
-    rows = repeated.select("team", F.lit(None).cast("long").alias("doc_id"), "data").unionByName(documents)
-    return (rows.repartition("team").sortWithinPartitions(F.asc("team"), F.asc_nulls_first("doc_id"))
-            .mapInArrow(cut, "name long, doc_id long, start int, stretch binary"))
+    rows = repeated.select("team", F.lit(None).cast("long").alias("digest"), F.lit(None).cast("long").alias("doc_id"),
+                           "data").unionByName(documents)
+    return (rows.repartition("team")
+            .sortWithinPartitions(F.asc("team"), F.asc_nulls_first("digest"), F.asc_nulls_first("doc_id"))
+            .mapInArrow(cut, "bucket long, " + ", ".join(f"{name} binary" for name in _Parcels.COLUMNS)))
 
 
 def covered_bytes(doc_ids: np.ndarray, starts: np.ndarray, stretches: list[bytes]) -> tuple[np.ndarray, ...]:
@@ -158,24 +215,42 @@ def covered_bytes(doc_ids: np.ndarray, starts: np.ndarray, stretches: list[bytes
     return row[begins], starts[row[begins]] + within[begins], starts[row[begins]] + within[ends] + LENGTH
 
 
-def _covered(stretches: DataFrame) -> DataFrame:
+#: Stretches that are sorted together; those of one name always are.
+SORTED_TOGETHER = 20_000
+
+
+def _covered(parcels: DataFrame) -> DataFrame:
     """``doc_id`` and packed (start, end) pairs of bytes to remove."""
 
+    def ranges(columns: dict[str, np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        names, ids, starts, sizes = (columns[name] for name in ("names", "doc_ids", "starts", "sizes"))
+        copies = sizes < 0
+        yield ids[copies], starts[copies], -sizes[copies]
+        text, ends = columns["text"].tobytes(), np.cumsum(np.maximum(sizes, 0, dtype=np.int64))
+        order = np.flatnonzero(~copies)
+        order = order[np.argsort(names[order], kind="stable")]
+        bounds = np.append(np.flatnonzero(np.diff(names[order])) + 1, len(order))
+        at = 0
+        while at < len(order):
+            end = bounds[min(np.searchsorted(bounds, at + SORTED_TOGETHER), len(bounds) - 1)]
+            some = order[at:end]
+            stretches = [text[e - size:e] for e, size in zip(ends[some].tolist(), sizes[some].tolist())]
+            row, start, stop = covered_bytes(ids[some], starts[some], stretches)
+            yield ids[some][row], start, stop
+            at = end
+
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_keys(batches, "name"):
-            ids = table["doc_id"].to_numpy()
-            row, start, end = covered_bytes(ids, table["start"].to_numpy(), table["stretch"].to_pylist())
-            # One row for each document in the table.
-            order = np.lexsort((start, ids[row]))
-            owner = ids[row][order]
-            pairs = np.stack([start[order], end[order]], axis=1).astype("<i4")
-            at = np.flatnonzero(np.concatenate([[True], owner[1:] != owner[:-1]])) if len(owner) else np.zeros(0, int)
+        for table in whole_keys(batches, "bucket"):
+            owner, start, end = map(np.concatenate, zip(*ranges(_Parcels.open(table))))
+            order = np.lexsort((start, owner))
+            owner, pairs = owner[order], np.stack([start[order], end[order]], axis=1).astype("<i4")
+            at = np.flatnonzero(np.concatenate([[True], owner[1:] != owner[:-1]])[:len(owner)])
             yield pa.RecordBatch.from_arrays([
                 pa.array(owner[at], pa.int64()),
                 pa.array([part.tobytes() for part in np.split(pairs, at[1:])] if len(at) else [], pa.binary())],
                 names=["doc_id", "data"])
 
-    return stretches.repartition("name").sortWithinPartitions("name").mapInArrow(sort, "doc_id long, data binary")
+    return parcels.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(sort, "doc_id long, data binary")
 
 
 def remove_repeated_passages(documents: DataFrame) -> DataFrame:
@@ -190,8 +265,10 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     ignored.
     """
     spark = documents.sparkSession
-    teams = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    texts = texts_of(documents).withColumn("team", F.pmod(F.xxhash64("doc_id"), F.lit(teams)))
+    teams = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Copies of one text are dealt to 16 digests, so that no task gets all of them.
+    texts = texts_of(documents).withColumn("digest", F.xxhash64("text", F.pmod("doc_id", F.lit(16))))
+    texts = texts.withColumn("team", F.pmod("digest", F.lit(teams)))
 
     @F.pandas_udf("binary")
     def pack(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -199,9 +276,9 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
         for batch in batches:
             yield pd.Series([compress(text.encode()) for text in batch], dtype=object)
 
-    plain = texts.select("team", "doc_id", F.encode("text", "UTF-8").alias("data"))
-    packed = texts.select("team", "doc_id", pack("text").alias("data"))
-    covered = _covered(_stretches(packed, _repeated_names(plain, teams)))
+    plain = texts.select("team", F.encode("text", "UTF-8").alias("data"))
+    packed = texts.select("team", "digest", "doc_id", pack("text").alias("data"))
+    covered = _covered(_stretches(packed, _repeated_names(plain, teams), teams))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor().decompress
