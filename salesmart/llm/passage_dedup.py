@@ -56,43 +56,50 @@ def _unpacked(packed: bytes) -> np.ndarray:
     return names.view("<u8").ravel()
 
 
-def _group_rows(groups: np.ndarray, names: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """One row of packed names per (bucket, group); of equal names in a group two are enough."""
-    names = names & np.uint64((1 << 40) - 1)
-    bucket = (names % np.uint64(buckets)).astype(np.int64)
-    order = np.lexsort((names, groups, bucket))
-    bucket, groups, names = bucket[order], groups[order], names[order]
-    new_row = (np.diff(bucket, prepend=-1) != 0) | (np.diff(groups, prepend=-1) != 0)
-    third = np.zeros(len(names), bool)
-    third[2:] = (names[2:] == names[:-2]) & ~new_row[2:] & ~new_row[1:-1]
-    bucket, groups, names, new_row = bucket[~third], groups[~third], names[~third], new_row[~third]
-    at = np.flatnonzero(new_row)
-    return pa.RecordBatch.from_arrays([
-        pa.array(bucket[at], pa.int64()), pa.array(groups[at], pa.int64()),
-        pa.array([_packed(part) for part in np.split(names, at[1:])] if len(at) else [], pa.binary())],
-        names=["bucket", "team", "data"])
+def _short(names: np.ndarray) -> np.ndarray:
+    """What is left of names when they are packed."""
+    return names & np.uint64((1 << 40) - 1)
 
 
 def _repeated_names(documents: DataFrame, buckets: int) -> DataFrame:
     """Per team of documents (``team``) the packed names in it that occur twice or more in all documents."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compress = zstandard.ZstdCompressor(level=1).compress
         for batch in batches:
             found = [name_runs(text.as_py())[0] for text in batch["data"]]
-            if found:
-                teams = np.repeat(batch["team"].to_numpy(), [len(names) for names in found])
-                yield _group_rows(teams, np.concatenate(found), buckets)
+            names = _short(np.concatenate([np.zeros(0, np.uint64), *found]))
+            teams = np.repeat(batch["team"].to_numpy(), [len(some) for some in found])
+            bucket = (names % np.uint64(buckets)).astype(np.int64)
+            order = np.lexsort((names, teams, bucket))
+            bucket, teams, names = bucket[order], teams[order], names[order]
+            # Of equal names in a team two are enough.
+            third = np.zeros(len(names), bool)
+            third[2:] = (names[2:] == names[:-2]) & (teams[2:] == teams[:-2])
+            bucket, teams, names = bucket[~third], teams[~third], names[~third]
+            at = np.flatnonzero(np.diff(bucket, prepend=-1))
+            if len(at):
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(bucket[at]),
+                    pa.array([compress(part.astype("<i4").tobytes()) for part in np.split(teams, at[1:])]),
+                    pa.array([_packed(part) for part in np.split(names, at[1:])])], names=["bucket", "teams", "data"])
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
         for table in whole_keys(batches, "bucket"):
-            parts = [_unpacked(data) for data in table["data"].to_pylist()]
-            teams = np.repeat(table["team"].to_numpy(), [len(part) for part in parts])
-            _, inverse, counts = np.unique(np.concatenate(parts), return_inverse=True, return_counts=True)
-            often = counts[inverse] > 1
-            yield _group_rows(teams[often], np.concatenate(parts)[often], 1).select(["team", "data"])
+            names = _unpacked(b"".join(table["data"].to_pylist()))
+            teams = np.frombuffer(b"".join(map(unpack, table["teams"].to_pylist())), "<i4")
+            _, inverse, counts = np.unique(names, return_inverse=True, return_counts=True)
+            often = np.flatnonzero(counts[inverse] > 1)
+            often = often[np.argsort(teams[often], kind="stable")]
+            at = np.flatnonzero(np.diff(teams[often], prepend=-1))
+            if len(at):
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(teams[often[at]], pa.int64()),
+                    pa.array([_packed(part) for part in np.split(names[often], at[1:])])], names=["team", "data"])
 
-    rows = documents.mapInArrow(collect, "bucket long, team long, data binary")
-    return (rows.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(repeated, "team long, data binary"))
+    rows = documents.mapInArrow(collect, "bucket long, teams binary, data binary")
+    return rows.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(repeated, "team long, data binary")
 
 
 class _Parcels:
@@ -171,7 +178,7 @@ def _stretches(documents: DataFrame, repeated: DataFrame, buckets: int) -> DataF
                 names, starts, ends = name_runs(text)
                 if not len(known) or not len(names):
                     continue
-                short = names & np.uint64((1 << 40) - 1)
+                short = _short(names)
                 there = known[np.minimum(np.searchsorted(known, short), len(known) - 1)] == short
                 if there.any():
                     parcels.add(doc_id, text, names[there], starts[there], ends[there])
@@ -265,7 +272,7 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     ignored.
     """
     spark = documents.sparkSession
-    teams = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    teams = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Copies of one text are dealt to 16 digests, so that no task gets all of them.
     texts = texts_of(documents).withColumn("digest", F.xxhash64("text", F.pmod("doc_id", F.lit(16))))
     texts = texts.withColumn("team", F.pmod("digest", F.lit(teams)))
