@@ -16,7 +16,8 @@ from salesmart.operators import (approx, customer360, customers, growth, overvie
                                  shipping)
 from salesmart.plans import dimensions, monthly, warehouse
 from salesmart.plans.fact_store import FactStore, upsert_drops
-from salesmart.plans.model import current_lines, customer_attributes, location_rows, product_attributes
+from salesmart.plans.model import (current_lines, customer_attributes, location_rows, product_attributes,
+                                  repaired_regions)
 from salesmart.plans.storage import new_work_dir
 from salesmart.sources.tables import (read_customer_updates, read_order_lines, read_postal_areas,
                                       read_product_listings, table_path)
@@ -305,6 +306,19 @@ def warehouse_inventory(spark, tables_dir, output_dir=None):
     return warehouse.warehouse_inventory(spark, root)
 
 
+def scan_fact(spark, tables_dir, output_dir=None):
+    """Build and publish the star, then read its whole fact table back."""
+    root = _out(spark, output_dir, "warehouse")
+    warehouse.build_star_schema(read_order_lines(spark, tables_dir), root)
+    return warehouse.scan_fact(spark, root).drop("loaded_at", "order_year")
+
+
+def backfill_region(spark, tables_dir, output_dir=None):
+    """Store every line's sales region, repaired from the postal reference where the line has none."""
+    repaired = repaired_regions(_lines(spark, tables_dir), read_postal_areas(spark, tables_dir))
+    return warehouse.publish_table(repaired, _out(spark, output_dir, "fact_regions"), "regions")
+
+
 def upsert_fact_orders(spark, tables_dir, output_dir=None, n_batches=1):
     """Merge all pending drops into the fact store by row_id; returns the fact table.
 

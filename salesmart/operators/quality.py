@@ -115,7 +115,7 @@ def redelivered_lines(raw: DataFrame) -> DataFrame:
     min differs from max, or some rows are NULL and some are not.
     """
     measures = ("quantity", "sales", "discount", "profit")
-    aggs = [F.count(F.lit(1)).alias("deliveries"), F.countDistinct("loaded_at").alias("versions"),
+    aggs = [F.count(F.lit(1)).alias("deliveries"), F.size(F.collect_set("loaded_at")).alias("versions"),
             F.min("loaded_at").alias("first_loaded_at"), F.max("loaded_at").alias("last_loaded_at")]
     for m in measures:
         aggs += [F.min(m).alias(f"mn_{m}"), F.max(m).alias(f"mx_{m}"), F.count(m).alias(f"n_{m}")]

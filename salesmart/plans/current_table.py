@@ -41,20 +41,22 @@ _MANIFEST_SCHEMA = T.StructType([T.StructField("bucket", T.LongType()), T.Struct
 _LAYOUT_SCHEMA = T.StructType([T.StructField("buckets", T.LongType())])
 
 
+#: Hash buckets of a new table, whatever its first load; a merge rewrites only those it touches.
+DEFAULT_BUCKETS = 32
+
+
 class CurrentTable:
     """Upsert-by-key table: ``pick`` chooses the latest row per key from stored rows and changes."""
 
     def __init__(self, spark: SparkSession, root: str, key: str, schema: T.StructType,
-                 pick: Callable[[DataFrame], DataFrame], buckets: int | None = None,
-                 rows_per_bucket: int = 2_000_000):
+                 pick: Callable[[DataFrame], DataFrame], buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = key
         self.schema = schema
         self.columns = [f.name for f in schema.fields]
         self.pick = pick
-        self.requested_buckets = None if buckets is None else int(buckets)
-        self.rows_per_bucket = int(rows_per_bucket)
+        self.requested_buckets = int(buckets)
         self.buckets = self._stored_buckets()
 
     def _stored_buckets(self) -> int | None:
@@ -62,17 +64,13 @@ class CurrentTable:
         row = None if layout is None else layout.first()
         return None if row is None else int(row.buckets)
 
-    def _fix_layout(self, changes: DataFrame) -> None:
-        """Choose and record the bucket count on the first write; later merges reuse it."""
+    def _fix_layout(self) -> None:
+        """Record the bucket count on the first write; later merges reuse it."""
         if self.buckets is not None:
             return
-        if self.requested_buckets is not None:
-            buckets = self.requested_buckets
-        else:
-            buckets = max(1, -(-changes.count() // self.rows_per_bucket))
-        layout = self.spark.createDataFrame([(buckets,)], _LAYOUT_SCHEMA)
+        layout = self.spark.createDataFrame([(self.requested_buckets,)], _LAYOUT_SCHEMA)
         layout.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/_layout")
-        self.buckets = buckets
+        self.buckets = self.requested_buckets
 
     def bucket_of(self) -> Column:
         if self.buckets is None:
@@ -109,14 +107,14 @@ class CurrentTable:
         return versioned.next_version(self.spark, self.root)
 
     # writing -----------------------------------------------------------------
-    def merge(self, changes: DataFrame, version: int) -> None:
+    def merge(self, changes: DataFrame, version: int, note: str = "merge") -> None:
         """Merge ``changes`` (rows with the table's columns) as ``version`` and commit it.
 
         ``changes`` is read twice (touched buckets, then the merge), so a
         caller passes a stable input: a micro-batch, a file read or a
         checkpointed frame.
         """
-        self._fix_layout(changes)
+        self._fix_layout()
         changes = changes.select(*self.columns).withColumn("bucket", self.bucket_of())
         touched = [r.bucket for r in changes.select("bucket").distinct().collect()]
         data = f"{self.root}/data/version={version}"
@@ -130,4 +128,4 @@ class CurrentTable:
         manifest = self.spark.createDataFrame([(int(b), f"{data}/bucket={b}") for b in touched],
                                               _MANIFEST_SCHEMA)
         manifest.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/manifest/version={version}")
-        versioned.commit(self.spark, self.root, version, "merge")
+        versioned.commit(self.spark, self.root, version, note)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.ordering import next_in_key
 from salesmart.plans import versioned
-from salesmart.plans.current_table import CurrentTable
+from salesmart.plans.current_table import DEFAULT_BUCKETS, CurrentTable
 from salesmart.sources.tables import CUSTOMER_UPDATES_SCHEMA, PRODUCT_LISTINGS_SCHEMA
 
 _CUSTOMER_COLUMNS = ["customer_id", "customer_name", "segment", "changed_at"]
@@ -86,13 +86,13 @@ def store_customer_history(changes: DataFrame, root: str) -> DataFrame:
     return versioned.read_version(spark, root, version)
 
 
-def customer_current_table(spark, root: str, buckets: int | None = None) -> CurrentTable:
-    """The stored current customer table at ``root`` (hash buckets of customer_id, sized on first load)."""
+def customer_current_table(spark, root: str, buckets: int = DEFAULT_BUCKETS) -> CurrentTable:
+    """The stored current customer table at ``root`` (``buckets`` hash buckets of customer_id)."""
     return CurrentTable(spark, root, "customer_id", CUSTOMER_UPDATES_SCHEMA, customer_current, buckets)
 
 
-def product_listing_current_table(spark, root: str, buckets: int | None = None) -> CurrentTable:
-    """The stored current product catalog at ``root`` (hash buckets of product_id, sized on first load)."""
+def product_listing_current_table(spark, root: str, buckets: int = DEFAULT_BUCKETS) -> CurrentTable:
+    """The stored current product catalog at ``root`` (``buckets`` hash buckets of product_id)."""
     return CurrentTable(spark, root, "product_id", PRODUCT_LISTINGS_SCHEMA, product_listing_current, buckets)
 
 

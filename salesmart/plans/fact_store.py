@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -54,6 +54,11 @@ _MANIFEST_SCHEMA = T.StructType([T.StructField("bucket", T.LongType()), T.Struct
 _APPLIED_SCHEMA = T.StructType([T.StructField("source_file", T.StringType())])
 
 
+#: Row ids in one stored range.  The driver lists ranges, so this keeps a table of a
+#: million million lines at 100,000 of them; several tasks write a large range.
+RANGE_WIDTH = 10_000_000
+
+
 def delivery_rows(raw: DataFrame) -> DataFrame:
     """Raw deliveries in fact form: dates parsed (NULL when invalid), other columns copied."""
     return raw.select(
@@ -65,7 +70,7 @@ def delivery_rows(raw: DataFrame) -> DataFrame:
 class FactStore:
     """Upsert-by-row_id fact table on versioned Parquet ranges."""
 
-    def __init__(self, spark: SparkSession, root: str, bucket_width: int = 100_000):
+    def __init__(self, spark: SparkSession, root: str, bucket_width: int = RANGE_WIDTH):
         self.spark = spark
         self.root = root.rstrip("/")
         self.bucket_width = int(bucket_width)
@@ -117,36 +122,30 @@ class FactStore:
         rows = latest_per_key(delivery_rows(raw_batch), "row_id", "loaded_at")
         return checkpointed(rows.withColumn("bucket", F.floor(F.col("row_id") / self.bucket_width).cast("bigint")))
 
-    def merge(self, changes: DataFrame, version: int, drops: Sequence[str] = ()) -> None:
-        """Merge prepared changes (see ``prepare``) as ``version`` and commit it."""
+    def merge(self, changes: DataFrame, version: int, drops: DataFrame | None = None,
+              note: str = "merge") -> None:
+        """Merge prepared changes (see ``prepare``) as ``version``, record the ``drops`` they came from, and commit."""
         touched = [r.bucket for r in changes.select("bucket").distinct().collect()]
         old = self.deliveries(version, touched).withColumn(
             "bucket", F.floor(F.col("row_id") / self.bucket_width).cast("bigint"))
         merged = latest_per_key(old.unionByName(changes.select(*FACT_COLUMNS, "bucket")), "row_id", "loaded_at")
         data = f"{self.root}/data/version={version}"
-        merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(data)
+        merged.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(data)
         manifest = self.spark.createDataFrame([(int(b), f"{data}/bucket={b}") for b in touched], _MANIFEST_SCHEMA)
         manifest.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/manifest/version={version}")
-        applied = self.spark.createDataFrame([(d,) for d in drops], _APPLIED_SCHEMA)
+        applied = self.spark.createDataFrame([], _APPLIED_SCHEMA) if drops is None else drops.select("source_file")
         applied.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/applied/version={version}")
-        versioned.commit(self.spark, self.root, version, "merge")
+        versioned.commit(self.spark, self.root, version, note)
 
 
-def pending_drops(raw: DataFrame, store: FactStore) -> list[str]:
-    """Source files not yet applied, in order of their first load time (a list of file names)."""
+def pending_drops(raw: DataFrame, store: FactStore, n_batches: int) -> DataFrame:
+    """Source files not yet applied (``source_file``), dealt in order of their first load to merges (``part``, from 1)."""
     drops = raw.groupBy("source_file").agg(F.min("loaded_at").alias("first_loaded_at"))
     applied = store.applied_drops()
     if applied is not None:
         drops = drops.join(applied, "source_file", "left_anti")
-    return [r.source_file for r in drops.orderBy("first_loaded_at", "source_file").collect()]
-
-
-def chunks(items: list[str], n_batches: int) -> list[list[str]]:
-    """Split an ordered list into at most ``n_batches`` consecutive runs."""
-    if not items:
-        return []
-    size = -(-len(items) // max(n_batches, 1))
-    return [items[i:i + size] for i in range(0, len(items), size)]
+    part = F.ntile(max(n_batches, 1)).over(Window.orderBy("first_loaded_at", "source_file"))
+    return checkpointed(drops.select("source_file", part.alias("part")))
 
 
 def upsert_drops(raw: DataFrame, store: FactStore, n_batches: int = 4, on_batch=None) -> FactStore:
@@ -156,12 +155,14 @@ def upsert_drops(raw: DataFrame, store: FactStore, n_batches: int = 4, on_batch=
     because the later delivery of a row_id always wins.  ``on_batch(changes,
     version)`` runs before each merge (used to maintain derived tables).
     """
-    for group in chunks(pending_drops(raw, store), n_batches):
+    pending = pending_drops(raw, store, n_batches)
+    for part in range(1, (pending.agg(F.max("part")).first()[0] or 0) + 1):
+        drops = pending.filter(F.col("part") == part)
         version = store.next_version()
-        changes = store.prepare(raw.filter(F.col("source_file").isin(group)))
+        changes = store.prepare(raw.join(drops, "source_file", "left_semi"))
         if on_batch is not None:
             on_batch(changes, version)
-        store.merge(changes, version, group)
+        store.merge(changes, version, drops)
     return store
 
 

@@ -97,6 +97,22 @@ def backfill_region(fact: DataFrame, lines: DataFrame) -> DataFrame:
     return base.join(regions, "row_id", "left").withColumnRenamed("_line_region", "region")
 
 
+def repaired_regions(lines: DataFrame, postal_areas: DataFrame) -> DataFrame:
+    """``row_id``, ``region`` and ``region_source`` of every line.
+
+    A line keeps its own region (source ``line``).  Without one it takes that of
+    its postal code (source ``postal_area``), if the reference files the code under
+    one region only; otherwise both columns are NULL.
+    """
+    areas = (postal_areas.filter(F.col("postal_code").isNotNull()).groupBy("postal_code")
+             .agg(F.min("region").alias("area_region"), F.max("region").alias("last"))
+             .filter(F.col("area_region") == F.col("last")).drop("last"))
+    source = (F.when(F.col("region").isNotNull(), F.lit("line"))
+              .when(F.col("area_region").isNotNull(), F.lit("postal_area")))
+    return (lines.select("row_id", "region", "postal_code").join(areas, "postal_code", "left")
+            .select("row_id", F.coalesce("region", "area_region").alias("region"), source.alias("region_source")))
+
+
 DIM_CUSTOMERS_SQL = with_lines("""
 SELECT customer_id, max(customer_name) AS customer_name, max(segment) AS segment
 FROM lines WHERE customer_id IS NOT NULL GROUP BY customer_id""")

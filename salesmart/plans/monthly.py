@@ -23,7 +23,7 @@ from salesmart.functions.measures import r2
 from salesmart.functions.reference_sql import r2 as r2s
 from salesmart.functions.reference_sql import with_lines
 from salesmart.plans import versioned
-from salesmart.plans.fact_store import FactStore, upsert_drops
+from salesmart.plans.fact_store import RANGE_WIDTH, FactStore, upsert_drops
 
 MONTHLY_STATE_SCHEMA = T.StructType([
     T.StructField("order_month", T.StringType()),
@@ -95,7 +95,7 @@ class MonthlyRevenueTable:
 
 
 def incremental_monthly_revenue(raw: DataFrame, store_root: str, n_batches: int = 4,
-                                bucket_width: int = 100_000) -> DataFrame:
+                                bucket_width: int = RANGE_WIDTH) -> DataFrame:
     """Apply pending drops to the fact store and the monthly table; return the monthly report.
 
     Drops already recorded as applied are skipped, so a rerun after a stop

@@ -21,12 +21,18 @@ _COMMIT_SCHEMA = T.StructType([T.StructField("committed_at_ms", T.LongType()),
                                T.StructField("note", T.StringType())])
 
 
+# No such folder, or no data file in it yet.  Any other error must not pass for an empty table.
+_NOTHING_THERE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def _read_or_none(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
     try:
         reader = spark.read if schema is None else spark.read.schema(schema)
         return reader.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in _NOTHING_THERE:
+            return None
+        raise
 
 
 def committed_versions(spark: SparkSession, root: str) -> DataFrame | None:
@@ -50,6 +56,18 @@ def next_version(spark: SparkSession, root: str) -> int:
     return 1 if v is None else v + 1
 
 
+def stream_batch_note(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
+    """A commit note that names a micro-batch: the streaming query's own id, kept in its checkpoint, and the batch id."""
+    query = spark.read.json(f"{checkpoint}/metadata").first()["id"]
+    return f"stream {query} batch {batch_id}"
+
+
+def is_committed(spark: SparkSession, root: str, note: str) -> bool:
+    """Whether some version of the table was committed with this note."""
+    versions = committed_versions(spark, root)
+    return versions is not None and not versions.filter(F.col("note") == note).isEmpty()
+
+
 def write_version(df: DataFrame, root: str, version: int, partition_by: list[str] | None = None) -> None:
     """Write (or rewrite) the data of one version; not visible until committed."""
     writer = df.write.mode("overwrite")

@@ -27,14 +27,11 @@ from salesmart.plans.model import (customer_attributes, fact_rows, latest_delive
 
 STAR_TABLES = ("fact_orders", "dim_customers", "dim_products", "dim_locations")
 STAR_KEYS = {"fact_orders": ["row_id"], "dim_customers": ["customer_id"], "dim_products": ["product_id"]}
-# Tables whose key is unique by construction: the fact keeps one latest delivery
-# per row_id, so only a NULL key can break it, and that needs a scan, not a
-# shuffle of every fact row's key.
-UNIQUE_BY_CONSTRUCTION = frozenset({"fact_orders"})
+FACT_REFERENCES = {"customer_id": "dim_customers", "product_id": "dim_products"}
 
 
 class KeyCheckError(RuntimeError):
-    """A published table would have a NULL or repeated key."""
+    """A published table would have a NULL or repeated key, or a key that its dimension lacks."""
 
 
 def staged_typed_lines(raw: DataFrame) -> DataFrame:
@@ -81,15 +78,13 @@ def key_violations(df: DataFrame, keys: list[str]) -> int:
     for k in keys:
         null_key = null_key | F.col(k).isNull()
     return (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.max(null_key).alias("has_null"))
-              .filter((F.col("n") > 1) | F.col("has_null")).limit(1).count())
+              .filter((F.col("n") > 1) | F.col("has_null")).count())
 
 
-def null_key_count(df: DataFrame, keys: list[str]) -> int:
-    """Number of rows with a NULL key column (one scan, aggregated map-side; no shuffle)."""
-    null_key = F.lit(False)
-    for k in keys:
-        null_key = null_key | F.col(k).isNull()
-    return df.agg(F.count_if(null_key)).first()[0]
+def unknown_keys(fact: DataFrame, dimension: DataFrame, key: str) -> int:
+    """Number of different ``key`` values of the fact table that the dimension doesn't have; NULL refers to nothing."""
+    used = fact.filter(F.col(key).isNotNull()).select(key).distinct()
+    return used.join(dimension.select(key), key, "left_anti").count()
 
 
 def build_star_schema(raw: DataFrame, warehouse_root: str, id_limit: int = 50) -> int:
@@ -113,11 +108,13 @@ def build_star_schema(raw: DataFrame, warehouse_root: str, id_limit: int = 50) -
             versioned.write_version(fact, f"{warehouse_root}/{name}", version, partition_by=["order_year"])
         else:
             versioned.write_version(df, f"{warehouse_root}/{name}", version)
+    written = {name: spark.read.parquet(f"{warehouse_root}/{name}/version={version}") for name in STAR_KEYS}
     for name, keys in STAR_KEYS.items():
-        written = spark.read.parquet(f"{warehouse_root}/{name}/version={version}")
-        check = null_key_count if name in UNIQUE_BY_CONSTRUCTION else key_violations
-        if check(written, keys):
-            raise KeyCheckError(f"{name}: key {keys} is NULL or repeated; version {version} not published")
+        if bad := key_violations(written[name], keys):
+            raise KeyCheckError(f"{name}: {bad} values of key {keys} are NULL or repeated; version {version} not published")
+    for key, name in FACT_REFERENCES.items():
+        if bad := unknown_keys(written["fact_orders"], written[name], key):
+            raise KeyCheckError(f"fact_orders: {bad} values of {key} are not in {name}; version {version} not published")
     versioned.commit(spark, warehouse_root, version, "star schema")
     return version
 

@@ -1,9 +1,10 @@
 """Structured Streaming jobs that keep warehouse tables current as drops arrive.
 
 Each job reads new files of a table as a stream and applies every micro-batch
-with ``foreachBatch`` to a versioned table (version = micro-batch id + 1).
-Progress is recorded in the stream's checkpoint; when a batch is redone after
-a stop, it rewrites the same version folders, so no line is lost or doubled.
+with ``foreachBatch`` to a versioned table, always as its next version, so
+a stream can go on from a batch load or from another stream's table.  The commit
+names the streaming query and the batch; one that is redone after a stop is
+skipped if it was committed, so no line is lost or doubled.
 All upserts compare change times (``loaded_at``, ``changed_at``), never
 arrival order, so late files and out-of-order feeds give the same final table.
 
@@ -19,8 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.functions.dates import parse_mdy
+from salesmart.plans import versioned
+from salesmart.plans.current_table import DEFAULT_BUCKETS
 from salesmart.plans.dimensions import customer_current_table
-from salesmart.plans.fact_store import FactStore
+from salesmart.plans.fact_store import RANGE_WIDTH, FactStore
 from salesmart.plans.monthly import MonthlyRevenueTable
 from salesmart.plans.versioned import _read_or_none
 from salesmart.sources.tables import CUSTOMER_UPDATES_SCHEMA, ORDER_LINES_SCHEMA
@@ -42,12 +45,14 @@ def run_to_completion(stream: DataFrame, handle_batch, checkpoint: str, name: st
 
 
 def stream_fact_orders(spark: SparkSession, source: str, store_root: str, checkpoint: str,
-                       max_files: int | None = None, bucket_width: int = 100_000) -> DataFrame:
+                       max_files: int | None = None, bucket_width: int = RANGE_WIDTH) -> DataFrame:
     """Upsert order lines from a stream into the fact store by row_id; returns the fact table."""
     store = FactStore(spark, store_root, bucket_width)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        store.merge(store.prepare(batch), batch_id + 1)
+        note = versioned.stream_batch_note(spark, checkpoint, batch_id)
+        if not versioned.is_committed(spark, store.root, note):
+            store.merge(store.prepare(batch), store.next_version(), note=note)
 
     run_to_completion(read_stream(spark, source, ORDER_LINES_SCHEMA, max_files), apply, checkpoint,
                       "fact_orders_upsert")
@@ -55,36 +60,50 @@ def stream_fact_orders(spark: SparkSession, source: str, store_root: str, checkp
 
 
 def stream_monthly_revenue(spark: SparkSession, source: str, store_root: str, checkpoint: str,
-                           max_files: int | None = None, bucket_width: int = 100_000) -> DataFrame:
+                           max_files: int | None = None, bucket_width: int = RANGE_WIDTH) -> DataFrame:
     """Monthly revenue maintained from a stream of order lines, restatements and late lines included."""
     store = FactStore(spark, f"{store_root}/fact", bucket_width)
     monthly = MonthlyRevenueTable(spark, f"{store_root}/monthly")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        changes = store.prepare(batch)
-        monthly.apply(store, changes, batch_id + 1)
-        store.merge(changes, batch_id + 1)
+        note = versioned.stream_batch_note(spark, checkpoint, batch_id)
+        if versioned.is_committed(spark, store.root, note):
+            return
+        # Both tables take the fact store's version: a stop between them leaves it free, and both are redone.
+        changes, version = store.prepare(batch), store.next_version()
+        monthly.apply(store, changes, version)
+        store.merge(changes, version, note=note)
 
     run_to_completion(read_stream(spark, source, ORDER_LINES_SCHEMA, max_files), apply, checkpoint,
                       "monthly_revenue")
     return monthly.report().select("order_month", "monthly_sales")
 
 
-def drop_audit(batch: DataFrame) -> DataFrame:
-    """Per source file of a batch: rows, exact repeats, bad dates, missing keys and sales, first load."""
-    whole_rows = batch.groupBy(*batch.columns).agg(F.count(F.lit(1)).alias("copies"))
-    bad_date = parse_mdy("order_date").isNull()
+_AUDIT_SCHEMA = ("source_file string, row_id long, loaded_at timestamp, copies long, bad_date boolean, "
+                 "null_key boolean, null_sales boolean")
+
+
+def audited_deliveries(batch: DataFrame) -> DataFrame:
+    """Per delivery of a line (``source_file, row_id, loaded_at``): its copies in the batch and what is wrong with it."""
     null_key = F.col("order_id").isNull() | F.col("customer_id").isNull() | F.col("product_id").isNull()
-    return (whole_rows.groupBy("source_file").agg(
-        F.sum("copies").alias("row_count"),
-        (F.sum("copies") - F.count(F.lit(1))).alias("repeat_count"),
-        F.sum(F.when(bad_date, F.col("copies")).otherwise(0)).alias("bad_date_count"),
-        F.sum(F.when(null_key, F.col("copies")).otherwise(0)).alias("null_key_count"),
-        F.sum(F.when(F.col("sales").isNull(), F.col("copies")).otherwise(0)).alias("null_sales_count"),
+    return batch.groupBy("source_file", "row_id", "loaded_at").agg(
+        F.count(F.lit(1)).alias("copies"), F.max(parse_mdy("order_date").isNull()).alias("bad_date"),
+        F.max(null_key).alias("null_key"), F.max(F.col("sales").isNull()).alias("null_sales"))
+
+
+def drop_audit(deliveries: DataFrame) -> DataFrame:
+    """Per source file: rows, exact repeats, bad dates, missing keys and sales, first load.
+
+    Copies of one delivery can arrive in several batches, so they are brought
+    together before repeats are counted.
+    """
+    flags = ("bad_date", "null_key", "null_sales")
+    whole = deliveries.groupBy("source_file", "row_id", "loaded_at").agg(
+        F.sum("copies").alias("copies"), *[F.max(flag).alias(flag) for flag in flags])
+    return whole.groupBy("source_file").agg(
+        F.sum("copies").alias("row_count"), (F.sum("copies") - F.count(F.lit(1))).alias("repeat_count"),
+        *[F.sum(F.when(F.col(flag), F.col("copies")).otherwise(0)).alias(f"{flag}_count") for flag in flags],
         F.min("loaded_at").alias("first_loaded_at"))
-        .select("source_file", *[F.col(c).cast("bigint").alias(c) for c in
-                                 ("row_count", "repeat_count", "bad_date_count", "null_key_count",
-                                  "null_sales_count")], "first_loaded_at"))
 
 
 def stream_drop_audit(spark: SparkSession, source: str, audit_root: str, checkpoint: str,
@@ -92,35 +111,29 @@ def stream_drop_audit(spark: SparkSession, source: str, audit_root: str, checkpo
     """Audit each file drop as it arrives; returns the audit table (one row per source file)."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        drop_audit(batch).write.mode("overwrite").parquet(f"{audit_root}/batch={batch_id}")
+        # One folder per query and batch: a redone batch replaces its own, never another stream's.
+        note = versioned.stream_batch_note(spark, checkpoint, batch_id).replace(" ", "-")
+        audited_deliveries(batch).write.mode("overwrite").parquet(f"{audit_root}/batch={note}")
 
     run_to_completion(read_stream(spark, source, ORDER_LINES_SCHEMA, max_files), apply, checkpoint,
                       "drop_audit")
-    audits = _read_or_none(spark, audit_root)
-    if audits is None:
-        return spark.createDataFrame([], "source_file string, row_count bigint, repeat_count bigint, "
-                                         "bad_date_count bigint, null_key_count bigint, "
-                                         "null_sales_count bigint, first_loaded_at timestamp")
-    return (audits.groupBy("source_file").agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in ("row_count", "repeat_count", "bad_date_count",
-                                                      "null_key_count", "null_sales_count")],
-        F.min("first_loaded_at").alias("first_loaded_at")))
+    audited = _read_or_none(spark, audit_root)
+    return drop_audit(spark.createDataFrame([], _AUDIT_SCHEMA) if audited is None else audited)
 
 
 def stream_customer_current(spark: SparkSession, source: str, table_root: str, checkpoint: str,
-                            max_files: int | None = None, buckets: int | None = None) -> DataFrame:
+                            max_files: int | None = None, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Current customer table upserted from the change feed read as a stream.
 
-    Each micro-batch rewrites only the hash buckets of the customers it
-    carries (version = batch id + 1, so a replayed batch rewrites the same
-    version from the same earlier state).  A first micro-batch is often
-    smaller than the table will grow, so a long-running stream names
-    ``buckets`` rather than letting the first batch size the layout.
+    Each micro-batch rewrites only those of the table's ``buckets`` whose
+    customers it carries.
     """
     table = customer_current_table(spark, table_root, buckets)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, batch_id + 1)
+        note = versioned.stream_batch_note(spark, checkpoint, batch_id)
+        if not versioned.is_committed(spark, table.root, note):
+            table.merge(batch, table.next_version(), note)
 
     run_to_completion(read_stream(spark, source, CUSTOMER_UPDATES_SCHEMA, max_files), apply, checkpoint,
                       "customer_current")

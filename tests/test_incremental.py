@@ -99,7 +99,7 @@ def test_customer_current_upsert_is_idempotent(spark, folder, tmp_path):
 
 def test_key_violations_count_repeated_and_null_keys(spark):
     df = spark.createDataFrame([(1,), (1,), (2,), (None,)], "k bigint")
-    assert key_violations(df, ["k"]) == 1
+    assert key_violations(df, ["k"]) == 2
     assert key_violations(df.filter("k is not null and k <> 1"), ["k"]) == 0
 
 
@@ -168,11 +168,56 @@ def test_current_table_merge_rewrites_only_touched_buckets(spark, tmp_path):
     assert table.table().count() == 5
 
 
-def test_null_key_count_counts_rows_with_any_null_key(spark):
-    from salesmart.plans.warehouse import null_key_count
-    df = spark.createDataFrame([(1, "a"), (None, "b"), (2, None), (None, None)], "k bigint, j string")
-    assert null_key_count(df, ["k"]) == 2
-    assert null_key_count(df, ["k", "j"]) == 3
+def test_build_with_a_repeated_or_unknown_key_publishes_nothing(spark, tmp_path, monkeypatch):
+    from fixtures import order_lines
+    from salesmart.plans import versioned, warehouse
+    raw, root, tables = order_lines(spark), str(tmp_path / "warehouse"), warehouse.star_tables
+
+    def repeated(lines):
+        made = tables(lines)
+        return {**made, "fact_orders": made["fact_orders"].unionByName(made["fact_orders"].limit(1))}
+
+    def orphaned(lines):
+        made = tables(lines)
+        return {**made, "dim_products": made["dim_products"].limit(1)}
+
+    for broken, message in ((repeated, "fact_orders: 1 values"), (orphaned, "not in dim_products")):
+        monkeypatch.setattr(warehouse, "star_tables", broken)
+        with pytest.raises(warehouse.KeyCheckError, match=message):
+            warehouse.build_star_schema(raw, root)
+        assert versioned.latest_version(spark, root) is None
+
+
+def test_streams_add_to_a_store_that_holds_lines(spark, raw, expected_fact, tmp_path):
+    files = _split_into_files(raw, str(tmp_path / "split"), 3)
+    root = str(tmp_path / "store")
+    upsert_drops(spark.read.parquet(files[0]), FactStore(spark, root), 2)
+    for i, file in enumerate(files[1:]):
+        got = streams.stream_fact_orders(spark, f"{file}*", root, str(tmp_path / f"checkpoint{i}"))
+    assert normalized(got.collect()) == expected_fact
+
+
+def test_drop_audit_counts_repeats_over_micro_batches(spark, raw, tmp_path):
+    files = raw.repartition(3)
+    files.write.parquet(str(tmp_path / "split"))
+    source = str(tmp_path / "split" / "part-*.parquet")
+    checkpoint = str(tmp_path / "checkpoint")
+    got = streams.stream_drop_audit(spark, source, str(tmp_path / "audit"), checkpoint, max_files=1)
+    whole = streams.drop_audit(streams.audited_deliveries(raw))
+    assert normalized(got.collect()) == normalized(whole.collect())
+    assert got.agg({"repeat_count": "sum"}).first()[0] == raw.count() - raw.distinct().count()
+    again = streams.stream_drop_audit(spark, source, str(tmp_path / "audit"), checkpoint, max_files=1)
+    assert normalized(again.collect()) == normalized(whole.collect())
+
+
+def test_missing_regions_come_from_unambiguous_postal_codes(spark):
+    from salesmart.plans.model import repaired_regions
+    lines = spark.createDataFrame([(1, "West", "1"), (2, None, "1"), (3, None, "2"), (4, None, None), (5, None, "9")],
+                                  "row_id long, region string, postal_code string")
+    areas = spark.createDataFrame([("1", "East"), ("1", "East"), ("2", "East"), ("2", "South"), (None, "West")],
+                                  "postal_code string, region string")
+    assert sorted(map(tuple, repaired_regions(lines, areas).collect())) == [
+        (1, "West", "line"), (2, "East", "postal_area"), (3, None, None), (4, None, None), (5, None, None)]
 
 
 def test_build_with_a_null_row_id_publishes_nothing(spark, tmp_path):
@@ -190,20 +235,20 @@ def test_build_with_a_null_row_id_publishes_nothing(spark, tmp_path):
     assert build_star_schema(raw, root) == 1
 
 
-def test_current_table_sizes_its_layout_on_first_load_and_keeps_it(spark, tmp_path):
+def test_current_table_keeps_the_buckets_of_its_first_load(spark, tmp_path):
     import datetime
 
-    from salesmart.plans.current_table import CurrentTable
+    from salesmart.plans.current_table import DEFAULT_BUCKETS, CurrentTable
     from salesmart.plans.dimensions import customer_current
     from salesmart.sources.tables import CUSTOMER_UPDATES_SCHEMA
     t = datetime.datetime(2020, 1, 1)
     # Made-up change rows.
     feed = spark.createDataFrame([(f"C{i}", f"N{i}", "Consumer", t) for i in range(6)], CUSTOMER_UPDATES_SCHEMA)
     root = str(tmp_path / "current")
-    table = CurrentTable(spark, root, "customer_id", CUSTOMER_UPDATES_SCHEMA, customer_current, rows_per_bucket=2)
+    table = CurrentTable(spark, root, "customer_id", CUSTOMER_UPDATES_SCHEMA, customer_current)
     table.merge(feed, 1)
-    assert table.buckets == 3
+    assert table.buckets == DEFAULT_BUCKETS
     reopened = CurrentTable(spark, root, "customer_id", CUSTOMER_UPDATES_SCHEMA, customer_current, buckets=50)
-    assert reopened.buckets == 3
+    assert reopened.buckets == DEFAULT_BUCKETS
     reopened.merge(feed.limit(1), 2)
     assert sorted(reopened.table().collect()) == sorted(feed.collect())
