@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,11 +21,12 @@ from salesmart.llm.lexicon import Lexicon, compile_lexicon
 from salesmart.llm.tables import read_table, texts_of
 from salesmart.llm.word_bpe import WordVocabulary, chunks_of, merge_pairs, vocabulary, vocabulary_text
 
-#: Words in the automaton.  Any other word is merged, so this bounds memory and not what is encoded.
-LEXICON_WORDS = 50_000
+#: A word is frequent if it makes up at least one in so many of all words, so there are no more
+#: frequent words than that.  Any other word is merged: this bounds memory and not what is encoded.
+FREQUENT_ONE_IN = 50_000
 
 #: Chunks whose ids a Python process keeps; beyond that it starts afresh.
-KEPT_CHUNKS = 400_000
+KEPT_CHUNKS = 200_000
 
 
 def merged_ids(words: WordVocabulary, word: str) -> list[int]:
@@ -71,25 +73,28 @@ class BpeCodec:
         return " ".join(self.pieces[ids])
 
 
-def frequent_words(documents: DataFrame, content: str, n: int = LEXICON_WORDS) -> list[str]:
-    """The ``n`` most frequent words of all texts, equally frequent ones in their sort order."""
+def frequent_words(documents: DataFrame, content: str, one_in: int = FREQUENT_ONE_IN) -> list[str]:
+    """The words that make up at least one in ``one_in`` of all words in all texts; never more than ``one_in``."""
     shared = documents.sparkSession.sparkContext.broadcast(content)
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = vocabulary(shared.value)
         for batch in batches:
             chunks = Counter()
             for text in batch["text"]:
-                chunks.update(chunks_of(text))
+                chunks.update(chunks_of(text.as_py()))
             found: dict[str, int] = {}
-            for chunk, times in chunks.items():
+            while chunks:
+                chunk, times = chunks.popitem()
                 for word in words.words(chunk):
                     found[word] = found.get(word, 0) + times
-            yield pd.DataFrame({"word": list(found), "times": np.fromiter(found.values(), np.int64, len(found))})
+            yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())],
+                                             names=["word", "times"])
 
-    counted = texts_of(documents).select("text").mapInPandas(count, "word string, times long")
-    top = counted.groupBy("word").agg(F.sum("times").alias("times")).orderBy(F.desc("times"), "word").limit(n)
-    return [row["word"] for row in top.collect()]
+    counted = (texts_of(documents).select("text").mapInArrow(count, "word string, times long")
+               .groupBy("word").agg(F.sum("times").alias("times")))
+    total = counted.agg(F.sum("times")).scalar()  # reads the same shuffle
+    return sorted(row["word"] for row in counted.filter(F.col("times") * one_in >= total).select("word").collect())
 
 
 _codecs: dict[bytes, BpeCodec] = {}
@@ -125,7 +130,7 @@ def encode_documents(documents: DataFrame, tokenizer_path: str | None = None) ->
     @F.pandas_udf("array<int>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series([ids.astype(np.int32) for ids in codec().encode(texts)], dtype=object)
+            yield pd.Series([ids.view(np.int32) for ids in codec().encode(texts)], dtype=object)
 
     return texts_of(documents).select("doc_id", encode("text").alias("token_ids"))
 
