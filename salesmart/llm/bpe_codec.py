@@ -25,8 +25,8 @@ from salesmart.llm.word_bpe import WordVocabulary, chunks_of, merge_pairs, vocab
 #: frequent words than that.  Any other word is merged: this bounds memory and not what is encoded.
 FREQUENT_ONE_IN = 50_000
 
-#: Chunks whose ids a Python process keeps; beyond that it starts afresh.
-KEPT_CHUNKS = 200_000
+#: Chunks and merged words whose ids a Python process keeps; beyond that it starts afresh.
+KEPT_CHUNKS, KEPT_WORDS = 200_000, 400_000
 
 
 def merged_ids(words: WordVocabulary, word: str) -> list[int]:
@@ -41,9 +41,10 @@ def merged_ids(words: WordVocabulary, word: str) -> list[int]:
 class BpeCodec:
     """Encodes whole texts to ids and decodes ids to text."""
 
-    def __init__(self, words: WordVocabulary, compiled: bytes, kept: int = KEPT_CHUNKS):
-        self._words, self._lexicon, self._kept = words, Lexicon(compiled), kept
+    def __init__(self, words: WordVocabulary, compiled: bytes):
+        self._words, self._lexicon = words, Lexicon(compiled)
         self._chunks: dict[str, bytes] = {"": b""}
+        self._merged: dict[str, bytes] = {}
         pieces = {number: piece for piece, number in [*words.ids.items(), *words.special.items()]}
         self.pieces = np.array([pieces.get(i, "") for i in range(max(pieces) + 1)], object)
 
@@ -52,7 +53,7 @@ class BpeCodec:
         for text in texts:
             chunks = chunks_of(text)
             if new := {chunk for chunk in chunks if chunk not in self._chunks}:
-                if len(self._chunks) >= self._kept:
+                if len(self._chunks) >= KEPT_CHUNKS:
                     self._chunks = {"": b""}
                     new = set(chunks) - {""}
                 self._learn(list(new))
@@ -61,10 +62,16 @@ class BpeCodec:
     def _learn(self, chunks: list[str]) -> None:
         split = [self._words.words(chunk) for chunk in chunks]
         distinct = list({word for words in split for word in words})
+        if len(self._merged) >= KEPT_WORDS:
+            self._merged.clear()
         ids = {}
         for word, number in zip(distinct, self._lexicon.numbers([word.encode() for word in distinct]).tolist()):
-            found = self._lexicon.output(number) if number >= 0 else np.array(merged_ids(self._words, word), "<u4")
-            ids[word] = found.tobytes()
+            if number >= 0:
+                ids[word] = self._lexicon.output(number).tobytes()
+            else:
+                if word not in self._merged:
+                    self._merged[word] = np.array(merged_ids(self._words, word), "<u4").tobytes()
+                ids[word] = self._merged[word]
         for chunk, words in zip(chunks, split):
             self._chunks[chunk] = b"".join(map(ids.__getitem__, words))
 
