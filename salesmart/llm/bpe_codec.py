@@ -9,10 +9,9 @@ from __future__ import annotations
 
 import hashlib
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +24,11 @@ from salesmart.llm.word_bpe import WordVocabulary, chunks_of, merge_pairs, vocab
 #: frequent words than that.  Any other word is merged: this bounds memory and not what is encoded.
 FREQUENT_ONE_IN = 50_000
 
-#: Chunks and merged words whose ids a Python process keeps; beyond that it starts afresh.
-KEPT_CHUNKS, KEPT_WORDS = 200_000, 400_000
+#: A Python process keeps the ids of the latest chunks and words: at least so many of each, at most twice as many.
+KEPT_CHUNKS, KEPT_WORDS = 200_000, 350_000
+
+#: So many texts are looked up together and returned in one Arrow batch.
+TEXTS_TOGETHER = 256
 
 
 def merged_ids(words: WordVocabulary, word: str) -> list[int]:
@@ -42,38 +44,44 @@ class BpeCodec:
     """Encodes whole texts to ids and decodes ids to text."""
 
     def __init__(self, words: WordVocabulary, compiled: bytes):
-        self._words, self._lexicon = words, Lexicon(compiled)
-        self._chunks: dict[str, bytes] = {"": b""}
-        self._merged: dict[str, bytes] = {}
+        self._vocabulary, self._lexicon = words, Lexicon(compiled)
+        self._chunks: dict[str, bytes] = {}
+        self._older_chunks: dict[str, bytes] = {}
+        self._words: dict[str, bytes] = {}
+        self._older_words: dict[str, bytes] = {}
         pieces = {number: piece for piece, number in [*words.ids.items(), *words.special.items()]}
         self.pieces = np.array([pieces.get(i, "") for i in range(max(pieces) + 1)], object)
+        self.decimals = np.array([str(i) for i in range(len(self.pieces))], object)
 
-    def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
+    def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
         """The token ids of each text."""
-        for text in texts:
-            chunks = chunks_of(text)
-            if new := {chunk for chunk in chunks if chunk not in self._chunks}:
-                if len(self._chunks) >= KEPT_CHUNKS:
-                    self._chunks = {"": b""}
-                    new = set(chunks) - {""}
-                self._learn(list(new))
-            yield np.frombuffer(b"".join(map(self._chunks.__getitem__, chunks)), "<u4")
-
-    def _learn(self, chunks: list[str]) -> None:
-        split = [self._words.words(chunk) for chunk in chunks]
-        distinct = list({word for words in split for word in words})
-        if len(self._merged) >= KEPT_WORDS:
-            self._merged.clear()
-        ids = {}
-        for word, number in zip(distinct, self._lexicon.numbers([word.encode() for word in distinct]).tolist()):
-            if number >= 0:
-                ids[word] = self._lexicon.output(number).tobytes()
+        split = [chunks_of(text) for text in texts]
+        if len(self._chunks) >= KEPT_CHUNKS:
+            self._chunks, self._older_chunks = {}, self._chunks
+        if new := set().union(*split).difference(self._chunks):
+            self._learn_chunks(new)
+        return [np.frombuffer(b"".join(map(self._chunks.__getitem__, chunks)), "<u4") for chunks in split]
+
+    def _learn_chunks(self, new: Iterable[str]) -> None:
+        unseen = {}
+        for chunk in new:
+            if (ids := self._older_chunks.get(chunk)) is None:
+                unseen[chunk] = self._vocabulary.words(chunk)
             else:
-                if word not in self._merged:
-                    self._merged[word] = np.array(merged_ids(self._words, word), "<u4").tobytes()
-                ids[word] = self._merged[word]
-        for chunk, words in zip(chunks, split):
-            self._chunks[chunk] = b"".join(map(ids.__getitem__, words))
+                self._chunks[chunk] = ids
+        if len(self._words) >= KEPT_WORDS:
+            self._words, self._older_words = {}, self._words
+        self._learn_words(list(set().union(*unseen.values()).difference(self._words)))
+        for chunk, words in unseen.items():
+            self._chunks[chunk] = b"".join(map(self._words.__getitem__, words))
+
+    def _learn_words(self, new: list[str]) -> None:
+        for word, number in zip(new, self._lexicon.numbers([word.encode() for word in new]).tolist()):
+            if number >= 0:
+                ids = self._lexicon.output(number).tobytes()
+            elif (ids := self._older_words.get(word)) is None:
+                ids = np.array(merged_ids(self._vocabulary, word), "<u4").tobytes()
+            self._words[word] = ids
 
     def decode(self, ids: np.ndarray) -> str:
         """The vocabulary's pieces joined by blanks, special tokens included."""
@@ -125,6 +133,23 @@ def codec_for(documents: DataFrame, tokenizer_path: str | None = None) -> Callab
     return codec
 
 
+def _encoded(documents: DataFrame, tokenizer_path: str | None, columns: str,
+             arrays_of: Callable[[BpeCodec, list[np.ndarray]], list[pa.Array]]) -> DataFrame:
+    """``doc_id`` and ``columns``, which ``arrays_of`` makes from the ids of some texts at a time."""
+    codec = codec_for(documents, tokenizer_path)
+    names = ["doc_id", *(column.split()[0] for column in columns.split(", "))]
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), TEXTS_TOGETHER):
+                part = batch.slice(at, TEXTS_TOGETHER)
+                ids = codec().encode(part["text"].to_pylist())
+                yield pa.RecordBatch.from_arrays([part["doc_id"], *arrays_of(codec(), ids)], names=names)
+
+    texts = texts_of(documents)
+    return texts.mapInArrow(encode, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, {columns}")
+
+
 def encode_documents(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """``doc_id`` and ``token_ids`` (array of int) of every document.
 
@@ -132,14 +157,11 @@ def encode_documents(documents: DataFrame, tokenizer_path: str | None = None) ->
     empty table gives an empty result, and columns other than ``doc_id`` and
     ``text`` are ignored.
     """
-    codec = codec_for(documents, tokenizer_path)
+    def arrays(codec: BpeCodec, ids: list[np.ndarray]) -> list[pa.Array]:
+        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+        return [pa.ListArray.from_arrays(ends, np.concatenate(ids).view(np.int32))]
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield pd.Series([ids.view(np.int32) for ids in codec().encode(texts)], dtype=object)
-
-    return texts_of(documents).select("doc_id", encode("text").alias("token_ids"))
+    return _encoded(documents, tokenizer_path, "token_ids array<int>", arrays)
 
 
 def round_trip_digests(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
@@ -149,18 +171,12 @@ def round_trip_digests(documents: DataFrame, tokenizer_path: str | None = None)
     blanks) and ``decoded_sha256`` (of the decoded text).  Odd input is treated
     as in ``encode_documents``; the digests of an empty text are those of "".
     """
-    codec = codec_for(documents, tokenizer_path)
-
-    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
-    def digests(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        process = codec()
-        decimals = np.array([str(i) for i in range(len(process.pieces))], object)
-        for texts in batches:
-            rows = [(len(ids), hashlib.sha256(" ".join(decimals[ids]).encode()).hexdigest(),
-                     hashlib.sha256(process.decode(ids).encode()).hexdigest()) for ids in process.encode(texts)]
-            yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+    def arrays(codec: BpeCodec, ids: list[np.ndarray]) -> list[pa.Array]:
+        return [pa.array(map(len, ids), pa.int64()),
+                pa.array([hashlib.sha256(" ".join(codec.decimals[of]).encode()).hexdigest() for of in ids], pa.string()),
+                pa.array([hashlib.sha256(codec.decode(of).encode()).hexdigest() for of in ids], pa.string())]
 
-    return texts_of(documents).select("doc_id", digests("text").alias("d")).select("doc_id", "d.*")
+    return _encoded(documents, tokenizer_path, "n_tokens long, ids_sha256 string, decoded_sha256 string", arrays)
 
 
 def document_token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
