@@ -4,7 +4,9 @@
 (``order_lines.parquet``, ``customer_updates.parquet``, ``product_listings.parquet``,
 ``postal_areas.parquet``).  Reports run on the current order lines
 (``salesmart.plans.model.current_lines``); profiling and checks run on the raw
-deliveries.  Jobs that publish tables write under ``output_dir`` when given,
+deliveries.  A report with ``**filters`` takes ``years``, ``regions``,
+``categories``, ``segments`` and ``customer_ids``, and covers the lines that
+pass them all.  Jobs that publish tables write under ``output_dir`` when given,
 otherwise under a fresh folder in the cluster's shared checkpoint location.
 """
 
@@ -24,21 +26,21 @@ from salesmart.sources.tables import (read_customer_updates, read_order_lines, r
 from salesmart.streaming import jobs as streams
 
 
-def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return current_lines(read_order_lines(spark, tables_dir))
+def _lines(spark: SparkSession, tables_dir: str, **filters) -> DataFrame:
+    return overview.slice_lines(current_lines(read_order_lines(spark, tables_dir)), **filters)
 
 
 # Headline figures
-def kpi_summary(spark, tables_dir):
-    return overview.kpi_summary(_lines(spark, tables_dir))
+def kpi_summary(spark, tables_dir, **filters):
+    return overview.kpi_summary(_lines(spark, tables_dir, **filters))
 
 
-def loss_transactions(spark, tables_dir):
-    return overview.loss_transactions(_lines(spark, tables_dir))
+def loss_transactions(spark, tables_dir, **filters):
+    return overview.loss_transactions(_lines(spark, tables_dir, **filters))
 
 
-def executive_scorecard(spark, tables_dir):
-    return overview.executive_scorecard(_lines(spark, tables_dir))
+def executive_scorecard(spark, tables_dir, **filters):
+    return overview.executive_scorecard(_lines(spark, tables_dir, **filters))
 
 
 def filtered_kpi_summary(spark, tables_dir, years=None, regions=None, categories=None,
@@ -48,156 +50,156 @@ def filtered_kpi_summary(spark, tables_dir, years=None, regions=None, categories
 
 
 # Time
-def yearly_revenue(spark, tables_dir):
-    return growth.yearly_revenue(_lines(spark, tables_dir))
+def yearly_revenue(spark, tables_dir, **filters):
+    return growth.yearly_revenue(_lines(spark, tables_dir, **filters))
 
 
-def monthly_revenue(spark, tables_dir):
-    return growth.monthly_revenue(_lines(spark, tables_dir))
+def monthly_revenue(spark, tables_dir, **filters):
+    return growth.monthly_revenue(_lines(spark, tables_dir, **filters))
 
 
-def yearly_performance(spark, tables_dir):
-    return growth.yearly_performance(_lines(spark, tables_dir))
+def yearly_performance(spark, tables_dir, **filters):
+    return growth.yearly_performance(_lines(spark, tables_dir, **filters))
 
 
-def mom_growth(spark, tables_dir):
-    return growth.mom_growth(_lines(spark, tables_dir))
+def mom_growth(spark, tables_dir, **filters):
+    return growth.mom_growth(_lines(spark, tables_dir, **filters))
 
 
-def running_revenue(spark, tables_dir):
-    return growth.running_revenue(_lines(spark, tables_dir))
+def running_revenue(spark, tables_dir, **filters):
+    return growth.running_revenue(_lines(spark, tables_dir, **filters))
 
 
-def yoy_variance(spark, tables_dir):
-    return growth.yoy_variance(_lines(spark, tables_dir))
+def yoy_variance(spark, tables_dir, **filters):
+    return growth.yoy_variance(_lines(spark, tables_dir, **filters))
 
 
-def target_vs_actual(spark, tables_dir, growth_rate="0.10"):
-    return growth.target_vs_actual(_lines(spark, tables_dir), growth_rate)
+def target_vs_actual(spark, tables_dir, growth_rate="0.10", **filters):
+    return growth.target_vs_actual(_lines(spark, tables_dir, **filters), growth_rate)
 
 
-def calendar_growth(spark, tables_dir):
-    return growth.calendar_growth(_lines(spark, tables_dir))
+def calendar_growth(spark, tables_dir, **filters):
+    return growth.calendar_growth(_lines(spark, tables_dir, **filters))
 
 
-def revenue_volatility(spark, tables_dir):
-    return growth.revenue_volatility(_lines(spark, tables_dir))
+def revenue_volatility(spark, tables_dir, **filters):
+    return growth.revenue_volatility(_lines(spark, tables_dir, **filters))
 
 
 # Regions
-def region_revenue(spark, tables_dir):
-    return regions.region_revenue(_lines(spark, tables_dir))
+def region_revenue(spark, tables_dir, **filters):
+    return regions.region_revenue(_lines(spark, tables_dir, **filters))
 
 
-def region_contribution(spark, tables_dir):
-    return regions.region_contribution(_lines(spark, tables_dir))
+def region_contribution(spark, tables_dir, **filters):
+    return regions.region_contribution(_lines(spark, tables_dir, **filters))
 
 
-def region_profit_rank(spark, tables_dir):
-    return regions.region_profit_rank(_lines(spark, tables_dir))
+def region_profit_rank(spark, tables_dir, **filters):
+    return regions.region_profit_rank(_lines(spark, tables_dir, **filters))
 
 
-def region_scorecard(spark, tables_dir):
-    return regions.region_scorecard(_lines(spark, tables_dir))
+def region_scorecard(spark, tables_dir, **filters):
+    return regions.region_scorecard(_lines(spark, tables_dir, **filters))
 
 
-def region_subcategory_contribution(spark, tables_dir):
-    return regions.region_subcategory_contribution(_lines(spark, tables_dir))
+def region_subcategory_contribution(spark, tables_dir, **filters):
+    return regions.region_subcategory_contribution(_lines(spark, tables_dir, **filters))
 
 
-def region_category_contribution(spark, tables_dir):
-    return regions.region_category_contribution(_lines(spark, tables_dir))
+def region_category_contribution(spark, tables_dir, **filters):
+    return regions.region_category_contribution(_lines(spark, tables_dir, **filters))
 
 
-def top_region(spark, tables_dir):
-    return regions.top_region(_lines(spark, tables_dir))
+def top_region(spark, tables_dir, **filters):
+    return regions.top_region(_lines(spark, tables_dir, **filters))
 
 
 # Products and discounts
-def category_profitability(spark, tables_dir):
-    return products.category_profitability(_lines(spark, tables_dir))
+def category_profitability(spark, tables_dir, **filters):
+    return products.category_profitability(_lines(spark, tables_dir, **filters))
 
 
-def worst_subcategories(spark, tables_dir, n=5):
-    return products.worst_subcategories(_lines(spark, tables_dir), n)
+def worst_subcategories(spark, tables_dir, n=5, **filters):
+    return products.worst_subcategories(_lines(spark, tables_dir, **filters), n)
 
 
-def category_profit_rank(spark, tables_dir):
-    return products.category_profit_rank(_lines(spark, tables_dir))
+def category_profit_rank(spark, tables_dir, **filters):
+    return products.category_profit_rank(_lines(spark, tables_dir, **filters))
 
 
-def category_avg_discount(spark, tables_dir):
-    return products.category_avg_discount(_lines(spark, tables_dir))
+def category_avg_discount(spark, tables_dir, **filters):
+    return products.category_avg_discount(_lines(spark, tables_dir, **filters))
 
 
-def discount_impact(spark, tables_dir):
-    return products.discount_impact(_lines(spark, tables_dir))
+def discount_impact(spark, tables_dir, **filters):
+    return products.discount_impact(_lines(spark, tables_dir, **filters))
 
 
-def profit_by_discount_range(spark, tables_dir, edges=("0", "0.2", "0.4")):
-    return products.profit_by_discount_range(_lines(spark, tables_dir), edges)
+def profit_by_discount_range(spark, tables_dir, edges=("0", "0.2", "0.4"), **filters):
+    return products.profit_by_discount_range(_lines(spark, tables_dir, **filters), edges)
 
 
 # Customers
-def customer_revenue_rank(spark, tables_dir, n=10):
-    return customers.customer_revenue_rank(_lines(spark, tables_dir), n)
+def customer_revenue_rank(spark, tables_dir, n=10, **filters):
+    return customers.customer_revenue_rank(_lines(spark, tables_dir, **filters), n)
 
 
-def customer_contribution(spark, tables_dir, n=5):
-    return customers.customer_contribution(_lines(spark, tables_dir), n)
+def customer_contribution(spark, tables_dir, n=5, **filters):
+    return customers.customer_contribution(_lines(spark, tables_dir, **filters), n)
 
 
-def top_customer_concentration(spark, tables_dir, fraction="0.2"):
-    return customers.top_customer_concentration(_lines(spark, tables_dir), fraction)
+def top_customer_concentration(spark, tables_dir, fraction="0.2", **filters):
+    return customers.top_customer_concentration(_lines(spark, tables_dir, **filters), fraction)
 
 
-def customer_lifetime_revenue(spark, tables_dir):
-    return customers.customer_lifetime_revenue(_lines(spark, tables_dir))
+def customer_lifetime_revenue(spark, tables_dir, **filters):
+    return customers.customer_lifetime_revenue(_lines(spark, tables_dir, **filters))
 
 
-def customer_quadrants(spark, tables_dir):
-    return customers.customer_quadrants(_lines(spark, tables_dir))
+def customer_quadrants(spark, tables_dir, **filters):
+    return customers.customer_quadrants(_lines(spark, tables_dir, **filters))
 
 
-def customer_quadrant_counts(spark, tables_dir):
-    return customers.customer_quadrant_counts(_lines(spark, tables_dir))
+def customer_quadrant_counts(spark, tables_dir, **filters):
+    return customers.customer_quadrant_counts(_lines(spark, tables_dir, **filters))
 
 
-def segment_performance(spark, tables_dir):
-    return customers.segment_performance(_lines(spark, tables_dir))
+def segment_performance(spark, tables_dir, **filters):
+    return customers.segment_performance(_lines(spark, tables_dir, **filters))
 
 
-def revenue_at_risk(spark, tables_dir, margin_floor=None):
-    return customers.revenue_at_risk(_lines(spark, tables_dir), margin_floor)
+def revenue_at_risk(spark, tables_dir, margin_floor=None, **filters):
+    return customers.revenue_at_risk(_lines(spark, tables_dir, **filters), margin_floor)
 
 
-def pareto_curve(spark, tables_dir, cutoff="0.8"):
-    return customers.pareto_curve(_lines(spark, tables_dir), cutoff)
+def pareto_curve(spark, tables_dir, cutoff="0.8", **filters):
+    return customers.pareto_curve(_lines(spark, tables_dir, **filters), cutoff)
 
 
-def repeat_purchase_frequency(spark, tables_dir):
-    return customers.repeat_purchase_frequency(_lines(spark, tables_dir))
+def repeat_purchase_frequency(spark, tables_dir, **filters):
+    return customers.repeat_purchase_frequency(_lines(spark, tables_dir, **filters))
 
 
-def revenue_concentration_index(spark, tables_dir):
-    return customers.revenue_concentration_index(_lines(spark, tables_dir))
+def revenue_concentration_index(spark, tables_dir, **filters):
+    return customers.revenue_concentration_index(_lines(spark, tables_dir, **filters))
 
 
 # Customer drill-through
-def customer_360_kpis(spark, tables_dir, customer_id=None):
-    return customer360.customer_360_kpis(_lines(spark, tables_dir), customer_id)
+def customer_360_kpis(spark, tables_dir, customer_id=None, **filters):
+    return customer360.customer_360_kpis(_lines(spark, tables_dir, **filters), customer_id)
 
 
-def customer_360_trend(spark, tables_dir, customer_id=None):
-    return customer360.customer_360_trend(_lines(spark, tables_dir), customer_id)
+def customer_360_trend(spark, tables_dir, customer_id=None, **filters):
+    return customer360.customer_360_trend(_lines(spark, tables_dir, **filters), customer_id)
 
 
-def customer_360_orders(spark, tables_dir, customer_id=None):
-    return customer360.customer_360_orders(_lines(spark, tables_dir), customer_id)
+def customer_360_orders(spark, tables_dir, customer_id=None, **filters):
+    return customer360.customer_360_orders(_lines(spark, tables_dir, **filters), customer_id)
 
 
-def customer_360_category_mix(spark, tables_dir, customer_id=None):
-    return customer360.customer_360_category_mix(_lines(spark, tables_dir), customer_id)
+def customer_360_category_mix(spark, tables_dir, customer_id=None, **filters):
+    return customer360.customer_360_category_mix(_lines(spark, tables_dir, **filters), customer_id)
 
 
 # Raw profiling and checks
@@ -242,21 +244,21 @@ def redelivered_lines(spark, tables_dir):
     return quality.redelivered_lines(read_order_lines(spark, tables_dir))
 
 
-def ship_lead_time(spark, tables_dir):
-    return shipping.ship_lead_time(_lines(spark, tables_dir))
+def ship_lead_time(spark, tables_dir, **filters):
+    return shipping.ship_lead_time(_lines(spark, tables_dir, **filters))
 
 
-def late_arrivals(spark, tables_dir, days=30):
-    return quality.late_arrivals(_lines(spark, tables_dir), days)
+def late_arrivals(spark, tables_dir, days=30, **filters):
+    return quality.late_arrivals(_lines(spark, tables_dir, **filters), days)
 
 
 # Estimates
-def approx_monthly_active_customers(spark, tables_dir):
-    return approx.approx_monthly_active_customers(_lines(spark, tables_dir))
+def approx_monthly_active_customers(spark, tables_dir, **filters):
+    return approx.approx_monthly_active_customers(_lines(spark, tables_dir, **filters))
 
 
-def approx_order_value_quantiles(spark, tables_dir):
-    return approx.approx_order_value_quantiles(_lines(spark, tables_dir))
+def approx_order_value_quantiles(spark, tables_dir, **filters):
+    return approx.approx_order_value_quantiles(_lines(spark, tables_dir, **filters))
 
 
 # Jobs that write tables.  ``output_dir`` defaults to a fresh folder under the

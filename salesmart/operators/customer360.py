@@ -1,9 +1,8 @@
 """Customer drill-through datasets.
 
-Each takes an optional ``customer_id``.  The value is always computed as for
-all customers and then narrowed, so a dimension attribute (such as a product's
-category) still reflects every line, not just that customer's.  Catalyst
-pushes the narrowing filter as far down as that rule allows.
+Each takes an optional ``customer_id`` and then reads that customer's sales
+alone.  A product's category still reflects every line of the product, not
+just that customer's.
 """
 
 from __future__ import annotations
@@ -15,7 +14,8 @@ from salesmart.functions.measures import pct, r2
 from salesmart.functions.reference_sql import pct as pcts
 from salesmart.functions.reference_sql import r2 as r2s
 from salesmart.functions.reference_sql import with_lines
-from salesmart.functions.rollups import rollup_by_product_attribute, share_of_parent
+from salesmart.functions.rollups import share_of_parent
+from salesmart.plans.model import product_attributes
 
 
 def _only(df: DataFrame, customer_id) -> DataFrame:
@@ -48,8 +48,10 @@ def customer_360_orders(lines: DataFrame, customer_id: str | None = None) -> Dat
 
 def customer_360_category_mix(lines: DataFrame, customer_id: str | None = None) -> DataFrame:
     """Each category's share of a customer's revenue over lines with a product id."""
-    g = rollup_by_product_attribute(lines, "category", {"s": F.sum("sales")}, by=["customer_id"])
-    g = _only(g, customer_id).withColumn("cust_s", share_of_parent("s", ["customer_id"]))
+    bought = _only(lines, customer_id).groupBy("customer_id", "product_id").agg(F.sum("sales").alias("s"))
+    g = (bought.join(product_attributes(lines).select("product_id", "category"), "product_id")
+               .groupBy("customer_id", "category").agg(F.sum("s").alias("s")))
+    g = g.withColumn("cust_s", share_of_parent("s", ["customer_id"]))
     return g.select("customer_id", "category", r2("s").alias("total_sales"),
                     pct("s", "cust_s").alias("contribution_pct"))
 

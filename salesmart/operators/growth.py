@@ -112,11 +112,11 @@ def calendar_growth(lines: DataFrame) -> DataFrame:
     with the same month twelve months earlier (NULL before the first month).
     """
     m = lines.groupBy(F.trunc("order_dt", "month").alias("month_start")).agg(F.sum("sales").alias("s"))
-    bounds = m.agg(F.min("month_start").alias("lo"), F.max("month_start").alias("hi"))
-    calendar = bounds.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month_start"))
-    full = calendar.join(m, "month_start", "left").withColumn(
-        "s", F.coalesce(F.col("s"), F.lit(0).cast("decimal(38,4)")))
     w = Window.orderBy("month_start")
+    last_before_next = F.coalesce(F.add_months(F.lead("month_start").over(w), -1), F.col("month_start"))
+    months = F.sequence("month_start", last_before_next, F.expr("INTERVAL 1 MONTH"))
+    full = m.withColumn("months", months).select("s", F.posexplode("months").alias("gap", "month_start")).withColumn(
+        "s", F.coalesce(F.when(F.col("gap") == 0, F.col("s")), F.lit(0).cast("decimal(38,4)")))
     s1 = F.lag("s", 1).over(w)
     s12 = F.lag("s", 12).over(w)
     run = F.sum("s").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))

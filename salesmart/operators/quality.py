@@ -78,18 +78,19 @@ def check_primary_key(raw: DataFrame) -> DataFrame:
 def check_foreign_key(lines: DataFrame, customer_updates: DataFrame, product_listings: DataFrame) -> DataFrame:
     """Line customer and product ids unknown to the customer feed or the product catalog.
 
-    Lines are reduced to one count per id before the anti-join, so only
-    distinct keys take part in it.
+    Both ids of a line are stacked, so the lines are read once.  They are
+    reduced to one count per id before the anti-join, so only distinct keys
+    take part in it.
     """
-    def orphans(key: str, parent: DataFrame, label: str) -> DataFrame:
-        used = (lines.filter(F.col(key).isNotNull()).groupBy(key)
-                     .agg(F.count(F.lit(1)).alias("row_count")))
-        known = parent.select(key).filter(F.col(key).isNotNull()).distinct()
-        return (used.join(known, key, "left_anti")
-                    .select(F.lit(label).alias("key_column"), F.col(key).alias("key_value"),
-                            F.col("row_count").cast("bigint").alias("row_count")))
-    return (orphans("customer_id", customer_updates, "customer_id")
-            .unionByName(orphans("product_id", product_listings, "product_id")))
+    def keys(table: DataFrame, *columns: str) -> DataFrame:
+        pairs = [value for column in columns for value in (F.lit(column), F.col(column))]
+        return (table.select(F.stack(F.lit(len(columns)), *pairs).alias("key_column", "key_value"))
+                     .filter(F.col("key_value").isNotNull()))
+
+    used = keys(lines, "customer_id", "product_id").groupBy("key_column", "key_value").agg(
+        F.count(F.lit(1)).cast("bigint").alias("row_count"))
+    known = keys(customer_updates, "customer_id").unionByName(keys(product_listings, "product_id")).distinct()
+    return used.join(known, ["key_column", "key_value"], "left_anti")
 
 
 def product_attribute_conflicts(lines: DataFrame) -> DataFrame:
