@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.ordering import running_totals
 from salesmart.llm.tables import read_table
+from salesmart.plans.storage import checkpointed
 
 DIMENSIONS, BITS = 8, 7
 
@@ -114,8 +115,9 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, neighbours: int = 1
     meets its own window of ``window`` vectors and those to both sides.  The grid
     is fitted to ``sample`` vectors; all vectors are indexed.  Vectors that are
     NULL, zero, of another length than most, or hold NULL, NaN or infinity take
-    no part.  Of equal vectors only the first ``neighbours + 1`` ids can be an
-    answer, so no others are compared.  An empty table gives an empty result.
+    no part.  A query with ``neighbours`` equals or more gets the first of their ids,
+    however many there are.  Repeated rows count once.  An empty table gives an
+    empty result.
     """
     spark = vectors.sparkSession
     usable = usable_vectors(vectors)
@@ -129,13 +131,18 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, neighbours: int = 1
         for batch in batches:
             yield pd.Series(list(shared.value.keys(np.stack(batch.to_numpy()))) if len(batch) else [], dtype=object)
 
-    copy = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
-    first = usable.withColumn("copy", copy).filter(F.col("copy") <= neighbours + 1).select(
-        "vec_id", "vector", is_query.alias("query"), F.lit(True).alias("candidate"))
-    # Queries among later copies are placed on the curves too, but answer no other query.
-    later = (usable.filter(is_query).join(first.filter("query").select("vec_id"), "vec_id", "left_anti")
-             .select("vec_id", "vector", F.lit(True).alias("query"), F.lit(False).alias("candidate")))
-    indexed = first.unionByName(later)
+    # Of equal vectors only the first ids can be an answer.  Where they fill one, it is known without a search.
+    by_vector = Window.partitionBy("vector")
+    first = (usable.withColumn("copy", F.dense_rank().over(by_vector.orderBy("vec_id")))
+             .filter(F.col("copy") <= neighbours + 1).distinct()
+             .withColumn("full", F.max("copy").over(by_vector) > neighbours))
+    first = checkpointed(first)
+    before = F.col("copy") - (F.col("vec_id") > F.col("query_id")).cast("int")
+    known = (usable.filter(is_query).select(F.col("vec_id").alias("query_id"), "vector").distinct()
+             .join(first.filter("full").select("vec_id", "vector", "copy"), "vector").filter("vec_id <> query_id")
+             .select("query_id", before.alias("rank"), "vec_id", F.lit(0.0).alias("score"))
+             .filter(F.col("rank") <= neighbours))
+    indexed = first.select("vec_id", "vector", (is_query & ~F.col("full")).alias("query"), F.lit(True).alias("candidate"))
     placed = indexed.select("vec_id", F.posexplode(keys("vector")).alias("curve", "key"))
     order = running_totals(placed, [F.asc("curve"), F.asc("key"), F.asc("vec_id")], [])
     windows = order.select("vec_id", "curve", F.floor((F.col("_pos") - 1) / window).alias("window"))
@@ -148,8 +155,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, neighbours: int = 1
         lambda group: _nearest(group, neighbours), "query_id long, vec_id long, score double")
     best = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    return (best.select("query_id", rank.alias("rank"), "vec_id", "score").filter(F.col("rank") <= neighbours)
-            .orderBy("query_id", "rank"))
+    searched = best.select("query_id", rank.alias("rank"), "vec_id", "score").filter(F.col("rank") <= neighbours)
+    return searched.unionByName(known).orderBy("query_id", "rank")
 
 
 def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:

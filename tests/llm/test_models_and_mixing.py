@@ -96,6 +96,19 @@ def test_nearest_vectors(spark):
     assert nearest_neighbours(table.limit(0), F.lit(True)).collect() == []
 
 
+def test_every_copy_of_a_common_vector_is_answered(spark):
+    vectors = np.random.default_rng(1).normal(size=(1500, 12))
+    vectors[300:1300] = vectors[300]
+    rows = [(i, vector.tolist()) for i, vector in enumerate(vectors)]
+    table = spark.createDataFrame(rows + rows[300:310], "vec_id long, embedding array<double>")
+    found = defaultdict(list)
+    for row in nearest_neighbours(table, F.col("vec_id") % 5 == 0, window=64).collect():
+        found[row.query_id].append((row["rank"], row.vec_id, row.score))
+    for query in range(300, 1300, 5):
+        others = [i for i in range(300, 311) if i != query][:10]
+        assert found[query] == [(place, other, 0.0) for place, other in enumerate(others, 1)]
+
+
 def test_pipeline_stages(spark, tables_root, out_dir):
     tables = f"{tables_root}/odd"
     docs = spark.read.parquet(f"{tables}/documents.parquet")
