@@ -21,11 +21,13 @@ from salesmart.functions.ordering import running_totals
 from salesmart.llm.tables import read_table
 from salesmart.plans.storage import checkpointed
 
-DIMENSIONS, BITS = 8, 7
+#: Projected dimensions, and bits of the grid in each.  The sample's range takes 2**SPAN cells; the rest is for
+#: vectors beyond it.  Cells are so small that vectors in a dense cluster still differ in theirs.
+DIMENSIONS, BITS, SPAN = 8, 40, 36
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
-    """Positions on the Hilbert curve of grid cells (rows) with coordinates below 2**bits.
+    """Positions on the Hilbert curve of grid cells (rows) with coordinates below 2**bits, as byte strings in order.
 
     Works down from the coarsest grid: a cell's half in each dimension turns or
     mirrors the part of the curve within it; a Gray code then joins the halves.
@@ -44,11 +46,9 @@ def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
     for bit in range(bits - 1, 0, -1):
         turn ^= np.where(axes[-1] >> bit & 1, (1 << bit) - 1, 0)
     axes ^= turn
-    keys = np.zeros(axes.shape[1], np.int64)
-    for bit in range(bits - 1, -1, -1):
-        for axis in axes:
-            keys = keys << 1 | axis >> bit & 1
-    return keys
+    planes = np.stack([axes >> bit & 1 for bit in range(bits - 1, -1, -1)]).astype(np.uint8)
+    packed = np.ascontiguousarray(np.packbits(planes.reshape(-1, axes.shape[1]), axis=0).T)
+    return packed.view(f"S{packed.shape[1]}")[:, 0]
 
 
 @dataclass
@@ -61,14 +61,14 @@ class Curves:
 
     @classmethod
     def fit(cls, sample: np.ndarray, curves: int, seed: int = 5) -> Curves:
-        """Random orthogonal projections; the range of the sample, shifted, fills half the grid's width."""
+        """Random orthogonal projections; the range of the sample lies anywhere in the middle of the grid."""
         random = np.random.default_rng(seed)
         width = sample.shape[1]
         projections = np.stack([np.linalg.qr(random.normal(size=(width, min(DIMENSIONS, width))))[0] for _ in range(curves)])
         shadows = sample @ projections
         low, high = shadows.min(axis=1), shadows.max(axis=1)
-        scales = (1 << BITS) / 2 / np.maximum(high - low, 1e-300)
-        return cls(projections, random.random(low.shape) * (1 << BITS) / 2 - low * scales, scales)
+        scales = (1 << SPAN) / np.maximum(high - low, 1e-200)
+        return cls(projections, (random.random(low.shape) + 0.5) * (1 << BITS) / 2 - low * scales, scales)
 
     def keys(self, vectors: np.ndarray) -> np.ndarray:
         """Each vector's key on every curve, one column per curve."""
@@ -126,10 +126,10 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, neighbours: int = 1
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     shared = spark.sparkContext.broadcast(Curves.fit(np.array(fitted), curves))
 
-    @F.pandas_udf("array<long>")
+    @F.pandas_udf("array<binary>")
     def keys(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            yield pd.Series(list(shared.value.keys(np.stack(batch.to_numpy()))) if len(batch) else [], dtype=object)
+            yield pd.Series(shared.value.keys(np.stack(batch.to_numpy())).tolist() if len(batch) else [], dtype=object)
 
     # Of equal vectors only the first ids can be an answer.  Where they fill one, it is known without a search.
     by_vector = Window.partitionBy("vector")

@@ -109,6 +109,22 @@ def test_every_copy_of_a_common_vector_is_answered(spark):
         assert found[query] == [(place, other, 0.0) for place, other in enumerate(others, 1)]
 
 
+def test_neighbours_within_a_dense_cluster(spark):
+    draw = np.random.default_rng(3)
+    vectors = draw.normal(size=(6000, 12))
+    vectors[draw.permutation(6000)[:3000]] = draw.normal(size=12) + draw.normal(size=(3000, 12)) * 1e-5
+    table = spark.createDataFrame([(i, vector.tolist()) for i, vector in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = defaultdict(set)
+    for row in nearest_neighbours(table, F.col("vec_id") % 50 == 0, window=256).collect():
+        found[row.query_id].add(row.vec_id)
+    hits = []
+    for query in range(0, 6000, 50):
+        distance = np.sqrt(((vectors - vectors[query]) ** 2).sum(axis=1))
+        if np.median(np.sort(distance)[:100]) < 1e-3:
+            hits.append(len(found[query] & set(np.argsort(distance)[1:11].tolist())))
+    assert len(hits) > 40 and np.mean(hits) >= 9, np.mean(hits)
+
+
 def test_pipeline_stages(spark, tables_root, out_dir):
     tables = f"{tables_root}/odd"
     docs = spark.read.parquet(f"{tables}/documents.parquet")
