@@ -4,7 +4,8 @@ Vectors are projected to a few dimensions and ordered along a space-filling
 curve, where close vectors tend to be close in order.  One curve cuts many
 neighbourhoods apart, so several are used, each with its own projection and
 shift.  A query is compared with the vectors of the key windows around it on
-every curve, by exact distance, and the best of all curves win.
+every curve, by exact distance, and the best of all curves win.  How many windows
+that takes depends on the data: it is read off the true neighbours of a few queries.
 """
 
 from __future__ import annotations
@@ -106,14 +107,43 @@ def _nearest(group: pd.DataFrame, neighbours: int) -> pd.DataFrame:
     return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
 
+def _true_neighbours(candidates: DataFrame, trials: pd.DataFrame, neighbours: int) -> list[tuple[int, int]]:
+    """The pairs of a query in ``trials`` and one of its nearest ``candidates``, by comparing it with all."""
+    shared = candidates.sparkSession.sparkContext.broadcast(trials.assign(query=True, candidate=False))
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield _nearest(pd.concat([batch.assign(query=False, candidate=True), shared.value]), neighbours)
+
+    found = candidates.select("vec_id", "vector").mapInPandas(compare, "query_id long, vec_id long, score double")
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+    best = found.withColumn("rank", rank).filter(F.col("rank") <= neighbours)
+    return [(row["query_id"], row["vec_id"]) for row in best.collect()]
+
+
+def _reach(indexed: DataFrame, windows: DataFrame, neighbours: int, recall: float, trials: int) -> int:
+    """How many windows to each side hold a share of ``recall`` of the true neighbours of some queries; at least 1."""
+    rows = indexed.filter("query").orderBy(F.xxhash64("vec_id"), "vec_id").limit(trials).select("vec_id", "vector").collect()
+    if not rows:
+        return 1
+    pairs = _true_neighbours(indexed, pd.DataFrame(rows, columns=["vec_id", "vector"]), neighbours)
+    places: dict[int, dict[int, int]] = {}
+    for row in windows.filter(F.col("vec_id").isin(list({i for pair in pairs for i in pair}))).collect():
+        places.setdefault(row["vec_id"], {})[row["curve"]] = row["window"]
+    apart = [min(abs(window - places[other][curve]) for curve, window in places[query].items()) for query, other in pairs]
+    return max(1, int(np.quantile(apart, recall, method="inverted_cdf"))) if apart else 1
+
+
 def nearest_neighbours(vectors: DataFrame, is_query: Column, neighbours: int = 10, curves: int = 8, window: int = 4096,
-                       sample: int = 10_000) -> DataFrame:
+                       sample: int = 10_000, recall: float = 0.95, trials: int = 100) -> DataFrame:
     """The nearest other vectors of every row for which ``is_query`` (a condition on ``vec_id``) holds.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` (Euclidean
     distance), nearest first, equal distances by ``vec_id``.  On each curve a query
-    meets its own window of ``window`` vectors and those to both sides.  The grid
-    is fitted to ``sample`` vectors; all vectors are indexed.  Vectors that are
+    meets its own window of ``window`` vectors and as many to both sides as it takes
+    to find a share of ``recall`` of the true neighbours of ``trials`` queries.  That
+    is a growing part of the table if its vectors have no structure.  The grid is
+    fitted to ``sample`` vectors; all vectors are indexed.  Vectors that are
     NULL, zero, of another length than most, or hold NULL, NaN or infinity take
     no part.  A query with ``neighbours`` equals or more gets the first of their ids,
     however many there are.  Repeated rows count once.  An empty table gives an
@@ -147,10 +177,12 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, neighbours: int = 1
     order = running_totals(placed, [F.asc("curve"), F.asc("key"), F.asc("vec_id")], [])
     windows = order.select("vec_id", "curve", F.floor((F.col("_pos") - 1) / window).alias("window"))
 
+    reach = _reach(indexed, windows, neighbours, recall, trials)
     rows = windows.join(indexed, "vec_id")
     beside = rows.filter("query").select(
-        "vec_id", "curve", F.explode(F.array(F.col("window") - 1, F.col("window") + 1)).alias("window"), "vector", "query",
-        F.lit(False).alias("candidate"))
+        "vec_id", "curve", F.explode(F.sequence(F.col("window") - reach, F.col("window") + reach)).alias("beside"),
+        "window", "vector", "query", F.lit(False).alias("candidate"))
+    beside = beside.filter("beside <> window").drop("window").withColumnRenamed("beside", "window")
     found = rows.unionByName(beside).groupBy("curve", "window").applyInPandas(
         lambda group: _nearest(group, neighbours), "query_id long, vec_id long, score double")
     best = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))

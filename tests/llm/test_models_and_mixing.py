@@ -125,6 +125,17 @@ def test_neighbours_within_a_dense_cluster(spark):
     assert len(hits) > 40 and np.mean(hits) >= 9, np.mean(hits)
 
 
+def test_search_widens_for_vectors_without_structure(spark):
+    vectors = np.random.default_rng(4).random((8000, 32))
+    table = spark.createDataFrame([(i, vector.tolist()) for i, vector in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = nearest_neighbours(table, F.col("vec_id") % 80 == 0, window=128).collect()
+    hits = 0
+    for query in range(0, 8000, 80):
+        best = np.argsort(((vectors - vectors[query]) ** 2).sum(axis=1))[1:11].tolist()
+        hits += len({row.vec_id for row in found if row.query_id == query} & set(best))
+    assert hits >= 900, hits
+
+
 def test_pipeline_stages(spark, tables_root, out_dir):
     tables = f"{tables_root}/odd"
     docs = spark.read.parquet(f"{tables}/documents.parquet")
