@@ -3,7 +3,8 @@
 Each stage takes ``(spark, docs, tables_dir)`` and returns a DataFrame that is
 written before the next stage reads it, so a lost executor repeats part of one
 stage at most.  All but the last return the columns of the documents they got.
-An empty table passes through every stage.
+An empty table passes through every stage.  Rows are told apart even where their
+``doc_id`` is NULL or shared.
 """
 
 from __future__ import annotations
@@ -31,19 +32,40 @@ def filter_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     return docs.filter(score(whole_text()) >= 0.5)
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the ids in ``dropped``, and with one row per ``doc_id``."""
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").dropDuplicates(["doc_id"]).select(docs.columns)
+def _with_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a key of its own for each row, ``_row``: the ``doc_id`` if all differ and none is NULL, else a number.
+
+    Numbers are stored with the rows, so that every later read finds the same.
+    """
+    rows = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows"))
+    if rows.filter("rows > 1 or doc_id is null").isEmpty():
+        return docs.withColumn("_row", F.col("doc_id"))
+    path = new_work_dir(spark, "keyed_documents")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _by_key(keyed: DataFrame) -> DataFrame:
+    """The documents with their key as ``doc_id``."""
+    return keyed.select(F.col("_row").alias("doc_id"), "text", "source")
+
+
+def _kept(keyed: DataFrame, groups: DataFrame) -> DataFrame:
+    """The documents that ``groups`` (by key) does not drop."""
+    dropped = groups.filter("not kept").select(F.col("doc_id").alias("_row"))
+    return keyed.join(dropped, "_row", "left_anti").drop("_row")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of all those whose texts are equal but for white space; all empty texts are equal."""
-    return _without(docs, exact_duplicates(docs).filter("not kept"))
+    keyed = _with_keys(spark, docs)
+    return _kept(keyed, exact_duplicates(_by_key(keyed))).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates; texts without words are in no group."""
-    return _without(docs, near_duplicates(docs).filter("not kept"))
+    keyed = _with_keys(spark, docs)
+    return _kept(keyed, near_duplicates(_by_key(keyed))).select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -51,9 +73,10 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
     Documents of no words are not taken.
     """
-    copies = mix_sources(docs).select("doc_id", F.explode("copies").alias("copy"))
+    keyed = _with_keys(spark, docs)
+    copies = mix_sources(_by_key(keyed)).select(F.col("doc_id").alias("_row"), F.explode("copies").alias("copy"))
     order = ["copy.shard", "copy.place"]
-    return docs.join(copies, "doc_id").repartitionByRange(*order).sortWithinPartitions(*order).select(docs.columns)
+    return keyed.join(copies, "_row").repartitionByRange(*order).sortWithinPartitions(*order).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

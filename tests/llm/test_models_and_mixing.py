@@ -149,3 +149,15 @@ def test_pipeline_stages(spark, tables_root, out_dir):
             assert 0.7 * before < docs.count() < before
             before = docs.count()
     assert docs.columns == ["doc_id", "token_ids"] and docs.filter("size(token_ids) = 0").count() == 0
+
+
+def test_stages_drop_copies_only_whatever_the_ids(spark):
+    texts = [f"document {i} has " + " ".join(f"word{i}x{k}" for k in range(20)) for i in range(12)]
+    rows = [(None if i < 4 else 7 if i < 8 else i, text, "en", "s") for i, text in enumerate(texts)]
+    docs = spark.createDataFrame([*rows, rows[0], rows[5], rows[11]], "doc_id long, text string, lang string, source string")
+    for stage in (corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies):
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns
+        assert sorted(map(tuple, kept.collect()), key=lambda row: row[1]) == sorted(rows, key=lambda row: row[1])
+    mixed = corpus_pipeline.mix_to_weights(spark, spark.createDataFrame(rows, docs.schema), "").collect()
+    assert 17 <= len(mixed) <= 19 and {row.text for row in mixed} == set(texts)
