@@ -58,7 +58,12 @@ class ByteNetwork:
 
 def train_network(texts: Sequence[bytes], labels: Sequence[int], epochs: int = 8, batch: int = 32,
                   rate: float = 0.02, seed: int = 3) -> ByteNetwork:
-    """Fit the network by gradient descent with momentum and scaled steps (Adam); always the same for the same input."""
+    """Fit the network by gradient descent with momentum and scaled steps (Adam); always the same for the same input.
+
+    Without texts the network scores everything 0.5.
+    """
+    if not len(texts):
+        return ByteNetwork(np.zeros((WIDTH, 256, FILTERS), np.float32), np.zeros(FILTERS, np.float32), np.zeros(FILTERS), 0.0)
     random = np.random.default_rng(seed)
     net = ByteNetwork(random.normal(0, 0.1, (WIDTH, 256, FILTERS)).astype(np.float32), np.zeros(FILTERS, np.float32),
                       random.normal(0, 0.5, FILTERS), 0.0)
@@ -115,8 +120,8 @@ def learn_quality(documents: DataFrame, labels: DataFrame, per_label: int = 600,
     """Train on up to ``per_label`` texts of each quality label, none over ``longest`` characters.
 
     The texts are those whose ``doc_id`` has the smallest hash.  Rows without a
-    label are not learned from; without any labelled text the network is untrained
-    and its scores mean nothing.
+    label are not learned from; without any text to learn from every score is
+    0.5, so that no document is rejected.
     """
     marked = [labels.filter(F.col("quality") == value).select("doc_id", "quality").distinct()
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label) for value in (0, 1)]

@@ -11,7 +11,7 @@ from helpers import by_id, documents, invented_texts
 from pyspark.sql import functions as F
 
 from salesmart.llm.language_id import document_languages, learn_contexts, predict_language
-from salesmart.llm.quality_classifier import document_quality, score_quality, train_network
+from salesmart.llm.quality_classifier import document_quality, learn_quality, score_quality, train_network
 from salesmart.llm.source_mixing import mix_sources
 from salesmart.llm.vector_search import hilbert_keys, nearest_neighbours
 
@@ -47,6 +47,13 @@ def test_quality_of_odd_texts(spark):
     assert len(got) == 4 and got[0] == got[3] and all(0 <= row[0] <= 1 for row in got.values())
 
 
+def test_quality_without_labelled_texts(spark):
+    docs, labels = documents(spark, [None, "a", "x" * 9000]), "doc_id long, quality int"
+    for rows in ([], [(6, 1)], [(3, None)]):
+        network = learn_quality(docs, spark.createDataFrame(rows, labels))
+        assert set(by_id(score_quality(docs, network)).values()) == {(0.5, 1)}
+
+
 def test_mix_meets_its_targets(spark):
     table = documents(spark, TEXTS * 4)
     got = {row.doc_id: row for row in mix_sources(table, block_words=50, depth=3).collect()}
