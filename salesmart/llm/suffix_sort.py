@@ -1,4 +1,4 @@
-"""Deep-shallow sorting of suffixes: the first bytes by multikey sorting, long common prefixes by blind tries."""
+"""Sorting of suffixes in two steps: by their first bytes, then, where those are equal, by comparison with one of them."""
 
 from __future__ import annotations
 
@@ -13,10 +13,10 @@ def sort_suffixes(text: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.
 
     Returns their order, and for each place in it the number of its group of
     equals.  Every suffix must have ``depth`` bytes, and ``depth`` exceed 16.  The
-    shallow step compares whole keys of 8 bytes.  Groups that are still equal are
-    then ordered as a blind trie would: one member leads, each other one branches
-    off at the first byte that differs, and only that place and byte matter.
-    Members on one branch go on as a group of their own.
+    shallow step sorts by whole keys of 8 bytes.  In groups that are still equal one
+    member leads, and all others are compared with it to the full depth.  The first
+    byte that differs, and its place, order them.  Members that agree in both go on
+    as a group of their own.
     """
     words = np.ndarray(max(0, len(text) - 7), ">u8", np.ascontiguousarray(text), strides=(1,))
     keys = [words[starts + i].astype(np.uint64) for i in range(0, SHALLOW, 8)]
