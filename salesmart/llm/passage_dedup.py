@@ -19,7 +19,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm.suffix_sort import sort_suffixes
@@ -226,8 +226,8 @@ def covered_bytes(doc_ids: np.ndarray, starts: np.ndarray, stretches: list[bytes
 SORTED_TOGETHER = 20_000
 
 
-def _covered(parcels: DataFrame) -> DataFrame:
-    """``doc_id`` and packed (start, end) pairs of bytes to remove."""
+def _covered(parcels: DataFrame, homes: int) -> DataFrame:
+    """The byte ranges to remove, packed by the home of their documents."""
 
     def ranges(columns: dict[str, np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         names, ids, starts, sizes = (columns[name] for name in ("names", "doc_ids", "starts", "sizes"))
@@ -246,18 +246,63 @@ def _covered(parcels: DataFrame) -> DataFrame:
             yield ids[some][row], start, stop
             at = end
 
+    def send(found: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        """One row per home with the ranges of its documents, those that touch or overlap joined."""
+        owner, start, end = join_ranges(*map(np.concatenate, zip(*found)))
+        home = homes_of(owner, homes)
+        order = np.argsort(home, kind="stable")
+        at = np.flatnonzero(np.diff(home[order], prepend=-1))
+        compress = zstandard.ZstdCompressor(level=3).compress
+        columns = [[compress(part.astype(kind).tobytes()) for part in np.split(column[order], at[1:])] if len(at) else []
+                   for column, kind in zip((owner, start, end), RANGES.values())]
+        return pa.RecordBatch.from_arrays([pa.array(home[order[at]], pa.int64()), *(pa.array(c, pa.binary()) for c in columns)],
+                                          names=["home", *RANGES])
+
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, size = [], 0
         for table in whole_keys(batches, "bucket"):
-            owner, start, end = map(np.concatenate, zip(*ranges(_Parcels.open(table))))
-            order = np.lexsort((start, owner))
-            owner, pairs = owner[order], np.stack([start[order], end[order]], axis=1).astype("<i4")
-            at = np.flatnonzero(np.concatenate([[True], owner[1:] != owner[:-1]])[:len(owner)])
-            yield pa.RecordBatch.from_arrays([
-                pa.array(owner[at], pa.int64()),
-                pa.array([part.tobytes() for part in np.split(pairs, at[1:])] if len(at) else [], pa.binary())],
-                names=["doc_id", "data"])
+            for some in ranges(_Parcels.open(table)):
+                found.append(some)
+                size += 24 * len(some[0])
+                if size >= PARCEL:
+                    yield send(found)
+                    found, size = [], 0
+        if found:
+            yield send(found)
+
+    return (parcels.repartition("bucket").sortWithinPartitions("bucket")
+            .mapInArrow(sort, "home long, " + ", ".join(f"{name} binary" for name in RANGES)))
+
+
+#: Byte ranges on their way back to their documents, packed and compressed column by column.
+RANGES = {"owners": "<i8", "starts": "<i4", "ends": "<i4"}
+
+
+def join_ranges(owner: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sort the ranges of each owner and join those that touch or overlap."""
+    order = np.lexsort((start, owner))
+    owner, start, end = owner[order], start[order].astype(np.int64), end[order].astype(np.int64)
+    # Every owner gets a stretch of its own on one long line.
+    line = np.cumsum(np.diff(owner, prepend=owner[:1]) != 0) << 32
+    reach = np.maximum.accumulate(line + end)
+    first = np.flatnonzero(np.append(True, line[1:] + start[1:] > reach[:-1])[:len(owner)])
+    last = np.append(first[1:], len(owner))[:len(first)] - 1
+    return owner[first], start[first], reach[last] - line[last]
+
+
+def homes_of(doc_ids: np.ndarray, homes: int) -> np.ndarray:
+    """The home of each document: its id, stirred by shifts, modulo ``homes``."""
+    mixed = doc_ids.astype(np.int64).view(np.uint64)
+    mixed = mixed ^ mixed << np.uint64(13)
+    mixed = mixed ^ mixed >> np.uint64(7)
+    return (mixed >> np.uint64(1)).astype(np.int64) % homes
+
 
-    return parcels.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(sort, "doc_id long, data binary")
+def home_column(doc_id: Column, homes: int) -> Column:
+    """The same as ``homes_of``, as a column."""
+    mixed = doc_id.bitwiseXOR(F.shiftleft(doc_id, 13))
+    mixed = mixed.bitwiseXOR(F.shiftrightunsigned(mixed, 7))
+    return F.shiftrightunsigned(mixed, 1) % homes
 
 
 def remove_repeated_passages(documents: DataFrame) -> DataFrame:
@@ -285,37 +330,35 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
 
     plain = texts.select("team", F.encode("text", "UTF-8").alias("data"))
     packed = texts.select("team", "digest", "doc_id", pack("text").alias("data"))
-    covered = _covered(_stretches(packed, _repeated_names(plain, teams), teams))
+    covered = _covered(_stretches(packed, _repeated_names(plain, teams), teams), teams)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor().decompress
-        spans: list[bytes] = []
+        home, parcels, owner, start, end = None, [], *np.zeros((3, 0), np.int64)
         for batch in batches:
             out = []
-            for doc_id, is_text, data in zip(batch["doc_id"].to_pylist(), batch["is_text"].to_pylist(), batch["data"]):
-                if not is_text:  # a document's spans come before its text
-                    spans.append(data.as_py())
+            for of, doc_id, data, *packed in zip(batch["home"].to_pylist(), batch["doc_id"].to_pylist(), batch["data"],
+                                                 *(batch[name] for name in RANGES)):
+                if of != home:
+                    home, parcels, owner, start, end = of, [], *np.zeros((3, 0), np.int64)
+                if doc_id is None:  # a home's ranges come before its documents
+                    parcels.append([np.frombuffer(unpack(column.as_py()), kind) for column, kind in zip(packed, RANGES.values())])
                     continue
+                if parcels:
+                    (owner, start, end), parcels = join_ranges(*map(np.concatenate, zip(*parcels))), []
                 text = unpack(data.as_py())
-                if spans:
-                    edges = np.frombuffer(b"".join(spans), "<i4").reshape(-1, 2)
-                    change = np.bincount(edges[:, 0], minlength=len(text) + 1) - np.bincount(
-                        edges[:, 1], minlength=len(text) + 1)
-                    gone = np.cumsum(change[:-1]) > 0
-                    kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
-                    runs = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
-                    out.append((doc_id, len(text), len(text) - len(kept), runs, kept))
-                    spans = []
-                else:
-                    out.append((doc_id, len(text), 0, 0, text))
+                first, last = np.searchsorted(owner, [doc_id, doc_id + 1])
+                edges = [0, *np.stack([start[first:last], end[first:last]], axis=1).ravel().tolist(), len(text)]
+                kept = b"".join(text[edges[i]:edges[i + 1]] for i in range(0, len(edges), 2))
+                out.append((doc_id, len(text), len(text) - len(kept), int(last - first), kept))
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(
                     zip(*out), (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
                     names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    rows = (covered.select("doc_id", F.lit(False).alias("is_text"), "data")
-            .unionByName(packed.select("doc_id", F.lit(True).alias("is_text"), "data")))
-    return (rows.repartition("doc_id").sortWithinPartitions("doc_id", "is_text")
+    rows = covered.withColumns({"doc_id": F.lit(None).cast("long"), "data": F.lit(None).cast("binary")}).unionByName(
+        packed.select(home_column(F.col("doc_id"), teams).alias("home"), "doc_id", "data"), allowMissingColumns=True)
+    return (rows.repartition("home").sortWithinPartitions(F.asc("home"), F.asc_nulls_first("doc_id"))
             .mapInArrow(remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
 
 

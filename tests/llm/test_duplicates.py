@@ -8,10 +8,11 @@ from itertools import combinations
 
 import numpy as np
 from helpers import by_id, documents, invented_texts
+from pyspark.sql import functions as F
 
 from salesmart.llm.exact_dedup import exact_duplicates
 from salesmart.llm.near_dedup import near_duplicates
-from salesmart.llm.passage_dedup import remove_repeated_passages
+from salesmart.llm.passage_dedup import home_column, homes_of, join_ranges, remove_repeated_passages
 from salesmart.llm.suffix_sort import sort_suffixes
 
 TEXTS = invented_texts(90, seed=4)
@@ -78,3 +79,12 @@ def test_suffixes_are_sorted_and_grouped():
         found = [text[i:i + 50].tobytes() for i in order]
         assert found == sorted(found)
         assert [a == b for a, b in zip(found, found[1:])] == [a == b for a, b in zip(group, group[1:])]
+
+
+def test_ranges_are_joined_and_homes_agree(spark):
+    owner, start, end = (np.array(column) for column in zip((7, 5, 60), (7, 60, 110), (2, 0, 50), (7, 200, 250), (7, 10, 20), (2, 51, 101)))
+    assert [column.tolist() for column in join_ranges(owner, start, end)] == [[2, 2, 7, 7], [0, 51, 5, 200], [50, 101, 110, 250]]
+    assert [len(column) for column in join_ranges(*np.zeros((3, 0), np.int64))] == [0, 0, 0]
+    ids = [0, 1, 64, 12345678901, -3, -2**63, 2**63 - 1]
+    column = home_column(F.col("id"), 37)
+    assert [row[0] for row in spark.createDataFrame([(i,) for i in ids], "id long").select(column).collect()] == homes_of(np.array(ids), 37).tolist()
