@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm.tables import read_table, texts_of
@@ -159,11 +159,13 @@ def shard_documents(documents: DataFrame, shards: int) -> DataFrame:
         piece = np.searchsorted(bounds.keys, np.array(key.tolist(), _KEY), side="right")
         return pd.DataFrame({"piece": piece.astype(np.int32), "before": before[piece]})
 
-    within = F.row_number().over(Window.partitionBy("piece").orderBy("key"))
+    # A partition gets exactly one piece, so a row's number in the partition is its number in the piece.
+    within = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
     return (keyed.withColumn("place", place("key"))
-            .select("doc_id", "text", "size", "key", "place.piece", "place.before").repartition(shards * each, "piece")
+            .select("doc_id", "text", "size", "key", "place.piece", "place.before")
+            .repartitionById(shards * each, "piece").sortWithinPartitions("key")
             .select("doc_id", "text", "size", F.floor(F.col("piece") / each).cast("int").alias("shard"),
-                    (F.col("before") + within - 1).alias("slot")))
+                    (F.col("before") + within).alias("slot")))
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
