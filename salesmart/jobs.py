@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators import (approx, customer360, customers, growth, overview, products, quality, regions,
                                  shipping)
-from salesmart.plans import dimensions, monthly, warehouse
-from salesmart.plans.fact_store import FactStore, upsert_drops
+from salesmart.plans import daily_load, dimensions, monthly, warehouse
+from salesmart.plans.fact_store import upsert_drops
 from salesmart.plans.model import (current_lines, customer_attributes, location_rows, product_attributes,
                                   repaired_regions)
 from salesmart.plans.storage import new_work_dir
@@ -315,6 +315,11 @@ def scan_fact(spark, tables_dir, output_dir=None):
     return warehouse.scan_fact(spark, root).drop("loaded_at", "order_year")
 
 
+def load_daily_drops(spark, tables_dir, output_dir=None):
+    """Apply every new file drop to the warehouse; returns what each drop changed."""
+    return daily_load.load_daily_drops(read_order_lines(spark, tables_dir), _out(spark, output_dir, "daily_warehouse"))
+
+
 def backfill_region(spark, tables_dir, output_dir=None):
     """Store every line's sales region, repaired from the postal reference where the line has none."""
     repaired = repaired_regions(_lines(spark, tables_dir), read_postal_areas(spark, tables_dir))
@@ -322,18 +327,16 @@ def backfill_region(spark, tables_dir, output_dir=None):
 
 
 def upsert_fact_orders(spark, tables_dir, output_dir=None, n_batches=1):
-    """Merge all pending drops into the fact store by row_id; returns the fact table.
+    """Merge all pending drops into the fact table by row_id; returns the fact table.
 
     By default all pending drops go into one merge; ``n_batches`` splits them
     into that many consecutive merges, to bound the size of each one.
     """
-    store = FactStore(spark, _out(spark, output_dir, "fact_orders"))
-    upsert_drops(read_order_lines(spark, tables_dir), store, n_batches)
-    return store.table()
+    return upsert_drops(read_order_lines(spark, tables_dir), _out(spark, output_dir, "fact_orders"), n_batches)
 
 
 def incremental_monthly_revenue(spark, tables_dir, output_dir=None, n_batches=1):
-    """Apply pending drops to the fact store and the monthly totals; returns the monthly table."""
+    """Apply pending drops to the fact table and the monthly totals; returns the monthly table."""
     return monthly.incremental_monthly_revenue(read_order_lines(spark, tables_dir),
                                                _out(spark, output_dir, "monthly_revenue"), n_batches)
 

@@ -4,19 +4,17 @@ Change rows are ordered per key by their change time; among different rows
 with the same key and time the greatest name wins, then the greatest segment
 (binary order, NULL lowest), so the result never depends on arrival order.
 Merging new changes into the stored history rebuilds only the customers the
-changes touch and carries the other rows over; a current table is kept on
-hash buckets of its key and a merge rewrites only the buckets the changes fall
-in (``salesmart.plans.current_table``).
+changes touch and carries the other rows over.  Every merge writes one new version of its table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from salesmart.functions.ordering import next_in_key
 from salesmart.plans import versioned
-from salesmart.plans.current_table import DEFAULT_BUCKETS, CurrentTable
 from salesmart.sources.tables import CUSTOMER_UPDATES_SCHEMA, PRODUCT_LISTINGS_SCHEMA
 
 _CUSTOMER_COLUMNS = ["customer_id", "customer_name", "segment", "changed_at"]
@@ -86,28 +84,22 @@ def store_customer_history(changes: DataFrame, root: str) -> DataFrame:
     return versioned.read_version(spark, root, version)
 
 
-def customer_current_table(spark, root: str, buckets: int = DEFAULT_BUCKETS) -> CurrentTable:
-    """The stored current customer table at ``root`` (``buckets`` hash buckets of customer_id)."""
-    return CurrentTable(spark, root, "customer_id", CUSTOMER_UPDATES_SCHEMA, customer_current, buckets)
-
-
-def product_listing_current_table(spark, root: str, buckets: int = DEFAULT_BUCKETS) -> CurrentTable:
-    """The stored current product catalog at ``root`` (``buckets`` hash buckets of product_id)."""
-    return CurrentTable(spark, root, "product_id", PRODUCT_LISTINGS_SCHEMA, product_listing_current, buckets)
+def _merge_current(changes: DataFrame, root: str, schema: T.StructType, pick, note: str) -> DataFrame:
+    spark = changes.sparkSession
+    stored = versioned.read_version(spark, root, schema=schema)
+    rows = changes.select(*schema.names)
+    version = versioned.replace_table(pick(rows if stored is None else stored.unionByName(rows)), root, note)
+    return versioned.read_version(spark, root, version, schema)
 
 
-def store_customer_current(changes: DataFrame, root: str) -> DataFrame:
-    """Upsert the feed into the current customer table at ``root``, rewriting only touched buckets."""
-    table = customer_current_table(changes.sparkSession, root)
-    table.merge(changes, table.next_version())
-    return table.table()
+def store_customer_current(changes: DataFrame, root: str, note: str = "customers") -> DataFrame:
+    """Upsert the feed into the current customer table at ``root`` (a new committed version) and return it."""
+    return _merge_current(changes, root, CUSTOMER_UPDATES_SCHEMA, customer_current, note)
 
 
-def store_product_listing_current(listings: DataFrame, root: str) -> DataFrame:
-    """Upsert listings into the current catalog at ``root``, rewriting only touched buckets."""
-    table = product_listing_current_table(listings.sparkSession, root)
-    table.merge(listings, table.next_version())
-    return table.table()
+def store_product_listing_current(listings: DataFrame, root: str, note: str = "listings") -> DataFrame:
+    """Upsert listings into the current catalog at ``root`` (a new committed version) and return it."""
+    return _merge_current(listings, root, PRODUCT_LISTINGS_SCHEMA, product_listing_current, note)
 
 
 _CUSTOMER_VERSIONS_SQL = """

@@ -1,27 +1,21 @@
 """The fact table kept current by row_id: upserts from drops and streams.
 
-Each row_id holds its latest delivery (greatest ``loaded_at``).  The store is
-split into row-id ranges (``bucket = row_id div bucket_width``); merging a
-batch of deliveries rewrites only the ranges the batch touches.  Drops mostly
-carry new, recent row ids plus a few restatements, so a merge touches the
-newest range and a handful of old ones, not the whole table.
-
-Layout under the store root::
-
-    data/version=<v>/bucket=<b>/   rewritten ranges of version v
-    manifest/version=<v>/          (bucket, path) of every range rewritten by v
-    applied/version=<v>/           drops (source files) applied by v
-    _commits/version=<v>/          commit record of v
-
-The current content is, per bucket, the range of the greatest committed
-version that rewrote it.  A merge redone after a stop rewrites the same
-version folders, and merging a delivery twice changes nothing (latest wins,
-equal deliveries are copies), so drops are neither lost nor doubled.
+Each row_id holds its latest delivery (greatest ``loaded_at``).  A merge picks the latest of
+the stored and the new deliveries of each row_id and writes the whole table as a new version, with the drops
+applied so far and whatever is derived from it; all of them become visible with one commit.  A merge redone
+after a stop starts from the version before.  Merging a delivery twice changes nothing, since equal
+deliveries are copies, so drops are neither lost nor doubled.
+
+Layout under the root::
+
+    deliveries/version=<v>/   the latest delivery of each row_id, invalid order dates included (as NULL)
+    drops/version=<v>/        source files applied so far
+    _commits/version=<v>/     commit record of v
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,7 +25,6 @@ from salesmart.functions.dates import parse_mdy
 from salesmart.plans import versioned
 from salesmart.plans.model import latest_per_key
 from salesmart.plans.storage import checkpointed
-from salesmart.plans.versioned import _read_or_none
 
 FACT_SCHEMA = T.StructType([
     T.StructField("row_id", T.LongType()),
@@ -48,15 +41,10 @@ FACT_SCHEMA = T.StructType([
     T.StructField("region", T.StringType()),
     T.StructField("loaded_at", T.TimestampType()),
 ])
-FACT_COLUMNS = [f.name for f in FACT_SCHEMA.fields]
-
-_MANIFEST_SCHEMA = T.StructType([T.StructField("bucket", T.LongType()), T.StructField("path", T.StringType())])
-_APPLIED_SCHEMA = T.StructType([T.StructField("source_file", T.StringType())])
+DROPS_SCHEMA = T.StructType([T.StructField("source_file", T.StringType())])
 
-
-#: Row ids in one stored range.  The driver lists ranges, so this keeps a table of a
-#: million million lines at 100,000 of them; several tasks write a large range.
-RANGE_WIDTH = 10_000_000
+#: Further tables of a version, by name, from the stored and the new deliveries.
+Derived = Callable[[DataFrame, DataFrame], dict[str, DataFrame]]
 
 
 def delivery_rows(raw: DataFrame) -> DataFrame:
@@ -67,103 +55,56 @@ def delivery_rows(raw: DataFrame) -> DataFrame:
         "sales", "quantity", "discount", "profit", "region", "loaded_at")
 
 
-class FactStore:
-    """Upsert-by-row_id fact table on versioned Parquet ranges."""
-
-    def __init__(self, spark: SparkSession, root: str, bucket_width: int = RANGE_WIDTH):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.bucket_width = int(bucket_width)
-
-    # reading -----------------------------------------------------------------
-    def _committed_below(self, version: int | None) -> DataFrame | None:
-        versions = versioned.committed_versions(self.spark, self.root)
-        if versions is None:
-            return None
-        return versions if version is None else versions.filter(F.col("version") < version)
-
-    def _range_paths(self, before_version: int | None = None,
-                     buckets: Sequence[int] | None = None) -> list[str]:
-        """Path of the current range of each bucket; the list is bounded by the number of ranges."""
-        versions = self._committed_below(before_version)
-        manifest = _read_or_none(self.spark, f"{self.root}/manifest")
-        if versions is None or manifest is None:
-            return []
-        m = manifest.join(versions.select("version"), "version", "left_semi")
-        if buckets is not None:
-            m = m.filter(F.col("bucket").isin(list(buckets)))
-        latest = m.groupBy("bucket").agg(F.max_by("path", "version").alias("path"))
-        return [r.path for r in latest.collect()]
-
-    def deliveries(self, before_version: int | None = None, buckets: Sequence[int] | None = None) -> DataFrame:
-        """Latest stored delivery per row_id, invalid order dates included (as NULL)."""
-        paths = self._range_paths(before_version, buckets)
-        if not paths:
-            return self.spark.createDataFrame([], FACT_SCHEMA)
-        return self.spark.read.schema(FACT_SCHEMA).parquet(*paths).select(*FACT_COLUMNS)
-
-    def table(self) -> DataFrame:
-        """The fact table: one row per row_id whose latest delivery has a valid order date."""
-        return self.deliveries().filter(F.col("order_date").isNotNull())
-
-    def applied_drops(self) -> DataFrame | None:
-        versions = self._committed_below(None)
-        applied = _read_or_none(self.spark, f"{self.root}/applied")
-        if versions is None or applied is None:
-            return None
-        return applied.join(versions.select("version"), "version", "left_semi").select("source_file")
-
-    def next_version(self) -> int:
-        return versioned.next_version(self.spark, self.root)
-
-    # writing -----------------------------------------------------------------
-    def prepare(self, raw_batch: DataFrame) -> DataFrame:
-        """Latest delivery per row_id within a batch, in fact form, with its range bucket; materialised."""
-        rows = latest_per_key(delivery_rows(raw_batch), "row_id", "loaded_at")
-        return checkpointed(rows.withColumn("bucket", F.floor(F.col("row_id") / self.bucket_width).cast("bigint")))
-
-    def merge(self, changes: DataFrame, version: int, drops: DataFrame | None = None,
-              note: str = "merge") -> None:
-        """Merge prepared changes (see ``prepare``) as ``version``, record the ``drops`` they came from, and commit."""
-        touched = [r.bucket for r in changes.select("bucket").distinct().collect()]
-        old = self.deliveries(version, touched).withColumn(
-            "bucket", F.floor(F.col("row_id") / self.bucket_width).cast("bigint"))
-        merged = latest_per_key(old.unionByName(changes.select(*FACT_COLUMNS, "bucket")), "row_id", "loaded_at")
-        data = f"{self.root}/data/version={version}"
-        merged.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(data)
-        manifest = self.spark.createDataFrame([(int(b), f"{data}/bucket={b}") for b in touched], _MANIFEST_SCHEMA)
-        manifest.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/manifest/version={version}")
-        applied = self.spark.createDataFrame([], _APPLIED_SCHEMA) if drops is None else drops.select("source_file")
-        applied.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/applied/version={version}")
-        versioned.commit(self.spark, self.root, version, note)
-
-
-def pending_drops(raw: DataFrame, store: FactStore, n_batches: int) -> DataFrame:
+def stored_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """The latest stored delivery of each row_id, also those without a valid order date."""
+    return versioned.stored_table(spark, root, "deliveries", FACT_SCHEMA)
+
+
+def fact_table(spark: SparkSession, root: str) -> DataFrame:
+    """The fact table: one row per row_id whose latest delivery has a valid order date."""
+    return stored_deliveries(spark, root).filter(F.col("order_date").isNotNull())
+
+
+def merge_deliveries(raw: DataFrame, root: str, note: str = "merge", drops: DataFrame | None = None,
+                     derived: Derived | None = None) -> int:
+    """Merge raw deliveries into the table at ``root`` as its next version; returns the version.
+
+    ``drops`` names the source files that are thereby applied.
+    """
+    spark = raw.sparkSession
+    version = versioned.next_version(spark, root)
+    stored, new = stored_deliveries(spark, root), delivery_rows(raw)
+    tables = {"deliveries": latest_per_key(stored.unionByName(new), "row_id", "loaded_at")}
+    applied = versioned.stored_table(spark, root, "drops", DROPS_SCHEMA)
+    tables["drops"] = (applied if drops is None else applied.unionByName(drops.select("source_file"))).coalesce(1)
+    if derived is not None:
+        tables |= derived(stored, new)
+    for name, table in tables.items():
+        versioned.write_version(table, f"{root}/{name}", version)
+    versioned.commit(spark, root, version, note)
+    return version
+
+
+def pending_drops(raw: DataFrame, root: str, n_batches: int) -> DataFrame:
     """Source files not yet applied (``source_file``), dealt in order of their first load to merges (``part``, from 1)."""
-    drops = raw.groupBy("source_file").agg(F.min("loaded_at").alias("first_loaded_at"))
-    applied = store.applied_drops()
-    if applied is not None:
-        drops = drops.join(applied, "source_file", "left_anti")
+    applied = versioned.stored_table(raw.sparkSession, root, "drops", DROPS_SCHEMA)
+    drops = (raw.groupBy("source_file").agg(F.min("loaded_at").alias("first_loaded_at"))
+             .join(applied, "source_file", "left_anti"))
     part = F.ntile(max(n_batches, 1)).over(Window.orderBy("first_loaded_at", "source_file"))
     return checkpointed(drops.select("source_file", part.alias("part")))
 
 
-def upsert_drops(raw: DataFrame, store: FactStore, n_batches: int = 4, on_batch=None) -> FactStore:
-    """Apply every pending drop of ``raw`` to the store, in load order, in ``n_batches`` merges.
+def upsert_drops(raw: DataFrame, root: str, n_batches: int = 1, derived: Derived | None = None) -> DataFrame:
+    """Apply every pending drop of ``raw``, in load order, in ``n_batches`` merges; returns the fact table.
 
-    Applying consecutive drops together equals applying them one by one,
-    because the later delivery of a row_id always wins.  ``on_batch(changes,
-    version)`` runs before each merge (used to maintain derived tables).
+    Applying consecutive drops together equals applying them one by one, because the later delivery of a
+    row_id always wins.
     """
-    pending = pending_drops(raw, store, n_batches)
+    pending = pending_drops(raw, root, n_batches)
     for part in range(1, (pending.agg(F.max("part")).first()[0] or 0) + 1):
         drops = pending.filter(F.col("part") == part)
-        version = store.next_version()
-        changes = store.prepare(raw.join(drops, "source_file", "left_semi"))
-        if on_batch is not None:
-            on_batch(changes, version)
-        store.merge(changes, version, drops)
-    return store
+        merge_deliveries(raw.join(drops, "source_file", "left_semi"), root, "drops", drops, derived)
+    return fact_table(raw.sparkSession, root)
 
 
 _VALID = ("CASE WHEN regexp_full_match({c}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') "

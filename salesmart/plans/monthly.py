@@ -1,20 +1,14 @@
 """Monthly revenue kept current as drops arrive, by applying deltas.
 
-For a batch of deliveries, each row_id whose new delivery is later than the
-stored one contributes its new values to its (new) order month and withdraws
-its old values from its (old) order month.  Only those months change; the
-rest of the small monthly table is carried over.  The cost of a batch is the
-batch plus a lookup of its row ids in the touched fact ranges, independent
-of the size of the history.
-
-The monthly table is versioned with the same version numbers as the fact
-store, and each version is computed from the fact store strictly before it,
-so a batch redone after a stop produces the same result.
+Each row_id whose new delivery is later than the stored one adds its new values to its (new) order month and
+withdraws its old values from its (old) order month.  Only those months change; the rest of the small
+monthly table is carried over.  The table is written with the fact table's version and becomes visible with the
+same commit, so the two never disagree.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,7 +17,7 @@ from salesmart.functions.measures import r2
 from salesmart.functions.reference_sql import r2 as r2s
 from salesmart.functions.reference_sql import with_lines
 from salesmart.plans import versioned
-from salesmart.plans.fact_store import RANGE_WIDTH, FactStore, upsert_drops
+from salesmart.plans.fact_store import Derived, upsert_drops
 
 MONTHLY_STATE_SCHEMA = T.StructType([
     T.StructField("order_month", T.StringType()),
@@ -37,75 +31,68 @@ _STATE_COLUMNS = [f.name for f in MONTHLY_STATE_SCHEMA.fields]
 _ADDITIVE = _STATE_COLUMNS[1:]
 
 
-def _contribution(df: DataFrame, sign: int) -> DataFrame:
-    """Signed monthly contribution of fact rows with a valid order date."""
-    s = F.lit(sign)
-    return (df.filter(F.col("order_date").isNotNull())
-              .select(month_key("order_date").alias("order_month"),
-                      (F.coalesce(F.col("sales"), F.lit(0)) * s).cast("decimal(38,4)").alias("sales"),
-                      (F.coalesce(F.col("profit"), F.lit(0)) * s).cast("decimal(38,4)").alias("profit"),
-                      s.cast("bigint").alias("line_count"),
-                      (F.col("sales").isNotNull().cast("bigint") * s).alias("sales_count"),
-                      (F.col("profit").isNotNull().cast("bigint") * s).alias("profit_count")))
-
-
-class MonthlyRevenueTable:
-    """Versioned monthly totals (sales, profit, line count) maintained from fact-store batches."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def state(self, version: int | None = None) -> DataFrame:
-        """Monthly state of the greatest committed version (below ``version`` when given)."""
-        versions = versioned.committed_versions(self.spark, self.root)
-        if versions is not None and version is not None:
-            versions = versions.filter(F.col("version") < version)
-        latest = None if versions is None else versions.agg(F.max("version")).first()[0]
-        df = None if latest is None else versioned.read_version(self.spark, self.root, latest, MONTHLY_STATE_SCHEMA)
-        return df if df is not None else self.spark.createDataFrame([], MONTHLY_STATE_SCHEMA)
-
-    def apply(self, store: FactStore, changes: DataFrame, version: int) -> None:
-        """Apply prepared fact changes (``FactStore.prepare``) as ``version`` of the monthly table."""
-        touched = [r.bucket for r in changes.select("bucket").distinct().collect()]
-        old = store.deliveries(version, touched).join(
-            changes.select("row_id"), "row_id", "left_semi").alias("o")
-        new = changes.alias("n")
-        pair = new.join(old, F.col("n.row_id") == F.col("o.row_id"), "left")
-        wins = F.col("o.row_id").isNull() | (F.col("n.loaded_at") > F.col("o.loaded_at"))
-        won = pair.filter(wins)
-        added = _contribution(won.select("n.*"), 1)
-        removed = _contribution(won.filter(F.col("o.row_id").isNotNull()).select("o.*"), -1)
-        delta = added.unionByName(removed).groupBy("order_month").agg(*[F.sum(c).alias(c) for c in _ADDITIVE])
-        merged = (self.state(version).unionByName(delta)
+def _contribution(rows: DataFrame) -> DataFrame:
+    """What fact rows with a valid order date add to their month, or take from it (``sign``)."""
+    s = F.col("sign")
+    return (rows.filter(F.col("order_date").isNotNull())
+                .select(month_key("order_date").alias("order_month"),
+                        (F.coalesce(F.col("sales"), F.lit(0)) * s).cast("decimal(38,4)").alias("sales"),
+                        (F.coalesce(F.col("profit"), F.lit(0)) * s).cast("decimal(38,4)").alias("profit"),
+                        s.cast("bigint").alias("line_count"),
+                        (F.col("sales").isNotNull().cast("bigint") * s).alias("sales_count"),
+                        (F.col("profit").isNotNull().cast("bigint") * s).alias("profit_count")))
+
+
+def changed_rows(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Rows that a merge brings in (``sign`` 1) and those they replace (``sign`` -1).
+
+    Only stored rows whose row_id is delivered again take part, and all of a row_id meet in one sort.
+    """
+    columns = ["row_id", "loaded_at", "order_date", "sales", "profit"]
+    again = stored.select(*columns).join(new.select("row_id"), "row_id", "left_semi")
+    rows = again.withColumn("is_new", F.lit(False)).unionByName(new.select(*columns).withColumn("is_new", F.lit(True)))
+    latest_first = Window.partitionBy("row_id").orderBy(F.desc("loaded_at"), "is_new")
+    wins = F.row_number().over(latest_first) == 1
+    return (rows.withColumn("wins", wins).filter(F.col("wins") == F.col("is_new"))
+                .withColumn("sign", F.when(F.col("wins"), 1).otherwise(-1)))
+
+
+def monthly_state(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly totals as of the last commit."""
+    return versioned.stored_table(spark, root, "months", MONTHLY_STATE_SCHEMA)
+
+
+def monthly_totals(spark: SparkSession, root: str) -> Derived:
+    """The monthly totals at ``root``, as a table to derive in each merge of deliveries."""
+
+    def derive(stored: DataFrame, new: DataFrame) -> dict[str, DataFrame]:
+        months = (monthly_state(spark, root).unionByName(_contribution(changed_rows(stored, new)))
                   .groupBy("order_month").agg(*[F.sum(c).alias(c) for c in _ADDITIVE])
                   .filter(F.col("line_count") > 0)
                   .select(*[F.col(c).cast(MONTHLY_STATE_SCHEMA[c].dataType) for c in _STATE_COLUMNS]))
-        versioned.write_version(merged.coalesce(1), self.root, version)
-        versioned.commit(self.spark, self.root, version, "monthly delta")
+        return {"months": months.coalesce(1)}
+
+    return derive
+
 
-    def report(self) -> DataFrame:
-        """``order_month, monthly_sales, monthly_profit, line_count`` of the current state."""
-        st = self.state()
-        return (st.select("order_month",
-                          r2(F.when(F.col("sales_count") > 0, F.col("sales"))).alias("monthly_sales"),
-                          r2(F.when(F.col("profit_count") > 0, F.col("profit"))).alias("monthly_profit"),
-                          F.col("line_count").cast("bigint").alias("line_count"))
-                  .orderBy("order_month"))
+def monthly_report(spark: SparkSession, root: str) -> DataFrame:
+    """``order_month, monthly_sales, monthly_profit, line_count`` of the current state."""
+    return (monthly_state(spark, root)
+            .select("order_month",
+                    r2(F.when(F.col("sales_count") > 0, F.col("sales"))).alias("monthly_sales"),
+                    r2(F.when(F.col("profit_count") > 0, F.col("profit"))).alias("monthly_profit"),
+                    F.col("line_count").cast("bigint").alias("line_count"))
+            .orderBy("order_month"))
 
 
-def incremental_monthly_revenue(raw: DataFrame, store_root: str, n_batches: int = 4,
-                                bucket_width: int = RANGE_WIDTH) -> DataFrame:
-    """Apply pending drops to the fact store and the monthly table; return the monthly report.
+def incremental_monthly_revenue(raw: DataFrame, root: str, n_batches: int = 1) -> DataFrame:
+    """Apply pending drops to the fact table and the monthly totals; returns the monthly report.
 
-    Drops already recorded as applied are skipped, so a rerun after a stop
-    resumes at the first unapplied drop.
+    Drops already applied are skipped, so a rerun after a stop resumes at the first unapplied drop.
     """
     spark = raw.sparkSession
-    store = FactStore(spark, f"{store_root}/fact", bucket_width)
-    monthly = MonthlyRevenueTable(spark, f"{store_root}/monthly")
-    upsert_drops(raw, store, n_batches, on_batch=lambda ch, v: monthly.apply(store, ch, v))
-    return monthly.report()
+    upsert_drops(raw, root, n_batches, monthly_totals(spark, root))
+    return monthly_report(spark, root)
 
 
 INCREMENTAL_MONTHLY_REVENUE_SQL = with_lines(f"""

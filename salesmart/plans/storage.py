@@ -10,6 +10,8 @@ folders under that same shared location unless the caller names a path.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,3 +60,14 @@ def checkpointed(df: DataFrame) -> DataFrame:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, never reused folder under the shared checkpoint location."""
     return f"{checkpoint_root(spark).rstrip('/')}/{purpose}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_dir(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder on shared storage for one step of a job; it is deleted when the step is over."""
+    path = new_work_dir(spark, purpose)
+    try:
+        yield path
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

@@ -92,6 +92,13 @@ def read_version(spark: SparkSession, root: str, version: int | None = None,
     return _read_or_none(spark, f"{root}/version={version}", schema)
 
 
+def stored_table(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
+    """Table ``name`` of the latest committed version of the tables under ``root``; no rows when there is none."""
+    version = latest_version(spark, root)
+    df = None if version is None else read_version(spark, f"{root}/{name}", version, schema)
+    return spark.createDataFrame([], schema) if df is None else df
+
+
 def replace_table(df: DataFrame, root: str, note: str = "") -> int:
     """Write ``df`` as the next version of the table at ``root`` and commit it."""
     spark = df.sparkSession

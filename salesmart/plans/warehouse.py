@@ -7,7 +7,6 @@ commits a new version that replaces the old one; it never appends.
 
 Layout under the warehouse root::
 
-    _staging/version=<v>/        validated current lines (all columns)
     quarantine/version=<v>/      rejected row_ids with their reasons
     fact_orders/version=<v>/order_year=<y>/   fact lines, partitioned by order year
     dim_customers/version=<v>/   dim_products/..  dim_locations/..
@@ -16,7 +15,7 @@ Layout under the warehouse root::
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import parse_mdy
@@ -24,6 +23,7 @@ from salesmart.operators.quality import ID_COLUMNS, invalid_line_reasons
 from salesmart.plans import versioned
 from salesmart.plans.model import (customer_attributes, fact_rows, latest_deliveries, location_rows,
                                    product_attributes)
+from salesmart.plans.storage import scratch_dir
 
 STAR_TABLES = ("fact_orders", "dim_customers", "dim_products", "dim_locations")
 STAR_KEYS = {"fact_orders": ["row_id"], "dim_customers": ["customer_id"], "dim_products": ["product_id"]}
@@ -43,24 +43,17 @@ def staged_typed_lines(raw: DataFrame) -> DataFrame:
         parse_mdy("order_date").isNotNull().alias("order_date_valid"))
 
 
-def buildable_lines(raw: DataFrame, id_limit: int = 50) -> tuple[DataFrame, DataFrame]:
-    """Split the latest delivery of each row_id into warehouse lines and quarantined rows.
-
-    A latest delivery is a line when its order date is valid and its order,
-    customer and product ids are at most ``id_limit`` characters.  Returns
-    ``(lines, rejects)``; rejects carry one row per reason.
-    """
-    latest = latest_deliveries(raw)
-    short = F.lit(True)
+def is_line(id_limit: int = 50) -> Column:
+    """Whether a delivery makes a warehouse line: a valid order date, and no id longer than ``id_limit`` characters."""
+    ok = parse_mdy("order_date").isNotNull()
     for c in ID_COLUMNS:
-        short = short & F.coalesce(F.length(c) <= id_limit, F.lit(True))
-    ok = F.col("order_dt").isNotNull() & short
-    lines = (latest.filter(ok)
-                   .withColumn("order_year", F.year("order_dt").cast("bigint"))
-                   .withColumn("order_month", F.date_format("order_dt", "yyyy-MM")))
-    rejected = latest.filter(~ok).drop("order_dt")
-    rejects = invalid_line_reasons(rejected, id_limit).filter(F.col("reason") != "bad_ship_date")
-    return lines, rejects
+        ok = ok & F.coalesce(F.length(c) <= id_limit, F.lit(True))
+    return ok
+
+
+def reject_reasons(rejected: DataFrame, id_limit: int = 50) -> DataFrame:
+    """Why deliveries are no lines (see ``is_line``): one row per delivery and reason."""
+    return invalid_line_reasons(rejected, id_limit).filter(F.col("reason") != "bad_ship_date")
 
 
 def star_tables(lines: DataFrame) -> dict[str, DataFrame]:
@@ -87,19 +80,13 @@ def unknown_keys(fact: DataFrame, dimension: DataFrame, key: str) -> int:
     return used.join(dimension.select(key), key, "left_anti").count()
 
 
-def build_star_schema(raw: DataFrame, warehouse_root: str, id_limit: int = 50) -> int:
-    """Build, check and publish one warehouse version from raw deliveries; returns the version.
+def write_star(lines: DataFrame, warehouse_root: str, version: int) -> None:
+    """Write the star's tables as ``version`` and check their keys; the caller commits the version.
 
-    Raises ``KeyCheckError`` (and commits nothing) when a key check fails.
+    Raises ``KeyCheckError`` when a key is NULL, repeated or missing in its dimension.
     """
-    spark = raw.sparkSession
-    version = versioned.next_version(spark, warehouse_root)
-    lines, rejects = buildable_lines(raw, id_limit)
-    versioned.write_version(rejects, f"{warehouse_root}/quarantine", version)
-    staging = f"{warehouse_root}/_staging"
-    versioned.write_version(lines, staging, version)
-    staged = spark.read.parquet(f"{staging}/version={version}")
-    for name, df in star_tables(staged).items():
+    spark = lines.sparkSession
+    for name, df in star_tables(lines).items():
         if name == "fact_orders":
             # Partitioned by order year, so readers of a year slice skip the other
             # files; the rebalance hint lets adaptive execution cut the write into
@@ -115,6 +102,23 @@ def build_star_schema(raw: DataFrame, warehouse_root: str, id_limit: int = 50) -
     for key, name in FACT_REFERENCES.items():
         if bad := unknown_keys(written["fact_orders"], written[name], key):
             raise KeyCheckError(f"fact_orders: {bad} values of {key} are not in {name}; version {version} not published")
+
+
+def build_star_schema(raw: DataFrame, warehouse_root: str, id_limit: int = 50) -> int:
+    """Build, check and publish one warehouse version from raw deliveries; returns the version.
+
+    The latest delivery of each row_id is picked once and kept in a scratch folder until the version is
+    committed.  Raises ``KeyCheckError`` (and commits nothing) when a key check fails.
+    """
+    spark = raw.sparkSession
+    version = versioned.next_version(spark, warehouse_root)
+    with scratch_dir(spark, "latest_deliveries") as scratch:
+        picked = latest_deliveries(raw).withColumn("is_line", is_line(id_limit))
+        picked.write.partitionBy("is_line").parquet(scratch)
+        latest = spark.read.schema(picked.schema).parquet(scratch)
+        rejects = reject_reasons(latest.filter(~F.col("is_line")), id_limit)
+        versioned.write_version(rejects, f"{warehouse_root}/quarantine", version)
+        write_star(latest.filter("is_line"), warehouse_root, version)
     versioned.commit(spark, warehouse_root, version, "star schema")
     return version
 

@@ -21,11 +21,9 @@ from pyspark.sql import types as T
 
 from salesmart.functions.dates import parse_mdy
 from salesmart.plans import versioned
-from salesmart.plans.current_table import DEFAULT_BUCKETS
-from salesmart.plans.dimensions import customer_current_table
-from salesmart.plans.fact_store import RANGE_WIDTH, FactStore
-from salesmart.plans.monthly import MonthlyRevenueTable
-from salesmart.plans.versioned import _read_or_none
+from salesmart.plans.dimensions import store_customer_current
+from salesmart.plans.fact_store import fact_table, merge_deliveries
+from salesmart.plans.monthly import monthly_report, monthly_totals
 from salesmart.sources.tables import CUSTOMER_UPDATES_SCHEMA, ORDER_LINES_SCHEMA
 
 
@@ -44,43 +42,40 @@ def run_to_completion(stream: DataFrame, handle_batch, checkpoint: str, name: st
     query.awaitTermination()
 
 
-def stream_fact_orders(spark: SparkSession, source: str, store_root: str, checkpoint: str,
-                       max_files: int | None = None, bucket_width: int = RANGE_WIDTH) -> DataFrame:
-    """Upsert order lines from a stream into the fact store by row_id; returns the fact table."""
-    store = FactStore(spark, store_root, bucket_width)
+def run_merges(stream: DataFrame, merge, root: str, checkpoint: str, name: str) -> None:
+    """Run ``merge(batch, note)`` over everything available now; a batch committed at ``root`` before is skipped."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        note = versioned.stream_batch_note(spark, checkpoint, batch_id)
-        if not versioned.is_committed(spark, store.root, note):
-            store.merge(store.prepare(batch), store.next_version(), note=note)
+        note = versioned.stream_batch_note(batch.sparkSession, checkpoint, batch_id)
+        if not versioned.is_committed(batch.sparkSession, root, note):
+            merge(batch, note)
 
-    run_to_completion(read_stream(spark, source, ORDER_LINES_SCHEMA, max_files), apply, checkpoint,
-                      "fact_orders_upsert")
-    return store.table()
+    run_to_completion(stream, apply, checkpoint, name)
 
 
-def stream_monthly_revenue(spark: SparkSession, source: str, store_root: str, checkpoint: str,
-                           max_files: int | None = None, bucket_width: int = RANGE_WIDTH) -> DataFrame:
-    """Monthly revenue maintained from a stream of order lines, restatements and late lines included."""
-    store = FactStore(spark, f"{store_root}/fact", bucket_width)
-    monthly = MonthlyRevenueTable(spark, f"{store_root}/monthly")
+def stream_fact_orders(spark: SparkSession, source: str, root: str, checkpoint: str,
+                       max_files: int | None = None) -> DataFrame:
+    """Upsert order lines from a stream into the fact table by row_id; returns the fact table."""
+    run_merges(read_stream(spark, source, ORDER_LINES_SCHEMA, max_files),
+               lambda batch, note: merge_deliveries(batch, root, note), root, checkpoint, "fact_orders_upsert")
+    return fact_table(spark, root)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        note = versioned.stream_batch_note(spark, checkpoint, batch_id)
-        if versioned.is_committed(spark, store.root, note):
-            return
-        # Both tables take the fact store's version: a stop between them leaves it free, and both are redone.
-        changes, version = store.prepare(batch), store.next_version()
-        monthly.apply(store, changes, version)
-        store.merge(changes, version, note=note)
 
-    run_to_completion(read_stream(spark, source, ORDER_LINES_SCHEMA, max_files), apply, checkpoint,
-                      "monthly_revenue")
-    return monthly.report().select("order_month", "monthly_sales")
+def stream_monthly_revenue(spark: SparkSession, source: str, root: str, checkpoint: str,
+                           max_files: int | None = None) -> DataFrame:
+    """Monthly revenue maintained from a stream of order lines, restatements and late lines included."""
+    months = monthly_totals(spark, root)
+    run_merges(read_stream(spark, source, ORDER_LINES_SCHEMA, max_files),
+               lambda batch, note: merge_deliveries(batch, root, note, derived=months), root, checkpoint, "monthly_revenue")
+    return monthly_report(spark, root).select("order_month", "monthly_sales")
 
 
-_AUDIT_SCHEMA = ("source_file string, row_id long, loaded_at timestamp, copies long, bad_date boolean, "
-                 "null_key boolean, null_sales boolean")
+_DELIVERY_SCHEMA = ("source_file string, row_id long, loaded_at timestamp, copies long, bad_date boolean, "
+                    "null_key boolean, null_sales boolean")
+_AUDIT_SCHEMA = T.StructType([
+    T.StructField("source_file", T.StringType()),
+    *(T.StructField(f"{name}_count", T.LongType()) for name in ("row", "repeat", "bad_date", "null_key", "null_sales")),
+    T.StructField("first_loaded_at", T.TimestampType())])
 
 
 def audited_deliveries(batch: DataFrame) -> DataFrame:
@@ -106,39 +101,38 @@ def drop_audit(deliveries: DataFrame) -> DataFrame:
         F.min("loaded_at").alias("first_loaded_at"))
 
 
-def stream_drop_audit(spark: SparkSession, source: str, audit_root: str, checkpoint: str,
+def stream_drop_audit(spark: SparkSession, source: str, root: str, checkpoint: str,
                       max_files: int | None = None) -> DataFrame:
-    """Audit each file drop as it arrives; returns the audit table (one row per source file)."""
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        # One folder per query and batch: a redone batch replaces its own, never another stream's.
-        note = versioned.stream_batch_note(spark, checkpoint, batch_id).replace(" ", "-")
-        audited_deliveries(batch).write.mode("overwrite").parquet(f"{audit_root}/batch={note}")
-
-    run_to_completion(read_stream(spark, source, ORDER_LINES_SCHEMA, max_files), apply, checkpoint,
-                      "drop_audit")
-    audited = _read_or_none(spark, audit_root)
-    return drop_audit(spark.createDataFrame([], _AUDIT_SCHEMA) if audited is None else audited)
+    """Audit each file drop as it arrives; returns the audit table (one row per source file).
 
-
-def stream_customer_current(spark: SparkSession, source: str, table_root: str, checkpoint: str,
-                            max_files: int | None = None, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Current customer table upserted from the change feed read as a stream.
-
-    Each micro-batch rewrites only those of the table's ``buckets`` whose
-    customers it carries.
+    The deliveries of each batch are kept by source file, because copies of one can arrive in several batches.  Only the
+    files that a batch brings are counted again; the audit of the others is carried over.
     """
-    table = customer_current_table(spark, table_root, buckets)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        note = versioned.stream_batch_note(spark, checkpoint, batch_id)
-        if not versioned.is_committed(spark, table.root, note):
-            table.merge(batch, table.next_version(), note)
-
-    run_to_completion(read_stream(spark, source, CUSTOMER_UPDATES_SCHEMA, max_files), apply, checkpoint,
-                      "customer_current")
-    return table.table()
 
+    def merge(batch: DataFrame, note: str) -> None:
+        # One folder per query and batch: a redone batch replaces its own, never another stream's.
+        folder = f"{root}/deliveries/batch={note.replace(' ', '-')}"
+        audited_deliveries(batch).write.mode("overwrite").partitionBy("source_file").parquet(folder)
+        files = batch.select("source_file").distinct()
+        kept = spark.read.schema(_DELIVERY_SCHEMA).parquet(f"{root}/deliveries").join(files, "source_file", "left_semi")
+        stored = versioned.read_version(spark, f"{root}/audit", schema=_AUDIT_SCHEMA)
+        audit = drop_audit(kept)
+        if stored is not None:
+            audit = audit.unionByName(stored.join(files, "source_file", "left_anti"))
+        versioned.replace_table(audit.coalesce(1), f"{root}/audit", note)
+
+    run_merges(read_stream(spark, source, ORDER_LINES_SCHEMA, max_files), merge, f"{root}/audit", checkpoint, "drop_audit")
+    audit = versioned.read_version(spark, f"{root}/audit", schema=_AUDIT_SCHEMA)
+    return spark.createDataFrame([], _AUDIT_SCHEMA) if audit is None else audit
+
+
+def stream_customer_current(spark: SparkSession, source: str, root: str, checkpoint: str,
+                            max_files: int | None = None) -> DataFrame:
+    """Current customer table upserted from the change feed read as a stream."""
+    run_merges(read_stream(spark, source, CUSTOMER_UPDATES_SCHEMA, max_files),
+               lambda batch, note: store_customer_current(batch, root, note), root, checkpoint, "customer_current")
+    table = versioned.read_version(spark, root, schema=CUSTOMER_UPDATES_SCHEMA)
+    return spark.createDataFrame([], CUSTOMER_UPDATES_SCHEMA) if table is None else table
 
 
 STREAM_DROP_AUDIT_SQL = """

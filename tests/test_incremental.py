@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import os
 import shutil
@@ -10,10 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart.plans.dimensions import store_customer_current
-from salesmart.plans.fact_store import FactStore, upsert_drops, UPSERT_FACT_ORDERS_SQL
-from salesmart.plans.monthly import INCREMENTAL_MONTHLY_REVENUE_SQL, incremental_monthly_revenue
+from salesmart.plans import versioned
+from salesmart.plans.fact_store import UPSERT_FACT_ORDERS_SQL, upsert_drops
+from salesmart.plans.monthly import INCREMENTAL_MONTHLY_REVENUE_SQL, incremental_monthly_revenue, monthly_report
 from salesmart.plans.warehouse import key_violations
-from salesmart.sources.tables import read_customer_updates, read_order_lines
+from salesmart.sources.tables import CUSTOMER_UPDATES_SCHEMA, read_customer_updates, read_order_lines
 from salesmart.streaming import jobs as streams
 
 from sql_compare import duck_views, normalized
@@ -42,31 +44,41 @@ def drops_before(raw, fraction_of_drops: float):
     return raw.filter(F.col("source_file").isin(keep))
 
 
-def test_upsert_resumes_and_ignores_applied_drops(spark, raw, expected_fact, tmp_path):
-    store = FactStore(spark, str(tmp_path / "fact"), bucket_width=5_000)
-    upsert_drops(drops_before(raw, 0.5), store, n_batches=2)
-    upsert_drops(raw, store, n_batches=3)
-    assert normalized(store.table().collect()) == expected_fact
-    version = store.next_version()
-    upsert_drops(raw, store, n_batches=3)
-    assert store.next_version() == version
-    assert normalized(store.table().collect()) == expected_fact
+def test_upsert_resumes_and_ignores_applied_drops(spark, raw, expected_fact, out_dir):
+    upsert_drops(drops_before(raw, 0.5), out_dir, n_batches=2)
+    assert normalized(upsert_drops(raw, out_dir, n_batches=3).collect()) == expected_fact
+    version = versioned.latest_version(spark, out_dir)
+    assert normalized(upsert_drops(raw, out_dir, n_batches=3).collect()) == expected_fact
+    assert versioned.latest_version(spark, out_dir) == version == 5
 
 
-def test_upsert_batching_does_not_matter(spark, raw, expected_fact, tmp_path):
-    store = FactStore(spark, str(tmp_path / "fact"), bucket_width=5_000)
-    upsert_drops(raw, store, n_batches=1)
-    assert normalized(store.table().collect()) == expected_fact
+def test_upsert_batching_does_not_matter(spark, raw, expected_fact, out_dir):
+    assert normalized(upsert_drops(raw, out_dir).collect()) == expected_fact
 
 
-def test_incremental_monthly_equals_full_recompute(spark, raw, folder, tmp_path):
-    root = str(tmp_path / "monthly")
-    incremental_monthly_revenue(drops_before(raw, 0.3), root, n_batches=2, bucket_width=5_000)
-    got = incremental_monthly_revenue(raw, root, n_batches=3, bucket_width=5_000)
+def test_incremental_monthly_equals_full_recompute(spark, raw, folder, out_dir):
+    incremental_monthly_revenue(drops_before(raw, 0.3), out_dir, n_batches=2)
+    got = incremental_monthly_revenue(raw, out_dir, n_batches=3)
     expected = duck_views(folder).execute(INCREMENTAL_MONTHLY_REVENUE_SQL).fetchall()
     assert normalized(got.collect()) == normalized(expected)
 
 
+def test_a_merge_stopped_before_its_commit_is_done_again(spark, raw, folder, out_dir, monkeypatch):
+    incremental_monthly_revenue(drops_before(raw, 0.5), out_dir)
+    before = normalized(monthly_report(spark, out_dir).collect())
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(versioned, "commit", stop)
+        with pytest.raises(KeyboardInterrupt):
+            incremental_monthly_revenue(raw, out_dir)
+    assert normalized(monthly_report(spark, out_dir).collect()) == before
+    expected = duck_views(folder).execute(INCREMENTAL_MONTHLY_REVENUE_SQL).fetchall()
+    assert normalized(incremental_monthly_revenue(raw, out_dir).collect()) == normalized(expected)
+
+
 def _split_into_files(raw, target: str, parts: int) -> list[str]:
     raw.repartitionByRange(parts, "loaded_at").write.parquet(target)
     return sorted(glob.glob(f"{target}/part-*.parquet"))
@@ -79,12 +91,12 @@ def test_stream_restart_neither_loses_nor_doubles(spark, raw, expected_fact, tmp
     for f in files[:2]:
         shutil.copy(f, source / os.path.basename(f))
     store_root, checkpoint = str(tmp_path / "store"), str(tmp_path / "chk")
-    streams.stream_fact_orders(spark, str(source), store_root, checkpoint, max_files=1, bucket_width=5_000)
+    streams.stream_fact_orders(spark, str(source), store_root, checkpoint, max_files=1)
     for f in files[2:]:
         shutil.copy(f, source / os.path.basename(f))
-    got = streams.stream_fact_orders(spark, str(source), store_root, checkpoint, max_files=1, bucket_width=5_000)
+    got = streams.stream_fact_orders(spark, str(source), store_root, checkpoint, max_files=1)
     assert normalized(got.collect()) == expected_fact
-    again = streams.stream_fact_orders(spark, str(source), store_root, checkpoint, bucket_width=5_000)
+    again = streams.stream_fact_orders(spark, str(source), store_root, checkpoint)
     assert normalized(again.collect()) == expected_fact
 
 
@@ -140,32 +152,20 @@ def test_warehouse_inventory_lists_latest_version_with_counts_and_commit_time(sp
     assert second[0].committed_at >= first["fact_orders"].committed_at
 
 
-def test_current_table_merge_rewrites_only_touched_buckets(spark, tmp_path):
-    import datetime
-
-    from salesmart.plans.dimensions import customer_current, customer_current_table
+def test_current_customers_take_the_latest_change(spark, out_dir):
     t = datetime.datetime
-    # Made-up change rows: a same-time tie on C1, a NULL name on C3, a later change on C2.
+    # Made-up change rows: a same-time tie on C1, a NULL name on C3, a later and an older change on C2.
     first = spark.createDataFrame([
         ("C1", "Ann", "Consumer", t(2020, 1, 1)), ("C1", "Bea", "Consumer", t(2020, 1, 1)),
         ("C2", "Cid", "Corporate", t(2020, 1, 1)), ("C3", None, "Home Office", t(2020, 2, 1)),
-        ("C4", "Dee", None, t(2020, 3, 1)), ("C5", "Eve", "Consumer", t(2020, 3, 1)),
-    ], "customer_id string, customer_name string, segment string, changed_at timestamp")
+    ], CUSTOMER_UPDATES_SCHEMA)
     second = spark.createDataFrame([("C2", "Cyd", "Consumer", t(2021, 1, 1)),
-                                    ("C2", "Old", "Consumer", t(2019, 1, 1))], first.schema)
-    root = str(tmp_path / "current")
-    table = customer_current_table(spark, root, buckets=8)
-    table.merge(first, 1)
-    table.merge(second, 2)
-    rewritten = spark.read.parquet(f"{root}/manifest/version=2").collect()
-    c2_bucket = second.select(table.bucket_of().alias("b")).first().b
-    assert [r.bucket for r in rewritten] == [c2_bucket]
-    expected = sorted(customer_current(first.unionByName(second)).collect())
-    assert sorted(table.table().collect()) == expected
-    assert {r.customer_id: r.customer_name for r in expected}["C1"] == "Bea"
-    table.merge(second, 2)
-    assert sorted(table.table().collect()) == expected
-    assert table.table().count() == 5
+                                    ("C2", "Old", "Consumer", t(2019, 1, 1))], CUSTOMER_UPDATES_SCHEMA)
+    store_customer_current(first, out_dir)
+    for _ in range(2):
+        assert sorted(map(tuple, store_customer_current(second, out_dir).collect())) == [
+            ("C1", "Bea", "Consumer", t(2020, 1, 1)), ("C2", "Cyd", "Consumer", t(2021, 1, 1)),
+            ("C3", None, "Home Office", t(2020, 2, 1))]
 
 
 def test_build_with_a_repeated_or_unknown_key_publishes_nothing(spark, tmp_path, monkeypatch):
@@ -191,7 +191,7 @@ def test_build_with_a_repeated_or_unknown_key_publishes_nothing(spark, tmp_path,
 def test_streams_add_to_a_store_that_holds_lines(spark, raw, expected_fact, tmp_path):
     files = _split_into_files(raw, str(tmp_path / "split"), 3)
     root = str(tmp_path / "store")
-    upsert_drops(spark.read.parquet(files[0]), FactStore(spark, root), 2)
+    upsert_drops(spark.read.parquet(files[0]), root, 2)
     for i, file in enumerate(files[1:]):
         got = streams.stream_fact_orders(spark, f"{file}*", root, str(tmp_path / f"checkpoint{i}"))
     assert normalized(got.collect()) == expected_fact
@@ -233,22 +233,3 @@ def test_build_with_a_null_row_id_publishes_nothing(spark, tmp_path):
         build_star_schema(broken, root)
     assert versioned.latest_version(spark, root) is None
     assert build_star_schema(raw, root) == 1
-
-
-def test_current_table_keeps_the_buckets_of_its_first_load(spark, tmp_path):
-    import datetime
-
-    from salesmart.plans.current_table import DEFAULT_BUCKETS, CurrentTable
-    from salesmart.plans.dimensions import customer_current
-    from salesmart.sources.tables import CUSTOMER_UPDATES_SCHEMA
-    t = datetime.datetime(2020, 1, 1)
-    # Made-up change rows.
-    feed = spark.createDataFrame([(f"C{i}", f"N{i}", "Consumer", t) for i in range(6)], CUSTOMER_UPDATES_SCHEMA)
-    root = str(tmp_path / "current")
-    table = CurrentTable(spark, root, "customer_id", CUSTOMER_UPDATES_SCHEMA, customer_current)
-    table.merge(feed, 1)
-    assert table.buckets == DEFAULT_BUCKETS
-    reopened = CurrentTable(spark, root, "customer_id", CUSTOMER_UPDATES_SCHEMA, customer_current, buckets=50)
-    assert reopened.buckets == DEFAULT_BUCKETS
-    reopened.merge(feed.limit(1), 2)
-    assert sorted(reopened.table().collect()) == sorted(feed.collect())
