@@ -82,3 +82,35 @@ def next_in_key(df: DataFrame, key: str, order: str, buckets: int | None = None)
     same_group = F.col(f"l.{key}").eqNullSafe(F.col(f"e.{key}")) & (F.col("l._bucket") == F.col("e._bucket"))
     last_rows = last.join(e, same_group, "left").select("l.*", F.col("e._after").alias("_next"))
     return inside.filter(F.col("_next").isNotNull()).unionByName(last_rows).drop("_bucket")
+
+
+def as_of(rows: DataFrame, versions: DataFrame, key: str, at: str, value: str, row_key: str,
+          buckets: int | None = None) -> DataFrame:
+    """Add to each of ``rows`` the ``value`` of its key's version in force at the time ``at`` (NULL when there is none).
+
+    ``versions`` has the columns ``key``, ``at``, ``since`` and ``value``.  In force is the version with the
+    greatest (``at``, ``since``) whose ``at`` is not after the row's.  A key with many rows or versions is not sent to
+    one task: both are sorted together by key and time and cut into ranges.  Within a range the last version is carried
+    forward; only the first key of a range can have begun before it, so what comes in from earlier ranges is at
+    most one version for each range.  ``row_key`` is unique and splits rows of one key and time.
+    """
+    spark = rows.sparkSession
+    if buckets is None:
+        buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    both = (versions.select(key, at, F.lit(False).alias("_is_row"), "since", value)
+            .unionByName(rows.withColumn("_is_row", F.lit(True)), allowMissingColumns=True))
+    order = [F.col(at).asc_nulls_first(), F.col("_is_row").asc(), F.col("since").asc_nulls_first(),
+             F.col(row_key).asc_nulls_first()]
+    laid_out = checkpointed(both.repartitionByRange(buckets, F.col(key).asc_nulls_first(), *order)
+                                .withColumn("_bucket", F.spark_partition_id()))
+    so_far = Window.partitionBy("_bucket", key).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    filled = laid_out.withColumn(value, F.last(value, ignorenulls=True).over(so_far)).filter("_is_row")
+
+    last = (laid_out.groupBy(key, "_bucket")
+            .agg(F.max(F.when(~F.col("_is_row"), F.struct(at, "since", value))).alias("_last")))
+    earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (last.select(key, "_bucket", F.last("_last", ignorenulls=True).over(earlier)[value].alias("_carried"))
+               .filter(F.col("_carried").isNotNull()))
+    return (filled.join(F.broadcast(carried), [key, "_bucket"], "left")
+            .withColumn(value, F.coalesce(value, "_carried"))
+            .select(*rows.columns, value))

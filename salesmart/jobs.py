@@ -14,9 +14,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.operators import (approx, customer360, customers, growth, overview, products, quality, regions,
-                                 shipping)
-from salesmart.plans import daily_load, dimensions, monthly, warehouse
+from salesmart.operators import (approx, baskets, cube, customer360, customers, forecast, growth, overview, products,
+                                 quality, regions, shipping)
+from salesmart.plans import daily_load, dimensions, historical_star, monthly, warehouse
 from salesmart.plans.fact_store import upsert_drops
 from salesmart.plans.model import (current_lines, customer_attributes, location_rows, product_attributes,
                                   repaired_regions)
@@ -26,8 +26,9 @@ from salesmart.sources.tables import (read_customer_updates, read_order_lines, r
 from salesmart.streaming import jobs as streams
 
 
-def _lines(spark: SparkSession, tables_dir: str, **filters) -> DataFrame:
-    return overview.slice_lines(current_lines(read_order_lines(spark, tables_dir)), **filters)
+def _lines(spark: SparkSession, tables_dir: str, *grouped_by: str, **filters) -> DataFrame:
+    """Current lines passing the filters; ``grouped_by`` names the dimension attributes that the report groups by."""
+    return overview.slice_lines(current_lines(read_order_lines(spark, tables_dir)), grouped_by=grouped_by, **filters)
 
 
 # Headline figures
@@ -49,6 +50,12 @@ def filtered_kpi_summary(spark, tables_dir, years=None, regions=None, categories
                                          segments, customer_ids)
 
 
+def filtered_report_pack(spark, tables_dir, years=None, regions=("West",), categories=None, segments=None,
+                         customer_ids=None):
+    return cube.filtered_report_pack(_lines(spark, tables_dir), years=years, regions=regions, categories=categories,
+                                     segments=segments, customer_ids=customer_ids)
+
+
 # Time
 def yearly_revenue(spark, tables_dir, **filters):
     return growth.yearly_revenue(_lines(spark, tables_dir, **filters))
@@ -86,6 +93,14 @@ def revenue_volatility(spark, tables_dir, **filters):
     return growth.revenue_volatility(_lines(spark, tables_dir, **filters))
 
 
+def revenue_restatement(spark, tables_dir, close_days=30):
+    return growth.revenue_restatement(read_order_lines(spark, tables_dir), close_days)
+
+
+def revenue_forecast(spark, tables_dir, **filters):
+    return forecast.revenue_forecast(_lines(spark, tables_dir, **filters))
+
+
 # Regions
 def region_revenue(spark, tables_dir, **filters):
     return regions.region_revenue(_lines(spark, tables_dir, **filters))
@@ -104,11 +119,11 @@ def region_scorecard(spark, tables_dir, **filters):
 
 
 def region_subcategory_contribution(spark, tables_dir, **filters):
-    return regions.region_subcategory_contribution(_lines(spark, tables_dir, **filters))
+    return regions.region_subcategory_contribution(_lines(spark, tables_dir, "sub_category", **filters))
 
 
 def region_category_contribution(spark, tables_dir, **filters):
-    return regions.region_category_contribution(_lines(spark, tables_dir, **filters))
+    return regions.region_category_contribution(_lines(spark, tables_dir, "category", **filters))
 
 
 def top_region(spark, tables_dir, **filters):
@@ -117,19 +132,19 @@ def top_region(spark, tables_dir, **filters):
 
 # Products and discounts
 def category_profitability(spark, tables_dir, **filters):
-    return products.category_profitability(_lines(spark, tables_dir, **filters))
+    return products.category_profitability(_lines(spark, tables_dir, "category", **filters))
 
 
 def worst_subcategories(spark, tables_dir, n=5, **filters):
-    return products.worst_subcategories(_lines(spark, tables_dir, **filters), n)
+    return products.worst_subcategories(_lines(spark, tables_dir, "sub_category", **filters), n)
 
 
 def category_profit_rank(spark, tables_dir, **filters):
-    return products.category_profit_rank(_lines(spark, tables_dir, **filters))
+    return products.category_profit_rank(_lines(spark, tables_dir, "category", **filters))
 
 
 def category_avg_discount(spark, tables_dir, **filters):
-    return products.category_avg_discount(_lines(spark, tables_dir, **filters))
+    return products.category_avg_discount(_lines(spark, tables_dir, "category", **filters))
 
 
 def discount_impact(spark, tables_dir, **filters):
@@ -140,6 +155,14 @@ def profit_by_discount_range(spark, tables_dir, edges=("0", "0.2", "0.4"), **fil
     return products.profit_by_discount_range(_lines(spark, tables_dir, **filters), edges)
 
 
+def discount_cap_simulation(spark, tables_dir, cap="0.2", **filters):
+    return products.discount_cap_simulation(_lines(spark, tables_dir, "category", **filters), cap)
+
+
+def product_affinity(spark, tables_dir, min_orders=2, **filters):
+    return baskets.product_affinity(_lines(spark, tables_dir, **filters), min_orders)
+
+
 # Customers
 def customer_revenue_rank(spark, tables_dir, n=10, **filters):
     return customers.customer_revenue_rank(_lines(spark, tables_dir, **filters), n)
@@ -166,7 +189,7 @@ def customer_quadrant_counts(spark, tables_dir, **filters):
 
 
 def segment_performance(spark, tables_dir, **filters):
-    return customers.segment_performance(_lines(spark, tables_dir, **filters))
+    return customers.segment_performance(_lines(spark, tables_dir, "segment", **filters))
 
 
 def revenue_at_risk(spark, tables_dir, margin_floor=None, **filters):
@@ -181,13 +204,17 @@ def repeat_purchase_frequency(spark, tables_dir, **filters):
     return customers.repeat_purchase_frequency(_lines(spark, tables_dir, **filters))
 
 
+def customer_cohort_retention(spark, tables_dir, **filters):
+    return customers.customer_cohort_retention(_lines(spark, tables_dir, **filters))
+
+
 def revenue_concentration_index(spark, tables_dir, **filters):
     return customers.revenue_concentration_index(_lines(spark, tables_dir, **filters))
 
 
 # Customer drill-through
 def customer_360_kpis(spark, tables_dir, customer_id=None, **filters):
-    return customer360.customer_360_kpis(_lines(spark, tables_dir, **filters), customer_id)
+    return customer360.customer_360_kpis(_lines(spark, tables_dir, "customer_name", **filters), customer_id)
 
 
 def customer_360_trend(spark, tables_dir, customer_id=None, **filters):
@@ -199,7 +226,7 @@ def customer_360_orders(spark, tables_dir, customer_id=None, **filters):
 
 
 def customer_360_category_mix(spark, tables_dir, customer_id=None, **filters):
-    return customer360.customer_360_category_mix(_lines(spark, tables_dir, **filters), customer_id)
+    return customer360.customer_360_category_mix(_lines(spark, tables_dir, "category", **filters), customer_id)
 
 
 # Raw profiling and checks
@@ -326,6 +353,19 @@ def backfill_region(spark, tables_dir, output_dir=None):
     return warehouse.publish_table(repaired, _out(spark, output_dir, "fact_regions"), "regions")
 
 
+def build_historical_star(spark, tables_dir, output_dir=None):
+    """Publish the fact table against customer and product history; returns the fact table."""
+    return historical_star.build_historical_star(
+        read_order_lines(spark, tables_dir), read_customer_updates(spark, tables_dir), read_product_listings(spark, tables_dir),
+        _out(spark, output_dir, "historical_star"))
+
+
+def dashboard_cube(spark, tables_dir, output_dir=None):
+    """The headline measures of every slice, as a stored table for dashboards to look rows up in."""
+    return warehouse.publish_table(cube.dashboard_cube(_lines(spark, tables_dir)),
+                                   _out(spark, output_dir, "dashboard_cube"), "dashboard cube")
+
+
 def upsert_fact_orders(spark, tables_dir, output_dir=None, n_batches=1):
     """Merge all pending drops into the fact table by row_id; returns the fact table.
 

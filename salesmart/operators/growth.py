@@ -12,6 +12,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmart.functions.dates import month_key, parse_mdy, utc_date
 from salesmart.functions.measures import as_decimal, mean_r2, pct, r2
 from salesmart.functions.reference_sql import pct as pcts
 from salesmart.functions.reference_sql import r2 as r2s
@@ -105,6 +106,33 @@ def revenue_volatility(lines: DataFrame) -> DataFrame:
              .orderBy("order_year"))
 
 
+def revenue_restatement(raw: DataFrame, close_days: int = 30) -> DataFrame:
+    """Each month's revenue as known when its books closed, next to today's figure.
+
+    A month closes at 00:00 UTC, ``close_days`` days after the first day of the next month.  A delivery is
+    in force from its load until the next load of the same row_id.  It counts for the close if it was in force then, and
+    for today if nothing came after.  A line that moved to another month since is thus right in both.
+    """
+    after = F.lead("loaded_at").over(Window.partitionBy("row_id").orderBy("loaded_at"))
+    states = (raw.select("row_id", "loaded_at", "order_date", "sales").withColumn("after", after)
+              .withColumn("order_dt", parse_mdy("order_date")).filter(F.col("order_dt").isNotNull()))
+    closing = F.date_add(F.add_months(F.trunc("order_dt", "month"), 1), close_days)
+    known = (utc_date("loaded_at") < closing) & F.coalesce(utc_date("after") >= closing, F.lit(True))
+    current = F.col("after").isNull()
+    # All states of a line are in one place already, so this step moves nothing.
+    lines = states.groupBy("row_id", month_key("order_dt").alias("order_month")).agg(
+        F.max(known).alias("known"), F.max(current).alias("current"),
+        F.sum(F.when(known, F.col("sales"))).alias("closed"), F.sum(F.when(current, F.col("sales"))).alias("now"))
+    months = lines.filter("known OR current").groupBy("order_month").agg(
+        F.coalesce(F.sum("closed"), F.lit(0)).alias("closed"), F.coalesce(F.sum("now"), F.lit(0)).alias("now"),
+        F.count_if(~F.col("known")).alias("late"))
+    change = F.col("now") - F.col("closed")
+    return (months.select("order_month", r2("closed").alias("closed_sales"), r2("now").alias("current_sales"),
+                          r2(change).alias("change"), pct(change, "closed").alias("change_pct"),
+                          F.col("late").cast("bigint").alias("late_line_count"))
+                  .orderBy("order_month"))
+
+
 def calendar_growth(lines: DataFrame) -> DataFrame:
     """Every calendar month from the first to the last with lines, empty months as 0.
 
@@ -180,3 +208,31 @@ SELECT strftime(ms, '%Y-%m') AS order_month, {r2s('s')} AS monthly_sales,
        {pcts('s - s1', 's1')} AS mom_growth_pct, {pcts('s - s12', 's12')} AS yoy_growth_pct,
        {r2s('run')} AS running_total
 FROM g ORDER BY order_month""")
+
+REVENUE_RESTATEMENT_SQL = f"""
+WITH months AS (
+    SELECT DISTINCT date_trunc('month', d)::DATE AS month FROM (
+        SELECT CASE WHEN regexp_full_match(order_date, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}')
+                    THEN try_strptime(order_date, '%m/%d/%Y')::DATE END AS d FROM order_lines) WHERE d IS NOT NULL
+),
+views AS (
+    SELECT month, true AS at_close, (month + INTERVAL 1 MONTH + INTERVAL 30 DAY)::TIMESTAMP AS until FROM months
+    UNION ALL SELECT month, false, TIMESTAMP '9999-01-01' FROM months
+),
+seen AS (
+    SELECT v.month, v.at_close, l.row_id, arg_max(struct_pack(day := l.order_date, sales := l.sales), l.loaded_at) AS latest
+    FROM views v JOIN order_lines l ON l.loaded_at::TIMESTAMP < v.until GROUP BY ALL
+),
+lines AS (
+    SELECT month, at_close, row_id, latest.sales AS sales FROM seen
+    WHERE regexp_full_match(latest.day, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}')
+      AND date_trunc('month', try_strptime(latest.day, '%m/%d/%Y')::DATE) = month
+),
+g AS (
+    SELECT month, coalesce(sum(sales) FILTER (WHERE at_close), 0) AS closed, coalesce(sum(sales) FILTER (WHERE NOT at_close), 0) AS now,
+           count(*) FILTER (WHERE NOT at_close AND (month, row_id) NOT IN (SELECT (month, row_id) FROM lines WHERE at_close)) AS late
+    FROM lines GROUP BY month
+)
+SELECT strftime(month, '%Y-%m') AS order_month, {r2s('closed')} AS closed_sales, {r2s('now')} AS current_sales,
+       {r2s('now - closed')} AS change, {pcts('now - closed', 'closed')} AS change_pct, late::BIGINT AS late_line_count
+FROM g ORDER BY order_month"""

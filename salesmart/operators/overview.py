@@ -11,7 +11,7 @@ from salesmart.functions.measures import pct, r2
 from salesmart.functions.reference_sql import pct as pcts
 from salesmart.functions.reference_sql import r2 as r2s
 from salesmart.functions.reference_sql import with_lines
-from salesmart.plans.model import customer_attributes, product_attributes
+from salesmart.plans.model import with_dimension_values
 
 
 def kpi_summary(lines: DataFrame) -> DataFrame:
@@ -50,26 +50,22 @@ def executive_scorecard(lines: DataFrame) -> DataFrame:
 
 def slice_lines(lines: DataFrame, years: Sequence[int] | None = None,
                 regions: Sequence[str] | None = None, categories: Sequence[str] | None = None,
-                segments: Sequence[str] | None = None,
-                customer_ids: Sequence[str] | None = None) -> DataFrame:
+                segments: Sequence[str] | None = None, customer_ids: Sequence[str] | None = None,
+                grouped_by: Sequence[str] = ()) -> DataFrame:
     """Lines passing every given filter by exact match (a None filter is not applied).
 
-    Category and segment come from the product and customer dimensions; those
-    filters become semi-joins against the filtered dimension, so only keys move.
+    Category and segment are those of the product and customer dimensions over all lines.  A report on the slice
+    that groups by such attributes names them in ``grouped_by``: they are then settled before lines are
+    dropped, so every sale stays in the group it has without filters.
     """
-    out = lines
-    if years is not None:
-        out = out.filter(F.col("order_year").isin([int(y) for y in years]))
-    if regions is not None:
-        out = out.filter(F.col("region").isin(list(regions)))
-    if customer_ids is not None:
-        out = out.filter(F.col("customer_id").isin(list(customer_ids)))
-    if categories is not None:
-        keep = product_attributes(lines).filter(F.col("category").isin(list(categories)))
-        out = out.join(keep.select("product_id"), "product_id", "left_semi")
-    if segments is not None:
-        keep = customer_attributes(lines).filter(F.col("segment").isin(list(segments)))
-        out = out.join(keep.select("customer_id"), "customer_id", "left_semi")
+    wanted = {"order_year": years, "region": regions, "category": categories, "segment": segments,
+              "customer_id": customer_ids}
+    wanted = {name: list(values) for name, values in wanted.items() if values is not None}
+    if not wanted:
+        return lines
+    out = with_dimension_values(lines, *grouped_by, *wanted)
+    for name, values in wanted.items():
+        out = out.filter(F.col(name).isin(values))
     return out
 
 

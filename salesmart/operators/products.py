@@ -87,6 +87,26 @@ def profit_by_discount_range(lines: DataFrame, edges=(Decimal("0"), Decimal("0.2
              .orderBy(F.asc_nulls_first(order)))
 
 
+def discount_cap_simulation(lines: DataFrame, cap=Decimal("0.2")) -> DataFrame:
+    """Revenue and margin per category had no discount exceeded ``cap``, units sold staying the same.
+
+    A line with a higher discount is sold at its list price less the cap instead.  Nothing is known of the list price of
+    a line without sales or given away (discount 1), so it stays as it is.  Lines are summed by discount
+    before they are repriced, so the sums stay exact up to that point.
+    """
+    cap, d = as_decimal(cap), F.col("discount")
+    repriced = F.coalesce((d > F.lit(cap)) & (d < 1), F.lit(False))
+    g = rollup_by_product_attribute(lines, "category", {
+        **sales_profit(), "n": F.count_if(repriced & F.col("sales").isNotNull())}, by=["discount"])
+    gain = F.when(repriced, F.col("sales").cast("double") * (d.cast("double") - float(cap)) / (1 - d.cast("double")))
+    g = g.groupBy("category").agg(F.sum("n").alias("n"), F.sum("sales").alias("s"), F.sum("profit").alias("p"),
+                                  F.coalesce(F.sum(gain), F.lit(0.0)).alias("gain"))
+    margin = 100 * (F.col("p").cast("double") + F.col("gain")) / F.nullif(F.col("s").cast("double") + F.col("gain"), F.lit(0.0))
+    return (g.select("category", F.col("n").cast("bigint").alias("repriced_line_count"), r2("s").alias("total_sales"),
+                     r2("p").alias("total_profit"), F.col("gain").alias("revenue_gain"), margin.alias("simulated_margin_pct"))
+             .orderBy(F.asc_nulls_first("category")))
+
+
 _BY_CATEGORY = "g AS (SELECT d.{a} AS {a}, sum(l.sales) AS s, sum(l.profit) AS p FROM lines l JOIN products d USING (product_id) GROUP BY d.{a})"
 
 CATEGORY_PROFITABILITY_SQL = with_lines(f"""
@@ -131,3 +151,14 @@ SELECT discount_range, count(*)::BIGINT AS transaction_count, {r2s('sum(sales)')
        {r2s('sum(profit)')} AS total_profit, {pcts('sum(profit)', 'sum(sales)')} AS margin_pct
 FROM b GROUP BY discount_range
 ORDER BY list_position(['none', 'low', 'medium', 'high'], discount_range) NULLS FIRST""")
+
+DISCOUNT_CAP_SIMULATION_SQL = with_lines(f"""
+WITH g AS (
+    SELECT d.category, count(*) FILTER (WHERE sales IS NOT NULL AND discount > 0.2 AND discount < 1) AS n, sum(sales) AS s, sum(profit) AS p,
+           coalesce(sum(CASE WHEN discount > 0.2 AND discount < 1
+                             THEN sales::DOUBLE * 0.8 / (1 - discount::DOUBLE) - sales::DOUBLE END), 0) AS gain
+    FROM lines l JOIN products d USING (product_id) GROUP BY d.category
+)
+SELECT category, n::BIGINT AS repriced_line_count, {r2s('s')} AS total_sales, {r2s('p')} AS total_profit, gain AS revenue_gain,
+       100 * (p::DOUBLE + gain) / nullif(s::DOUBLE + gain, 0) AS simulated_margin_pct
+FROM g ORDER BY category NULLS FIRST""")

@@ -70,6 +70,24 @@ def customer_attributes(lines: DataFrame) -> DataFrame:
                       F.max("segment").alias("segment")))
 
 
+#: Columns of a line that its product's and its customer's dimension row settle.
+PRODUCT_ATTRIBUTES, CUSTOMER_ATTRIBUTES = ("product_name", "category", "sub_category"), ("customer_name", "segment")
+
+
+def with_dimension_values(lines: DataFrame, *attributes: str) -> DataFrame:
+    """``lines`` with the named attributes as their dimensions have them, instead of as typed on each line.
+
+    Lines without the id have NULL there.  The dimensions have one row per id, so adaptive execution
+    broadcasts them while they are small and splits the partition of a hot id when they are not.
+    """
+    for key, dimension, own in (("product_id", product_attributes, PRODUCT_ATTRIBUTES),
+                                ("customer_id", customer_attributes, CUSTOMER_ATTRIBUTES)):
+        wanted = [name for name in own if name in attributes]
+        if wanted:
+            lines = lines.drop(*wanted).join(dimension(lines).select(key, *wanted), key, "left")
+    return lines
+
+
 def location_rows(lines: DataFrame) -> DataFrame:
     """Distinct delivery addresses; NULL is a value and strings compare exactly."""
     return lines.select("country", "city", "state", "region", "postal_code").distinct()

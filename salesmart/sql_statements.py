@@ -9,12 +9,13 @@ stored before have no statement.
 
 from __future__ import annotations
 
-from salesmart.operators import customer360, customers, growth, overview, products, quality, regions, shipping
-from salesmart.plans import daily_load, dimensions, fact_store, model, monthly, warehouse
+from salesmart.operators import (baskets, cube, customer360, customers, growth, overview, products, quality, regions,
+                                 shipping)
+from salesmart.plans import daily_load, dimensions, fact_store, historical_star, model, monthly, warehouse
 from salesmart.streaming import jobs as streams
 
-_MODULES = (overview, growth, regions, products, customers, customer360, quality, shipping, model, warehouse,
-            daily_load, fact_store, monthly, dimensions, streams)
+_MODULES = (overview, cube, baskets, growth, regions, products, customers, customer360, quality, shipping, model, warehouse,
+            historical_star, daily_load, fact_store, monthly, dimensions, streams)
 
 
 def statements() -> dict[str, str]:
