@@ -13,13 +13,14 @@ otherwise under a fresh folder in the cluster's shared checkpoint location.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from salesmart.operators import (approx, baskets, cube, customer360, customers, forecast, growth, overview, products,
-                                 quality, regions, shipping)
+from salesmart.operators import (approx, baskets, cube, customer360, customers, forecast, growth, loss_risk, overview,
+                                 products, quality, regions, shipping)
 from salesmart.plans import daily_load, dimensions, historical_star, monthly, warehouse
 from salesmart.plans.fact_store import upsert_drops
-from salesmart.plans.model import (current_lines, customer_attributes, location_rows, product_attributes,
-                                  repaired_regions)
+from salesmart.plans.model import (current_lines, customer_attributes, fact_rows, location_rows, product_attributes,
+                                  repaired_ids, repaired_regions)
 from salesmart.plans.storage import new_work_dir
 from salesmart.sources.tables import (read_customer_updates, read_order_lines, read_postal_areas,
                                       read_product_listings, table_path)
@@ -93,6 +94,10 @@ def revenue_volatility(spark, tables_dir, **filters):
     return growth.revenue_volatility(_lines(spark, tables_dir, **filters))
 
 
+def revenue_bridge(spark, tables_dir, **filters):
+    return growth.revenue_bridge(_lines(spark, tables_dir, **filters))
+
+
 def revenue_restatement(spark, tables_dir, close_days=30):
     return growth.revenue_restatement(read_order_lines(spark, tables_dir), close_days)
 
@@ -159,6 +164,10 @@ def discount_cap_simulation(spark, tables_dir, cap="0.2", **filters):
     return products.discount_cap_simulation(_lines(spark, tables_dir, "category", **filters), cap)
 
 
+def discount_response(spark, tables_dir, **filters):
+    return products.discount_response(_lines(spark, tables_dir, "category", **filters))
+
+
 def product_affinity(spark, tables_dir, min_orders=2, **filters):
     return baskets.product_affinity(_lines(spark, tables_dir, **filters), min_orders)
 
@@ -204,6 +213,10 @@ def repeat_purchase_frequency(spark, tables_dir, **filters):
     return customers.repeat_purchase_frequency(_lines(spark, tables_dir, **filters))
 
 
+def lapsing_customers(spark, tables_dir, factor=3, **filters):
+    return customers.lapsing_customers(_lines(spark, tables_dir, **filters), factor)
+
+
 def customer_cohort_retention(spark, tables_dir, **filters):
     return customers.customer_cohort_retention(_lines(spark, tables_dir, **filters))
 
@@ -347,10 +360,42 @@ def load_daily_drops(spark, tables_dir, output_dir=None):
     return daily_load.load_daily_drops(read_order_lines(spark, tables_dir), _out(spark, output_dir, "daily_warehouse"))
 
 
+def _publish_fact(spark, lines, output_dir, purpose, *extra):
+    """Store the fact table of repaired ``lines``, with the columns that tell where repairs are from; returns it."""
+    fact = fact_rows(lines, *extra)
+    return warehouse.publish_table(fact, _out(spark, output_dir, purpose), purpose)
+
+
 def backfill_region(spark, tables_dir, output_dir=None):
-    """Store every line's sales region, repaired from the postal reference where the line has none."""
+    """Store the fact table with regions repaired from the postal reference; returns each line's region."""
     repaired = repaired_regions(_lines(spark, tables_dir), read_postal_areas(spark, tables_dir))
-    return warehouse.publish_table(repaired, _out(spark, output_dir, "fact_regions"), "regions")
+    fact = _publish_fact(spark, repaired, output_dir, "fact_regions", "region_source")
+    return fact.select("row_id", "region", "region_source")
+
+
+def repair_missing_ids(spark, tables_dir, output_dir=None):
+    """Store the fact table with missing customer and product ids filled in; returns each line's ids."""
+    fact = _publish_fact(spark, repaired_ids(_lines(spark, tables_dir)), output_dir, "fact_ids", "customer_source",
+                         "product_source")
+    return fact.select("row_id", "customer_id", "customer_source", "product_id", "product_source", "sales")
+
+
+def loss_risk_scores(spark, tables_dir, output_dir=None):
+    """Learn from earlier years which lines lose money, store the model, and score the latest year's lines."""
+    lines = _lines(spark, tables_dir).filter("profit IS NOT NULL")
+    latest = F.col("order_year") == lines.agg(F.max("order_year")).scalar()
+    model = warehouse.publish_table(loss_risk.learn_loss_shares(lines.filter(~latest)),
+                                    _out(spark, output_dir, "loss_model"), "loss shares")
+    scores = loss_risk.score_loss_risk(lines.filter(latest), model).filter("loss_probability IS NOT NULL")
+    return (lines.select("row_id", (F.col("profit") < 0).alias("is_loss")).join(scores, "row_id")
+                 .select("row_id", "is_loss", "loss_probability"))
+
+
+def withdraw_drop(spark, tables_dir, source_file=None, output_dir=None):
+    """Load every drop, then take a faulty one back (by default the largest); returns what that did to each of its lines."""
+    root, raw = _out(spark, output_dir, "daily_warehouse"), read_order_lines(spark, tables_dir)
+    daily_load.load_daily_drops(raw, root)
+    return daily_load.withdraw_drop(raw, root, source_file or daily_load.largest_drop(raw))
 
 
 def build_historical_star(spark, tables_dir, output_dir=None):

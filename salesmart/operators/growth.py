@@ -133,6 +133,38 @@ def revenue_restatement(raw: DataFrame, close_days: int = 30) -> DataFrame:
                   .orderBy("order_month"))
 
 
+def revenue_bridge(lines: DataFrame) -> DataFrame:
+    """What changed each year's revenue against the year before: units sold, list prices, discounts, assortment.
+
+    A line's list value is its sales before discount.  Products sold in both years explain the first three parts: had
+    only their units changed, then also their list prices, then also their discounts.  The rest of the change comes from
+    products that are new or gone, and from lines without quantity, product or list value.
+    """
+    years = lines.groupBy("order_year").agg(F.coalesce(F.sum("sales"), F.lit(0)).alias("now"))
+    in_order = Window.orderBy("order_year")
+    years = years.select("order_year", "now", F.lag("order_year").over(in_order).alias("year_before"),
+                         F.lag("now").over(in_order).alias("before"))
+    priced = lines.filter("product_id IS NOT NULL AND quantity IS NOT NULL AND sales IS NOT NULL AND discount < 1")
+    per_product = priced.groupBy("product_id", "order_year").agg(
+        F.sum("quantity").cast("double").alias("u"), F.sum(F.col("sales").cast("double") / (1 - F.col("discount").cast("double"))).alias("l"),
+        F.sum("sales").cast("double").alias("s"))
+    # A product has one row a year.
+    last = F.lag(F.struct("order_year", "u", "l", "s")).over(Window.partitionBy("product_id").orderBy("order_year"))
+    both = (per_product.withColumn("old", last).join(years.select("order_year", "year_before"), "order_year")
+            .filter("old.order_year = year_before AND u > 0 AND l > 0 AND old.u > 0 AND old.l > 0"))
+    at_old_prices, at_old_discounts = (F.col("old.s") * F.col(c) / F.col(f"old.{c}") for c in ("u", "l"))
+    effects = both.groupBy("order_year").agg(
+        F.sum(at_old_prices - F.col("old.s")).alias("volume"), F.sum(at_old_discounts - at_old_prices).alias("price"),
+        F.sum(F.col("s") - at_old_discounts).alias("discounts"))
+    parts = ["volume", "price", "discounts"]
+    bridge = years.filter("year_before IS NOT NULL").join(effects, "order_year", "left").na.fill(0.0, parts)
+    rest = (F.col("now") - F.col("before")).cast("double") - sum((F.col(part) for part in parts), F.lit(0.0))
+    return bridge.select(
+        "order_year", r2("before").alias("previous_sales"), F.round("volume", 2).alias("volume_effect"),
+        F.round("price", 2).alias("price_effect"), F.round("discounts", 2).alias("discount_effect"),
+        F.round(rest, 2).alias("assortment_effect"), r2("now").alias("current_sales")).orderBy("order_year")
+
+
 def calendar_growth(lines: DataFrame) -> DataFrame:
     """Every calendar month from the first to the last with lines, empty months as 0.
 
@@ -236,3 +268,22 @@ g AS (
 SELECT strftime(month, '%Y-%m') AS order_month, {r2s('closed')} AS closed_sales, {r2s('now')} AS current_sales,
        {r2s('now - closed')} AS change, {pcts('now - closed', 'closed')} AS change_pct, late::BIGINT AS late_line_count
 FROM g ORDER BY order_month"""
+
+REVENUE_BRIDGE_SQL = with_lines(f"""
+WITH years AS (
+    SELECT order_year, now, lag(order_year) OVER (ORDER BY order_year) AS year_before, lag(now) OVER (ORDER BY order_year) AS before
+    FROM (SELECT order_year, coalesce(sum(sales), 0) AS now FROM lines GROUP BY order_year)
+),
+p AS (
+    SELECT product_id, order_year, sum(quantity)::DOUBLE AS u, sum(sales::DOUBLE / (1 - discount::DOUBLE)) AS l, sum(sales)::DOUBLE AS s
+    FROM lines WHERE product_id IS NOT NULL AND quantity IS NOT NULL AND sales IS NOT NULL AND discount < 1 GROUP BY ALL
+),
+e AS (
+    SELECT y.order_year, sum(o.s * n.u / o.u - o.s) AS volume, sum(o.s * n.l / o.l - o.s * n.u / o.u) AS price, sum(n.s - o.s * n.l / o.l) AS discounts
+    FROM years y JOIN p n ON n.order_year = y.order_year JOIN p o ON o.order_year = y.year_before AND o.product_id = n.product_id
+    WHERE n.u > 0 AND n.l > 0 AND o.u > 0 AND o.l > 0 GROUP BY y.order_year
+)
+SELECT order_year, {r2s('before')} AS previous_sales, round(coalesce(volume, 0), 2) AS volume_effect, round(coalesce(price, 0), 2) AS price_effect,
+       round(coalesce(discounts, 0), 2) AS discount_effect,
+       round((now - before)::DOUBLE - coalesce(volume + price + discounts, 0), 2) AS assortment_effect, {r2s('now')} AS current_sales
+FROM years LEFT JOIN e USING (order_year) WHERE year_before IS NOT NULL ORDER BY order_year""")

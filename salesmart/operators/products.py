@@ -107,6 +107,30 @@ def discount_cap_simulation(lines: DataFrame, cap=Decimal("0.2")) -> DataFrame:
              .orderBy(F.asc_nulls_first("category")))
 
 
+def discount_response(lines: DataFrame) -> DataFrame:
+    """How many more units customers take at a higher discount, per category, in terms of log units.
+
+    Discounts and log quantities are compared within each product, so dear and cheap products do not blur the slope.
+    ``response`` is the slope of log quantity on discount, ``std_error`` its standard error.  Everything comes from
+    central sums per product, one partial aggregation over the lines.
+    """
+    used = F.col("discount").isNotNull() & (F.col("quantity") > 0)
+    x = F.when(used, F.col("discount").cast("double"))
+    y = F.when(used, F.log(F.col("quantity").cast("double")))
+    per_product = (lines.filter(F.col("product_id").isNotNull()).groupBy("product_id")
+                   .agg(F.max("category").alias("category"), F.count(x).alias("n"), F.min(x).alias("least"), F.max(x).alias("most"),
+                        F.regr_sxx(y, x).alias("xx"), F.regr_sxy(y, x).alias("xy"), F.regr_syy(y, x).alias("yy")))
+    varies = F.col("most") > F.col("least")
+    g = per_product.filter("n > 0").groupBy("category").agg(
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("p"), F.sum(F.when(varies, F.col("xx"))).alias("xx"),
+        F.sum(F.when(varies, F.col("xy"))).alias("xy"), F.sum("yy").alias("yy"))
+    left_over, free = F.greatest(F.col("yy") - F.col("xy") * F.col("xy") / F.col("xx"), F.lit(0.0)), F.col("n") - F.col("p") - 1
+    error = F.when(F.col("xx").isNotNull() & (free >= 1), F.sqrt(left_over / (free * F.col("xx"))))
+    return (g.select("category", F.col("n").cast("bigint").alias("line_count"), F.col("p").cast("bigint").alias("product_count"),
+                     F.round(F.col("xy") / F.col("xx"), 6).alias("response"), F.round(error, 6).alias("std_error"))
+             .orderBy(F.asc_nulls_first("category")))
+
+
 _BY_CATEGORY = "g AS (SELECT d.{a} AS {a}, sum(l.sales) AS s, sum(l.profit) AS p FROM lines l JOIN products d USING (product_id) GROUP BY d.{a})"
 
 CATEGORY_PROFITABILITY_SQL = with_lines(f"""
@@ -162,3 +186,18 @@ WITH g AS (
 SELECT category, n::BIGINT AS repriced_line_count, {r2s('s')} AS total_sales, {r2s('p')} AS total_profit, gain AS revenue_gain,
        100 * (p::DOUBLE + gain) / nullif(s::DOUBLE + gain, 0) AS simulated_margin_pct
 FROM g ORDER BY category NULLS FIRST""")
+
+DISCOUNT_RESPONSE_SQL = with_lines("""
+WITH used AS (
+    SELECT product_id, d.category, discount::DOUBLE - avg(discount::DOUBLE) OVER p AS x, ln(quantity) - avg(ln(quantity)) OVER p AS y,
+           max(discount) OVER p > min(discount) OVER p AS varies
+    FROM lines l JOIN products d USING (product_id) WHERE discount IS NOT NULL AND quantity > 0 WINDOW p AS (PARTITION BY product_id)
+),
+b AS (
+    SELECT category, CASE WHEN bool_or(varies) THEN sum(x * y) / sum(x * x) END AS b, sum(x * x) AS xx, count(*) AS n, count(DISTINCT product_id) AS p
+    FROM used GROUP BY category
+),
+e AS (SELECT b.category, sum((y - b * x) ** 2) AS ee FROM used u JOIN b ON b.category IS NOT DISTINCT FROM u.category GROUP BY b.category)
+SELECT b.category, n::BIGINT AS line_count, p::BIGINT AS product_count, round(b, 6) AS response,
+       CASE WHEN b IS NOT NULL AND n - p - 1 >= 1 THEN round(sqrt(ee / ((n - p - 1) * xx)), 6) END AS std_error
+FROM b JOIN e ON b.category IS NOT DISTINCT FROM e.category ORDER BY b.category NULLS FIRST""")

@@ -10,6 +10,7 @@ Layout under the warehouse root::
     deliveries/version=<v>/is_latest=<b>/   what the load replayed; the latest ones are the state for the next load
     rejects/version=<v>/                    this load's rejected deliveries with their reasons
     load_log/version=<v>/                   one row for each drop that was ever applied
+    withdrawn/version=<v>/                  drops that were taken back
     fact_orders, dim_customers, dim_products, dim_locations, _commits   as in ``salesmart.plans.warehouse``
 """
 
@@ -21,12 +22,16 @@ from pyspark.sql import types as T
 
 from salesmart.functions.dates import parse_mdy
 from salesmart.plans import versioned
+from salesmart.plans.model import latest_per_key
+from salesmart.plans.storage import checkpointed
 from salesmart.plans.warehouse import is_line, reject_reasons, write_star
 from salesmart.sources.tables import ORDER_LINES_SCHEMA
 
 LOG_SCHEMA = T.StructType([T.StructField("source_file", T.StringType()), *(T.StructField(name, T.LongType()) for name in (
     "row_count", "repeat_count", "rejected_count", "inserted_count", "updated_count", "removed_count"))])
 
+WITHDRAWN_SCHEMA = T.StructType([T.StructField("source_file", T.StringType())])
+
 _DELIVERIES_SCHEMA = T.StructType([*ORDER_LINES_SCHEMA.fields, T.StructField("outcome", T.StringType()),
                                    T.StructField("is_latest", T.BooleanType())])
 
@@ -74,6 +79,11 @@ def load_log(spark: SparkSession, root: str) -> DataFrame:
     return versioned.stored_table(spark, root, "load_log", LOG_SCHEMA)
 
 
+def _write_star(deliveries: DataFrame, root: str, version: int, id_limit: int = 50) -> None:
+    lines = deliveries.filter(F.col("is_latest") & is_line(id_limit)).withColumn("order_dt", parse_mdy("order_date"))
+    write_star(lines, root, version)
+
+
 def load_daily_drops(raw: DataFrame, root: str, id_limit: int = 50) -> DataFrame:
     """Apply the drops of ``raw`` that are not in the log yet, publish the warehouse, and return the whole log.
 
@@ -98,8 +108,9 @@ def load_daily_drops(raw: DataFrame, root: str, id_limit: int = 50) -> DataFrame
     rejected = replayed.filter(F.col("outcome").isin("rejected", "removed"))
     versioned.write_version(reject_reasons(rejected, id_limit), f"{root}/rejects", version)
     versioned.write_version(known.unionByName(drop_log(drops, replayed)).coalesce(1), f"{root}/load_log", version)
-    lines = replayed.filter(F.col("is_latest") & is_line(id_limit)).withColumn("order_dt", parse_mdy("order_date"))
-    write_star(lines, root, version)
+    versioned.write_version(versioned.stored_table(spark, root, "withdrawn", WITHDRAWN_SCHEMA).coalesce(1),
+                            f"{root}/withdrawn", version)
+    _write_star(replayed, root, version, id_limit)
     versioned.commit(spark, root, version, "daily load")
     return load_log(spark, root)
 
@@ -110,6 +121,60 @@ def rejected_deliveries(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/rejects").join(versions.select("version"), "version", "left_semi").drop("version")
 
 
+def largest_drop(raw: DataFrame) -> str | None:
+    """The drop with the most rows; at a tie the greatest name."""
+    row = raw.groupBy("source_file").count().orderBy(F.desc("count"), F.desc("source_file")).first()
+    return row["source_file"] if row else None
+
+
+def withdraw_drop(raw: DataFrame, root: str, source_file: str) -> DataFrame:
+    """Undo a faulty drop: publish the warehouse as if it had never come, and tell what that does to its lines.
+
+    ``raw`` has the deliveries of all drops applied so far.  Each line of the drop falls back to its latest delivery
+    from another applied drop; other lines stay.  The drop is recorded as withdrawn, so a later load leaves it out.  All of this
+    becomes visible with one commit; after a stop the drop is still there as a whole.  Withdrawing it again changes nothing.
+
+    Returns ``row_id``, ``outcome``, ``sales_before`` and ``sales_after`` for each line of the drop.  A line is
+    ``removed`` when it had no other delivery, ``returned`` when the drop had removed it, ``restored`` when an older
+    delivery is back, ``unchanged`` when a later one holds, and ``absent`` when there was none before or after.
+    """
+    spark = raw.sparkSession
+    log = load_log(spark, root)
+    gone = versioned.stored_table(spark, root, "withdrawn", WITHDRAWN_SCHEMA)
+    applied = raw.join(log.select("source_file"), "source_file", "left_semi").join(gone, "source_file", "left_anti")
+    mine = F.col("source_file") == F.lit(source_file)
+    ids = raw.filter(mine).select("row_id").distinct()
+    affected = applied.join(ids, "row_id", "left_semi")
+
+    def state(deliveries: DataFrame, name: str) -> DataFrame:
+        latest = latest_per_key(deliveries, "row_id", "loaded_at").filter(parse_mdy("order_date").isNotNull())
+        return latest.select("row_id", F.struct("loaded_at", "sales").alias(name))
+
+    # With the drop, also when it was withdrawn before.
+    before = state(raw.join(gone.filter(~mine), "source_file", "left_anti").join(ids, "row_id", "left_semi"), "before")
+    after = state(affected.filter(~mine), "after")
+    outcome = (F.when(F.col("before").isNull() & F.col("after").isNull(), "absent").when(F.col("after").isNull(), "removed")
+               .when(F.col("before").isNull(), "returned")
+               .when(F.col("before.loaded_at") == F.col("after.loaded_at"), "unchanged").otherwise("restored"))
+    result = checkpointed(ids.join(before, "row_id", "left").join(after, "row_id", "left").select(
+        "row_id", outcome.alias("outcome"), F.col("before.sales").alias("sales_before"), F.col("after.sales").alias("sales_after")))
+    if not gone.filter(mine).isEmpty():
+        return result
+
+    version = versioned.next_version(spark, root)
+    stored = versioned.stored_table(spark, root, "deliveries", _DELIVERIES_SCHEMA).filter("is_latest")
+    fallen_back = latest_per_key(affected.filter(~mine), "row_id", "loaded_at").select(
+        *ORDER_LINES_SCHEMA.names, F.lit("stored").alias("outcome"), F.lit(True).alias("is_latest"))
+    states = stored.join(ids, "row_id", "left_anti").unionByName(fallen_back)
+    versioned.write_version(states, f"{root}/deliveries", version, partition_by=["is_latest"])
+    versioned.write_version(log.coalesce(1), f"{root}/load_log", version)
+    versioned.write_version(gone.unionByName(spark.createDataFrame([(source_file,)], WITHDRAWN_SCHEMA)).coalesce(1),
+                            f"{root}/withdrawn", version)
+    _write_star(versioned.read_version(spark, f"{root}/deliveries", version, _DELIVERIES_SCHEMA), root, version)
+    versioned.commit(spark, root, version, "withdrawal")
+    return result
+
+
 LOAD_DAILY_DROPS_SQL = """
 WITH copies AS (SELECT source_file, count(*) AS row_count FROM order_lines GROUP BY source_file),
 deliveries AS (
@@ -129,3 +194,17 @@ SELECT source_file, any_value(c.row_count)::BIGINT AS row_count, (any_value(c.ro
        count(*) FILTER (WHERE valid AND had_line)::BIGINT AS updated_count,
        count(*) FILTER (WHERE NOT valid AND had_line)::BIGINT AS removed_count
 FROM replayed JOIN copies c USING (source_file) GROUP BY source_file"""
+
+WITHDRAW_DROP_SQL = """
+WITH d AS (SELECT source_file FROM order_lines GROUP BY source_file ORDER BY count(*) DESC, source_file DESC LIMIT 1),
+mine AS (SELECT DISTINCT row_id FROM order_lines WHERE source_file = (FROM d)),
+latest AS (
+    SELECT row_id, part, arg_max(struct_pack(day := order_date, sales := sales), loaded_at) AS x, max(loaded_at) AS loaded_at
+    FROM order_lines, (VALUES ('before'), ('after')) v(part)
+    WHERE row_id IN (FROM mine) AND (part = 'before' OR source_file <> (FROM d)) GROUP BY row_id, part
+),
+lines AS (SELECT * FROM latest WHERE regexp_full_match(x.day, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') AND try_strptime(x.day, '%m/%d/%Y') IS NOT NULL)
+SELECT m.row_id, CASE WHEN b.row_id IS NULL AND a.row_id IS NULL THEN 'absent' WHEN a.row_id IS NULL THEN 'removed'
+                      WHEN b.row_id IS NULL THEN 'returned' WHEN a.loaded_at = b.loaded_at THEN 'unchanged' ELSE 'restored' END AS outcome,
+       b.x.sales AS sales_before, a.x.sales AS sales_after
+FROM mine m LEFT JOIN lines b ON b.row_id = m.row_id AND b.part = 'before' LEFT JOIN lines a ON a.row_id = m.row_id AND a.part = 'after'"""

@@ -93,12 +93,12 @@ def location_rows(lines: DataFrame) -> DataFrame:
     return lines.select("country", "city", "state", "region", "postal_code").distinct()
 
 
-def fact_rows(lines: DataFrame) -> DataFrame:
-    """Fact projection of current lines: dates parsed, measures and keys copied."""
+def fact_rows(lines: DataFrame, *extra: str) -> DataFrame:
+    """Fact projection of current lines: dates parsed, measures, keys and ``extra`` columns copied."""
     return lines.select(
         "row_id", "order_id", F.col("order_dt").alias("order_date"),
         parse_mdy("ship_date").alias("ship_date"), "ship_mode", "customer_id",
-        "product_id", "sales", "quantity", "discount", "profit", "region", "loaded_at")
+        "product_id", "sales", "quantity", "discount", "profit", "region", "loaded_at", *extra)
 
 
 def backfill_region(fact: DataFrame, lines: DataFrame) -> DataFrame:
@@ -116,7 +116,7 @@ def backfill_region(fact: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def repaired_regions(lines: DataFrame, postal_areas: DataFrame) -> DataFrame:
-    """``row_id``, ``region`` and ``region_source`` of every line.
+    """``lines`` with their ``region`` filled in where it can be, and ``region_source``.
 
     A line keeps its own region (source ``line``).  Without one it takes that of
     its postal code (source ``postal_area``), if the reference files the code under
@@ -127,8 +127,32 @@ def repaired_regions(lines: DataFrame, postal_areas: DataFrame) -> DataFrame:
              .filter(F.col("area_region") == F.col("last")).drop("last"))
     source = (F.when(F.col("region").isNotNull(), F.lit("line"))
               .when(F.col("area_region").isNotNull(), F.lit("postal_area")))
-    return (lines.select("row_id", "region", "postal_code").join(areas, "postal_code", "left")
-            .select("row_id", F.coalesce("region", "area_region").alias("region"), source.alias("region_source")))
+    return (lines.join(areas, "postal_code", "left").withColumn("region_source", source)
+            .withColumn("region", F.coalesce("region", "area_region")).drop("area_region"))
+
+
+def _settled(lines: DataFrame, by: str, missing: str) -> DataFrame:
+    """Values of ``by`` whose lines carry exactly one different ``missing`` id, for lines that lack theirs."""
+    wanted = lines.filter(F.col(missing).isNull() & F.col(by).isNotNull()).select(by).distinct()
+    return (lines.filter(F.col(missing).isNotNull()).join(wanted, by, "left_semi").groupBy(by)
+            .agg(F.min(missing).alias(f"_{missing}"), F.max(missing).alias("_last"))
+            .filter(F.col(f"_{missing}") == F.col("_last")).drop("_last"))
+
+
+def repaired_ids(lines: DataFrame) -> DataFrame:
+    """``lines`` with missing customer and product ids filled in from lines that settle them, and where each id is from.
+
+    A customer is settled by the other lines of the order (``customer_source`` is ``order``), a product by lines with
+    the same product name (``product_source`` is ``name``), if these name exactly one id.  Only ids as delivered count.
+    A line's own id never changes (source ``line``); an id that stays missing has no source.
+    """
+    for missing, by, source, name in (("customer_id", "order_id", "customer_source", "order"),
+                                      ("product_id", "product_name", "product_source", "name")):
+        found = F.when(F.col(missing).isNull(), F.col(f"_{missing}"))
+        lines = (lines.join(_settled(lines, by, missing), by, "left")
+                 .withColumn(source, F.when(F.col(missing).isNotNull(), F.lit("line")).when(found.isNotNull(), F.lit(name)))
+                 .withColumn(missing, F.coalesce(missing, found)).drop(f"_{missing}"))
+    return lines
 
 
 DIM_CUSTOMERS_SQL = with_lines("""
@@ -138,3 +162,18 @@ FROM lines WHERE customer_id IS NOT NULL GROUP BY customer_id""")
 DIM_PRODUCTS_SQL = with_lines("SELECT * FROM products")
 
 DIM_LOCATIONS_SQL = with_lines("SELECT DISTINCT country, city, state, region, postal_code FROM lines")
+
+BACKFILL_REGION_SQL = with_lines("""
+WITH areas AS (SELECT postal_code, min(region) AS region FROM postal_areas GROUP BY postal_code HAVING count(DISTINCT region) = 1)
+SELECT row_id, coalesce(l.region, a.region) AS region,
+       CASE WHEN l.region IS NOT NULL THEN 'line' WHEN a.region IS NOT NULL THEN 'postal_area' END AS region_source
+FROM lines l LEFT JOIN areas a ON a.postal_code = l.postal_code""")
+
+REPAIR_MISSING_IDS_SQL = with_lines("""
+WITH orders AS (SELECT order_id, min(customer_id) AS id FROM lines GROUP BY order_id HAVING count(DISTINCT customer_id) = 1),
+names AS (SELECT product_name, min(product_id) AS id FROM lines GROUP BY product_name HAVING count(DISTINCT product_id) = 1)
+SELECT row_id, coalesce(customer_id, o.id) AS customer_id,
+       CASE WHEN customer_id IS NOT NULL THEN 'line' WHEN o.id IS NOT NULL THEN 'order' END AS customer_source,
+       coalesce(product_id, n.id) AS product_id,
+       CASE WHEN product_id IS NOT NULL THEN 'line' WHEN n.id IS NOT NULL THEN 'name' END AS product_source, sales
+FROM lines l LEFT JOIN orders o ON o.order_id = l.order_id LEFT JOIN names n ON n.product_name = l.product_name""")

@@ -105,16 +105,20 @@ def stream_drop_audit(spark: SparkSession, source: str, root: str, checkpoint: s
                       max_files: int | None = None) -> DataFrame:
     """Audit each file drop as it arrives; returns the audit table (one row per source file).
 
-    The deliveries of each batch are kept by source file, because copies of one can arrive in several batches.  Only the
-    files that a batch brings are counted again; the audit of the others is carried over.
+    The deliveries of each batch are kept by month of their load, because copies of one can arrive in several batches.  Only
+    the files that a batch brings are counted again; the audit of the others is carried over.
     """
 
     def merge(batch: DataFrame, note: str) -> None:
         # One folder per query and batch: a redone batch replaces its own, never another stream's.
         folder = f"{root}/deliveries/batch={note.replace(' ', '-')}"
-        audited_deliveries(batch).write.mode("overwrite").partitionBy("source_file").parquet(folder)
+        month = F.date_format("loaded_at", "yyyy-MM")
+        (audited_deliveries(batch).withColumn("month", month).hint("rebalance", "month")
+         .write.mode("overwrite").partitionBy("month").parquet(folder))
+        months = [row.month for row in batch.select(month.alias("month")).distinct().collect()]
         files = batch.select("source_file").distinct()
-        kept = spark.read.schema(_DELIVERY_SCHEMA).parquet(f"{root}/deliveries").join(files, "source_file", "left_semi")
+        kept = (spark.read.schema(f"{_DELIVERY_SCHEMA}, month string").parquet(f"{root}/deliveries")
+                .filter(F.col("month").isin(months)).join(files, "source_file", "left_semi"))
         stored = versioned.read_version(spark, f"{root}/audit", schema=_AUDIT_SCHEMA)
         audit = drop_audit(kept)
         if stored is not None:

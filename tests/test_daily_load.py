@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart.plans import versioned, warehouse
-from salesmart.plans.daily_load import LOAD_DAILY_DROPS_SQL, load_daily_drops, load_log, rejected_deliveries
+from salesmart.plans.daily_load import LOAD_DAILY_DROPS_SQL, load_daily_drops, load_log, rejected_deliveries, withdraw_drop
 from salesmart.plans.warehouse import published_table
 from salesmart.sources.tables import read_order_lines
 
@@ -100,3 +100,22 @@ def test_a_failed_key_check_publishes_nothing(spark, out_dir):
 
 def test_no_drops_give_an_empty_log(spark, out_dir):
     assert load_daily_drops(order_lines(spark).limit(0), out_dir).collect() == []
+
+
+def test_a_withdrawn_drop_stays_away(spark, out_dir):
+    """Without drop 2 line 1 has its old sales again, line 4 is back and line 7 is gone."""
+    raw = order_lines(spark)
+    load_daily_drops(raw, out_dir)
+    expected = [(1, "restored", 100, 50), (4, "returned", None, 40), (7, "removed", 0, None)]
+    assert log_rows(withdraw_drop(raw, out_dir, "drop2.csv")) == expected
+    after = {row.row_id: row.sales for row in published_table(spark, out_dir, "fact_orders").collect()}
+    assert after == {1: 50, 2: 100, 4: 40, 5: 50, 6: 10}
+    version = versioned.latest_version(spark, out_dir)
+    assert log_rows(withdraw_drop(raw, out_dir, "drop2.csv")) == expected
+    load_daily_drops(raw, out_dir)
+    assert versioned.latest_version(spark, out_dir) == version
+    # A made-up later drop applies to the lines as they are now.
+    later = raw.filter("row_id = 7").withColumns({"source_file": F.lit("drop3.csv"), "loaded_at": F.lit(dt.datetime(2016, 6, 1))})
+    assert ("drop3.csv", 1, 0, 0, 1, 0, 0) in log_rows(load_daily_drops(later, out_dir))
+    assert log_rows(withdraw_drop(raw, out_dir, "drop1.csv"))[0][:2] == (1, "removed")
+    assert [row.row_id for row in published_table(spark, out_dir, "fact_orders").collect()] == [7]

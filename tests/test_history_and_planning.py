@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from salesmart import jobs
 from salesmart.functions.ordering import as_of
 from salesmart.operators import baskets
-from salesmart.operators.customers import customer_cohort_retention
+from salesmart.operators.customers import customer_cohort_retention, lapsing_customers
 from salesmart.operators.forecast import revenue_forecast
-from salesmart.operators.growth import revenue_restatement
+from salesmart.operators.growth import revenue_bridge, revenue_restatement
 from salesmart.operators.products import discount_cap_simulation
 from salesmart.plans import historical_star, versioned
-from salesmart.plans.model import current_lines
+from salesmart.plans.model import current_lines, repaired_ids
 from salesmart.plans.warehouse import KeyCheckError
 from salesmart.sources.tables import CUSTOMER_UPDATES_SCHEMA, ORDER_LINES_SCHEMA, PRODUCT_LISTINGS_SCHEMA
 
@@ -170,3 +170,53 @@ def test_forecast_from_few_months_and_none(spark):
     assert len(got) == 24 and got[0][:3] == ("2016-02", True, D("0.00")) and all(row[3] >= 0 for row in got)
     assert got[0][3] == 200.0  # the mean of the only month before
     assert rows(revenue_forecast(current_lines(order_lines(spark).limit(0)))) == []
+
+
+# Silent customers and changed years
+def test_silent_customers(spark):
+    """A buys every ten days and stops for 100, B is as slow as ever, C has too few purchase days."""
+    bought = [("A", "1/1/2016"), ("A", "1/11/2016"), ("A", "1/11/2016"), ("A", "1/21/2016"), ("B", "1/1/2015"), ("B", "7/1/2015"),
+              ("B", "1/1/2016"), ("C", "1/1/2016"), ("C", "1/2/2016"), (None, "4/30/2016")]
+    raw = lines_of(spark, *(_line(i, f"O{i}", date, customer, "P", "c", "s", "West", "5", "1", "0", T2, "d.csv")
+                            for i, (customer, date) in enumerate(bought)))
+    assert rows(lapsing_customers(current_lines(raw))) == [("A", dt.date(2016, 1, 21), 3, 10.0, 100, D("20.00"))]
+    assert rows(lapsing_customers(current_lines(raw), factor=10)) == []
+
+
+def test_why_revenue_changed(spark):
+    """P sold 10 units at a list price of 10, then 20 at 12 with 25 % off; Q is new."""
+    sold = [("P", "2015", "100", 10, "0"), ("P", "2016", "180", 20, "0.25"), ("Q", "2016", "7", 1, "0")]
+    raw = lines_of(spark, *(_line(i, "O", f"1/1/{year}", "A", product, "c", "s", "West", sales, "1", discount, T2, "d.csv", quantity)
+                            for i, (product, year, sales, quantity, discount) in enumerate(sold)))
+    assert rows(revenue_bridge(current_lines(raw))) == [(2016, D("100.00"), 100.0, 40.0, -60.0, 7.0, D("187.00"))]
+
+
+def test_missing_ids_are_settled_by_other_lines(spark):
+    def line(i, order, customer, product, name):
+        return _line(i, order, "1/5/2016", customer, product, "c", "s", "West", "1", "1", "0", T1, "d.csv", name=name)
+
+    raw = lines_of(spark, line(1, "O1", "A", "P1", "Chair"), line(2, "O1", None, None, "Chair"), line(3, "O2", "A", "P2", "Desk"),
+                   line(4, "O2", "B", "P3", "Desk"), line(5, "O2", None, None, "Desk"), line(6, None, None, None, None))
+    got = repaired_ids(current_lines(raw)).select("row_id", "customer_id", "customer_source", "product_id", "product_source")
+    assert sorted(rows(got)) == [
+        (1, "A", "line", "P1", "line"), (2, "A", "order", "P1", "name"), (3, "A", "line", "P2", "line"), (4, "B", "line", "P3", "line"),
+        (5, None, None, None, None), (6, None, None, None, None)]
+
+
+def test_loss_scores_are_as_good_as_shares_by_discount(spark, tables_root):
+    """Scores of the latest year against the share of losses that each discount had before."""
+    lines = jobs._lines(spark, f"{tables_root}/sf0.01").filter("profit IS NOT NULL").select(
+        "row_id", "order_year", F.coalesce(F.col("discount").cast("string"), F.lit("none")).alias("d"), (F.col("profit") < 0).cast("int").alias("loss"))
+    last = lines.agg(F.max("order_year")).first()[0]
+    past = {row.d: row.share for row in lines.filter(F.col("order_year") < last).groupBy("d").agg(F.avg("loss").alias("share")).collect()}
+    overall = lines.filter(F.col("order_year") < last).agg(F.avg("loss")).first()[0]
+    new = {row.row_id: row for row in lines.filter(F.col("order_year") == last).collect()}
+    got = {row.row_id: row for row in jobs.loss_risk_scores(spark, f"{tables_root}/sf0.01").collect()}
+    assert set(got) == set(new) and all(row.is_loss == bool(new[i].loss) and 0 <= row.loss_probability <= 1 for i, row in got.items())
+    error = sum((row.loss_probability - row.is_loss) ** 2 for row in got.values()) / len(got)
+    assert error <= sum((past.get(row.d, overall) - row.loss) ** 2 for row in new.values()) / len(new) + 0.01
+
+
+def test_nothing_to_learn_from_gives_no_scores(spark, tmp_path):
+    order_lines(spark).filter("row_id = 5").write.parquet(f"{tmp_path}/order_lines.parquet")
+    assert rows(jobs.loss_risk_scores(spark, str(tmp_path))) == []

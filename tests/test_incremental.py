@@ -216,7 +216,8 @@ def test_missing_regions_come_from_unambiguous_postal_codes(spark):
                                   "row_id long, region string, postal_code string")
     areas = spark.createDataFrame([("1", "East"), ("1", "East"), ("2", "East"), ("2", "South"), (None, "West")],
                                   "postal_code string, region string")
-    assert sorted(map(tuple, repaired_regions(lines, areas).collect())) == [
+    got = repaired_regions(lines, areas).select("row_id", "region", "region_source")
+    assert sorted(map(tuple, got.collect())) == [
         (1, "West", "line"), (2, "East", "postal_area"), (3, None, None), (4, None, None), (5, None, None)]
 
 
