@@ -1,103 +1,40 @@
 """Language of a text by prediction by partial matching over bytes.
 
-For each language a tree of byte contexts (none, one or two bytes) counts what
-followed them in sample texts.  A byte's probability comes from the longest
-context that has seen it; each context sets aside an escape probability for
-what it hasn't seen.  The counts are frozen after learning, so the code length
-of every byte after every context is worked out once, and the language with
-the shortest code for the whole text wins.
+For each language a tree of byte contexts counts what followed them in sample texts.  A byte's
+probability comes from the longest context that has seen it; each context sets aside an escape probability
+for what it hasn't seen.  The counts are frozen after learning, and the language with the shortest code for the
+whole text wins.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from salesmart.llm.byte_contexts import ContextModel
 from salesmart.llm.tables import read_table, texts_of
 
-#: Distinct bytes with contexts of their own; the rarer ones share one symbol.
-ALPHABET = 128
-
-#: Texts are summed up in pieces of this many bytes, which bounds memory, not what is read.
-PIECE = 1 << 18
-
-
-@dataclass
-class ContextModel:
-    """Code lengths in bits: one row per (byte before last, last byte, next byte), one column per language."""
-
-    languages: list[str]
-    symbols: np.ndarray
-    bits: np.ndarray
-
-    def code_lengths(self, text: bytes) -> np.ndarray:
-        """Bits that each language's model needs for the whole text."""
-        size = self.symbols.max() + 1
-        codes = np.concatenate([np.zeros(2, np.int32), self.symbols[np.frombuffer(text, np.uint8)]])
-        total = np.zeros(len(self.languages))
-        for at in range(0, len(text), PIECE):
-            part = codes[at:at + PIECE + 2]
-            total += self.bits[(part[:-2] * size + part[1:-1]) * size + part[2:]].sum(axis=0, dtype=np.float64)
-        return total
-
-
-def _with_escape(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-    """Probabilities after each context (a row), falling back to those after the shorter context.
-
-    The escape gets as many counts as the context has seen different symbols.
-    Its share is divided among the unseen symbols alone.
-    """
-    seen = counts > 0
-    total, kinds = counts.sum(-1, keepdims=True), seen.sum(-1, keepdims=True)
-    unseen = np.where(seen, 0.0, shorter)
-    rest = unseen.sum(-1, keepdims=True)
-    escape = np.where(rest > 0, kinds, 0)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        known = counts / (total + escape)
-        return np.where(total == 0, shorter, np.where(seen, known, escape / (total + escape) * unseen / rest))
-
-
-def learn_contexts(texts: dict[str, list[bytes]], alphabet: int = ALPHABET) -> ContextModel:
-    """Learn one model per language from its sample texts."""
-    languages = sorted(texts)
-    frequency = np.bincount(np.frombuffer(b"".join(t for of in texts.values() for t in of), np.uint8), minlength=256)
-    frequent = np.sort(np.argsort(-frequency, kind="stable")[:min(alphabet, int((frequency > 0).sum()))])
-    symbols = np.zeros(256, np.int32)
-    symbols[frequent] = np.arange(1, len(frequent) + 1)
-    size = len(frequent) + 1
-    bits = np.empty((size**3, len(languages)), np.float32)
-    for column, language in enumerate(languages):
-        counts = np.zeros(size**3, np.int64)
-        for text in texts[language]:
-            codes = np.concatenate([np.zeros(2, np.int32), symbols[np.frombuffer(text, np.uint8)]])
-            np.add.at(counts, (codes[:-2] * size + codes[1:-1]) * size + codes[2:], 1)
-        two = counts.reshape(size, size, size)
-        one = two.sum(axis=0)
-        none = _with_escape(one.sum(axis=0)[None], np.full((1, size), 1 / size))
-        chances = _with_escape(two, _with_escape(one, none)[None])
-        bits[:, column] = -np.log2(chances).ravel()
-    return ContextModel(languages, symbols, bits)
-
 
 def learn_languages(documents: DataFrame, per_language: int = 200, longest: int = 20_000) -> ContextModel:
-    """Learn from ``per_language`` texts of up to ``longest`` characters of each language.
+    """Learn from ``per_language`` texts of each language.
 
     The texts are those whose ``doc_id`` has the smallest hash, so the sample is
-    the same every time.  Rows without a language or text are not learned from.
+    the same every time.  Texts of over ``longest`` characters are only taken where a language has too few others.
+    Rows without a language or text are not learned from.
     """
-    usable = documents.filter(F.col("lang").isNotNull() & F.char_length("text").between(1, longest))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    usable = documents.filter(F.col("lang").isNotNull() & (F.char_length("text") > 0))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(
+        F.char_length("text") > longest, F.xxhash64("doc_id"), "doc_id"))
     chosen = usable.select("doc_id", "lang", place.alias("place")).filter(F.col("place") <= per_language)
     ids = F.broadcast(chosen.select("doc_id").distinct())
     texts: dict[str, list[bytes]] = {}
     for row in usable.select("doc_id", "lang", "text").join(ids, "doc_id", "left_semi").toLocalIterator():
         texts.setdefault(row["lang"], []).append(row["text"].encode())
-    return learn_contexts(texts)
+    return ContextModel(texts)
 
 
 def predict_language(documents: DataFrame, model: ContextModel) -> DataFrame:
@@ -115,12 +52,10 @@ def predict_language(documents: DataFrame, model: ContextModel) -> DataFrame:
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         contexts = shared.value
         for texts in batches:
-            rows = []
-            for text in texts:
-                bits = contexts.code_lengths(text.encode())
-                best = int(bits.argmin())
-                rows.append((contexts.languages[best], 1 / np.exp2(bits[best] - bits).sum()))
-            yield pd.DataFrame(rows, columns=["lang_pred", "score"])
+            bits = contexts.code_lengths([text.encode() for text in texts])
+            least = bits.min(axis=1, keepdims=True)
+            yield pd.DataFrame({"lang_pred": np.array(contexts.languages, object)[bits.argmin(axis=1)],
+                                "score": 1 / np.exp2(least - bits).sum(axis=1)})
 
     texts = texts_of(documents)
     unknown = F.struct(F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"))

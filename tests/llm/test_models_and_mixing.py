@@ -10,7 +10,8 @@ import pytest
 from helpers import by_id, documents, invented_texts
 from pyspark.sql import functions as F
 
-from salesmart.llm.language_id import document_languages, learn_contexts, predict_language
+from salesmart.llm.byte_contexts import ContextModel
+from salesmart.llm.language_id import document_languages, learn_languages, predict_language
 from salesmart.llm.quality_classifier import document_quality, learn_quality, score_quality, train_network
 from salesmart.llm.source_mixing import mix_sources
 from salesmart.llm.vector_search import hilbert_keys, nearest_neighbours
@@ -26,12 +27,20 @@ def test_language_of_held_out_texts(spark, tables_root):
 
 
 def test_language_of_odd_texts(spark):
-    model = learn_contexts({"en": [b"the cat and the dog"], "fr": ["le chat et le chien été".encode()]})
+    model = ContextModel({"en": [b"the cat and the dog"], "fr": ["le chat et le chien été".encode()]})
     got = by_id(predict_language(documents(spark, [None, "", "123 !?", "the dog", "le chien", "漢字"]), model))
     assert [got[i][0] for i in (0, 3, 6, 9, 12)] == ["und", "und", "und", "en", "fr"]
     assert all(0 <= score <= 1 for _, score in got.values()) and got[15][0] in ("en", "fr")
-    size = model.symbols.max() + 1
-    assert np.allclose(np.exp2(-model.bits.astype(float)).reshape(size, size, size, 2).sum(axis=2), 1, atol=1e-5)
+
+
+def test_languages_of_long_texts_and_none(spark):
+    """A language whose texts are all long is learned too; no documents and no languages give defined results."""
+    rows = [(1, "the cat and the dog " * 2000, "en"), (2, "le chat et le chien " * 3, "fr"), (3, "the dog", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = learn_languages(docs)
+    assert {i: row[0] for i, row in by_id(predict_language(docs, model)).items()} == {1: "en", 2: "fr", 3: "en"}
+    assert predict_language(docs.limit(0), model).collect() == []
+    assert by_id(predict_language(docs, learn_languages(docs.limit(0))))[1] == ("und", 0.0)
 
 
 def test_quality_of_held_out_texts(spark, tables_root):
