@@ -15,9 +15,13 @@ import unicodedata
 from functools import lru_cache
 
 import regex
+from tokenizers import Tokenizer
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 
+#: Below this are the Latin letters, whose classes are the same in every version of Unicode.
+SETTLED = "\u0250"
+
 
 def vocabulary_text(path: str | None = None) -> str:
     """The tokenizer file's content; by default ``word_bpe_49k.json`` in the folder ``TOKENIZER_DIR`` names."""
@@ -52,6 +56,10 @@ class WordVocabulary:
         pattern = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self._words = regex.compile(pattern.replace("\\s", "\\p{White_Space}"))
         self._bytes = byte_symbols()
+        # The file's own rules without its vocabulary, to split the letters that Unicode versions disagree on.
+        split = {"type": "Sequence", "pretokenizers": [p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split"]}
+        self._rules = Tokenizer.from_str(json.dumps({
+            **spec, "pre_tokenizer": split, "added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}))
 
     def words(self, chunk: str) -> list[str]:
         """The lower-cased words of a chunk in order; a special string stands for itself."""
@@ -65,8 +73,9 @@ class WordVocabulary:
     def _plain_words(self, part: str) -> list[str]:
         if part.isascii():
             return self._words.findall(part.lower())
-        # Lower case goes letter by letter: a capital sigma never becomes a final one.
-        return self._words.findall(unicodedata.normalize("NFC", part).replace("Σ", "σ").lower())
+        if max(part) < SETTLED:
+            return self._words.findall(unicodedata.normalize("NFC", part).lower())
+        return [word for word, _ in self._rules.pre_tokenizer.pre_tokenize_str(self._rules.normalizer.normalize_str(part))]
 
     def byte_text(self, word: str) -> str:
         """A word with one printable character for each of its bytes."""

@@ -177,3 +177,14 @@ def test_stages_drop_copies_only_whatever_the_ids(spark):
         assert sorted(map(tuple, kept.collect()), key=lambda row: row[1]) == sorted(rows, key=lambda row: row[1])
     mixed = corpus_pipeline.mix_to_weights(spark, spark.createDataFrame(rows, docs.schema), "").collect()
     assert 17 <= len(mixed) <= 19 and {row.text for row in mixed} == set(texts)
+
+
+def test_stages_keep_columns_of_any_name_and_pass_on_nothing(spark):
+    """Extra columns carry names that the stages might use themselves."""
+    names = ["_row", "copy", "key", "document", "kept"]
+    docs = documents(spark, [f"text number {i} " * 9 for i in range(9)]).withColumns({name: F.lit(name) for name in names})
+    for name, stage in corpus_pipeline.STAGES[1:]:
+        got = stage(spark, docs, "")
+        assert stage(spark, docs.limit(0), "").collect() == []
+        if name != "encoding":
+            assert got.columns == docs.columns and got.filter(F.col("copy") == "copy").count() >= 9

@@ -15,7 +15,7 @@ from salesmart.llm.lexicon import Lexicon, compile_lexicon
 from salesmart.llm.range_coding import FrequencyTable, decode_block, decode_steps, encode_block, slots_of
 from salesmart.llm.token_counts import count_tokens
 from salesmart.llm.token_files import encode_segments, stored_documents
-from salesmart.llm.word_bpe import vocabulary_text
+from salesmart.llm.word_bpe import chunks_of, merge_pairs, vocabulary, vocabulary_text
 
 TEXTS = invented_texts()
 
@@ -84,3 +84,18 @@ def test_lexicon_finds_its_words_only():
     numbers = lexicon.numbers(words)
     assert [list(lexicon.output(n)) if n >= 0 else None for n in numbers] == [entries.get(word) for word in words]
     assert list(Lexicon(compile_lexicon({})).numbers([b"a", b""])) == [-1, -1]
+
+
+def test_every_character_is_split_as_the_library_does():
+    """All planes that hold letters or signs, assigned or not."""
+    content = vocabulary_text()
+    words, library = vocabulary(content), Tokenizer.from_str(content)
+    characters = [chr(i) for i in (*range(0x33500), *range(0xE0000, 0xE0200)) if not 0xD800 <= i < 0xE000]
+    texts = [f"a{char}b{char} {char}" for char in characters]
+    for text, encoding in zip(texts, library.encode_batch(texts, add_special_tokens=False)):
+        ids = []
+        for word in (word for chunk in chunks_of(text) for word in words.words(chunk)):
+            symbols = words.symbols(word)
+            merge_pairs(symbols, words.ranks)
+            ids += [words.ids[symbol] for symbol in symbols if symbol]
+        assert ids == encoding.ids, hex(ord(text[1]))
