@@ -33,39 +33,40 @@ def filter_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def _with_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """``docs`` with a key of its own for each row, ``_row``: the ``doc_id`` if all differ and none is NULL, else a number.
+    """Each row as a struct, ``document``, with a ``key`` of its own: the ``doc_id`` if all differ and none is NULL, else a number.
 
     Numbers are stored with the rows, so that every later read finds the same.
     """
+    document = F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("document")
     rows = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows"))
     if rows.filter("rows > 1 or doc_id is null").isEmpty():
-        return docs.withColumn("_row", F.col("doc_id"))
+        return docs.select(F.col("doc_id").alias("key"), document)
     path = new_work_dir(spark, "keyed_documents")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    docs.select(F.monotonically_increasing_id().alias("key"), document).write.parquet(path)
     return spark.read.parquet(path)
 
 
 def _by_key(keyed: DataFrame) -> DataFrame:
     """The documents with their key as ``doc_id``."""
-    return keyed.select(F.col("_row").alias("doc_id"), "text", "source")
+    return keyed.select(F.col("key").alias("doc_id"), "document.text", "document.source")
 
 
 def _kept(keyed: DataFrame, groups: DataFrame) -> DataFrame:
     """The documents that ``groups`` (by key) does not drop."""
-    dropped = groups.filter("not kept").select(F.col("doc_id").alias("_row"))
-    return keyed.join(dropped, "_row", "left_anti").drop("_row")
+    dropped = groups.filter("not kept").select(F.col("doc_id").alias("key"))
+    return keyed.join(dropped, "key", "left_anti").select("document.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of all those whose texts are equal but for white space; all empty texts are equal."""
     keyed = _with_keys(spark, docs)
-    return _kept(keyed, exact_duplicates(_by_key(keyed))).select(docs.columns)
+    return _kept(keyed, exact_duplicates(_by_key(keyed)))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates; texts without words are in no group."""
     keyed = _with_keys(spark, docs)
-    return _kept(keyed, near_duplicates(_by_key(keyed))).select(docs.columns)
+    return _kept(keyed, near_duplicates(_by_key(keyed)))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -74,9 +75,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     Documents of no words are not taken.
     """
     keyed = _with_keys(spark, docs)
-    copies = mix_sources(_by_key(keyed)).select(F.col("doc_id").alias("_row"), F.explode("copies").alias("copy"))
+    copies = mix_sources(_by_key(keyed)).select(F.col("doc_id").alias("key"), F.explode("copies").alias("copy"))
     order = ["copy.shard", "copy.place"]
-    return keyed.join(copies, "_row").repartitionByRange(*order).sortWithinPartitions(*order).select(docs.columns)
+    return keyed.join(copies, "key").repartitionByRange(*order).sortWithinPartitions(*order).select("document.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
