@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.lexicon import Lexicon, compile_lexicon
 from salesmart.llm.tables import read_table, texts_of
-from salesmart.llm.word_bpe import WordVocabulary, chunks_of, merge_pairs, vocabulary, vocabulary_text
+from salesmart.llm.word_bpe import WordVocabulary, chunks_of, merge_pairs, merge_short, vocabulary, vocabulary_text
 
 #: A word is frequent if it makes up at least one in so many of all words, so there are no more
 #: frequent words than that.  Any other word is merged: this bounds memory and not what is encoded.
@@ -27,6 +27,9 @@ FREQUENT_ONE_IN = 50_000
 #: A Python process keeps the ids of the latest chunks and words: at least so many of each, at most twice as many.
 KEPT_CHUNKS, KEPT_WORDS = 200_000, 350_000
 
+#: Words of up to this many symbols are merged by the method for short ones.
+SHORT = 40
+
 #: So many texts are looked up together and returned in one Arrow batch.
 TEXTS_TOGETHER = 256
 
@@ -36,6 +39,8 @@ def merged_ids(words: WordVocabulary, word: str) -> list[int]:
     if word in words.special:
         return [words.special[word]]
     symbols = words.symbols(word)
+    if len(symbols) <= SHORT:
+        return [words.ids[symbol] for symbol in merge_short(symbols, words.ranks)]
     merge_pairs(symbols, words.ranks)
     return [words.ids[symbol] for symbol in symbols if symbol is not None]
 

@@ -79,6 +79,8 @@ class WordVocabulary:
 
     def byte_text(self, word: str) -> str:
         """A word with one printable character for each of its bytes."""
+        if word.isascii() and word.isprintable():
+            return word
         return "".join(map(self._bytes.__getitem__, word.encode()))
 
     def symbols(self, word: str) -> list[str]:
@@ -124,3 +126,18 @@ def merge_pairs(symbols: list[str | None], ranks: dict[tuple[str, str], int]) ->
         if (h := before[i]) >= 0 and (r := rank((symbols[h], symbols[i]))) is not None:
             heapq.heappush(heap, (r, h))
     return merges
+
+
+def merge_short(symbols: list[str], ranks: dict[tuple[str, str], int]) -> list[str]:
+    """The symbols that stay after merging, like ``merge_pairs``; takes the time of n squared, but is faster for short words."""
+    rank, never = ranks.get, len(ranks)
+    pairs = [rank(pair, never) for pair in zip(symbols, symbols[1:])]
+    while pairs and (lowest := min(pairs)) < never:
+        i = pairs.index(lowest)
+        symbols[i] += symbols.pop(i + 1)
+        del pairs[i]
+        if i:
+            pairs[i - 1] = rank((symbols[i - 1], symbols[i]), never)
+        if i < len(pairs):
+            pairs[i] = rank((symbols[i], symbols[i + 1]), never)
+    return symbols

@@ -15,7 +15,7 @@ from salesmart.llm.lexicon import Lexicon, compile_lexicon
 from salesmart.llm.range_coding import FrequencyTable, decode_block, decode_steps, encode_block, slots_of
 from salesmart.llm.token_counts import count_tokens
 from salesmart.llm.token_files import encode_segments, stored_documents
-from salesmart.llm.word_bpe import chunks_of, merge_pairs, vocabulary, vocabulary_text
+from salesmart.llm.word_bpe import chunks_of, merge_pairs, merge_short, vocabulary, vocabulary_text
 
 TEXTS = invented_texts()
 
@@ -99,3 +99,11 @@ def test_every_character_is_split_as_the_library_does():
             merge_pairs(symbols, words.ranks)
             ids += [words.ids[symbol] for symbol in symbols if symbol]
         assert ids == encoding.ids, hex(ord(text[1]))
+
+
+def test_short_and_long_words_merge_alike():
+    words = vocabulary(vocabulary_text())
+    for word in {word for text in TEXTS for chunk in chunks_of(text or "") for word in words.words(chunk)} - set(words.special):
+        symbols = words.symbols(word)
+        merge_pairs(symbols, words.ranks)
+        assert merge_short(words.symbols(word), words.ranks) == [symbol for symbol in symbols if symbol]
