@@ -7,7 +7,9 @@ Equal strings of ``LENGTH`` bytes are found by sorting suffixes, on many machine
    occur once in all documents are dropped; they are counted as packed numbers.
 2. The stretches of text behind the other names are shuffled by name.  Each task
    sorts the suffixes of its stretches and finds, for every string, the
-   smallest ``doc_id`` that has it.
+   smallest ``doc_id`` that has it.  A name that very many documents share would
+   fill one task.  Its strings are compared where they are cut first, and only
+   the smallest ``doc_id`` of each goes on, under a name made of the whole string.
 3. Documents meet their repeated stretches again and lose the bytes they cover.
 """
 
@@ -61,8 +63,20 @@ def _short(names: np.ndarray) -> np.ndarray:
     return names & np.uint64((1 << 40) - 1)
 
 
-def _repeated_names(documents: DataFrame, buckets: int) -> DataFrame:
-    """Per team of documents (``team``) the packed names in it that occur twice or more in all documents."""
+def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which of ``values`` are in ``known``, which is sorted."""
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values if len(known) else np.zeros(len(values), bool)
+
+
+#: Of equal names in a team and batch, two are counted and then one in so many.
+COUNTED = 16
+
+
+def _repeated_names(documents: DataFrame, buckets: int, crowd: int) -> DataFrame:
+    """Per team of documents (``team``) the packed names in it that occur twice or more in all documents.
+
+    ``data`` has all of them, ``crowded`` those counted more than ``crowd`` times.
+    """
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compress = zstandard.ZstdCompressor(level=1).compress
@@ -73,10 +87,10 @@ def _repeated_names(documents: DataFrame, buckets: int) -> DataFrame:
             bucket = (names % np.uint64(buckets)).astype(np.int64)
             order = np.lexsort((names, teams, bucket))
             bucket, teams, names = bucket[order], teams[order], names[order]
-            # Of equal names in a team two are enough.
-            third = np.zeros(len(names), bool)
-            third[2:] = (names[2:] == names[:-2]) & (teams[2:] == teams[:-2])
-            bucket, teams, names = bucket[~third], teams[~third], names[~third]
+            first = np.flatnonzero(np.append(True, (np.diff(names) != 0) | (np.diff(teams) != 0))[:len(names)])
+            copy = np.arange(len(names)) - np.repeat(first, np.diff(np.append(first, len(names))))
+            counted = (copy < 2) | (copy % COUNTED == 0)
+            bucket, teams, names = bucket[counted], teams[counted], names[counted]
             at = np.flatnonzero(np.diff(bucket, prepend=-1))
             if len(at):
                 yield pa.RecordBatch.from_arrays([
@@ -90,16 +104,21 @@ def _repeated_names(documents: DataFrame, buckets: int) -> DataFrame:
             names = _unpacked(b"".join(table["data"].to_pylist()))
             teams = np.frombuffer(b"".join(map(unpack, table["teams"].to_pylist())), "<i4")
             _, inverse, counts = np.unique(names, return_inverse=True, return_counts=True)
-            often = np.flatnonzero(counts[inverse] > 1)
+            counts = counts[inverse]
+            often = np.flatnonzero(counts > 1)
             often = often[np.argsort(teams[often], kind="stable")]
             at = np.flatnonzero(np.diff(teams[often], prepend=-1))
             if len(at):
+                parts = np.split(often, at[1:])
                 yield pa.RecordBatch.from_arrays([
                     pa.array(teams[often[at]], pa.int64()),
-                    pa.array([_packed(part) for part in np.split(names[often], at[1:])])], names=["team", "data"])
+                    pa.array([_packed(names[part]) for part in parts]),
+                    pa.array([_packed(np.unique(names[part[counts[part] > crowd]])) for part in parts])],
+                    names=["team", "data", "crowded"])
 
     rows = documents.mapInArrow(collect, "bucket long, teams binary, data binary")
-    return rows.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(repeated, "team long, data binary")
+    return rows.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
+        repeated, "team long, data binary, crowded binary")
 
 
 class _Parcels:
@@ -108,20 +127,56 @@ class _Parcels:
     COLUMNS = {"names": "<u8", "doc_ids": "<i8", "starts": "<i4", "sizes": "<i4", "text": "u1"}
 
     def __init__(self, buckets: int):
-        self._buckets, self._parts, self.size = buckets, [], 0
+        self._buckets, self._parts, self._crowded, self.size = buckets, [], [], 0
 
     def add(self, doc_id: int, text: bytes, names: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
         """Add the stretches of one document."""
         self._parts.append((doc_id, text, names, starts, ends + LENGTH - 1 - starts))
         self.size += int(self._parts[-1][4].sum())
 
-    def add_copy(self, doc_id: int, size: int) -> None:
-        """Add a document that is covered from end to end: no text, and its size below zero."""
-        self._parts.append((doc_id, b"", np.array([doc_id], np.int64).view(np.uint64), np.array([0]), np.array([-size])))
+    def add_crowded(self, doc_id: int, text: bytes, names: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        """Add stretches of one document whose names very many documents share."""
+        self._crowded.append((doc_id, text, names, starts, ends + LENGTH - 1))
+        self.size += int((ends + LENGTH - 1 - starts).sum())
+
+    def add_covered(self, doc_id: int, start: int, end: int) -> None:
+        """Add a range that a smaller ``doc_id`` is known to cover: no text, and its size below zero."""
+        self._parts.append((doc_id, b"", np.array([doc_id], np.int64).view(np.uint64), np.array([start]), np.array([start - end])))
         self.size += LENGTH
 
+    def _thin_out(self) -> None:
+        """Compare the crowded stretches with each other; send on each string of the smallest ``doc_id`` that has it."""
+        parts, self._crowded = self._crowded, []
+        names, starts, ends = (np.concatenate([part[i] for part in parts]) for i in (2, 3, 4))
+        part = np.repeat(np.arange(len(parts)), [len(some[2]) for some in parts])
+        ids = np.array([some[0] for some in parts])[part]
+        covered, left = [], []
+        for some in _by_name(names):
+            stretches = [parts[i][1][start:end] for i, start, end in zip(part[some].tolist(), starts[some].tolist(), ends[some].tolist())]
+            row, within, taken = strings_taken(ids[some], stretches)
+            row = some[row]
+            at = starts[row] + within
+            covered.append((part[row[taken]], *_unbroken(row[taken], at[taken])))
+            left.append((part[row[~taken]], at[~taken]))
+        owner, start, end = join_ranges(np.concatenate([of[first] for of, first, _, _ in covered]),
+                                        *(np.concatenate([some[i] for some in covered]) for i in (2, 3)))
+        for i, begin, stop in zip(owner.tolist(), start.tolist(), end.tolist()):
+            self.add_covered(parts[i][0], begin, stop)
+        owner, start = map(np.concatenate, zip(*left))
+        order = np.lexsort((start, owner))
+        owner, start = owner[order], start[order]
+        first = np.flatnonzero(np.diff(owner, prepend=-1))
+        for i, some in zip(owner[first].tolist(), np.split(start, first[1:])):
+            doc_id, text = parts[i][:2]
+            names = whole_names(text, some)
+            # A long row of one character is one string over and over: it stays in one piece.
+            begins = np.append(True, (np.diff(names) != 0) | (np.diff(some) != 1))
+            self.add(doc_id, text, names[begins], some[begins], some[np.append(begins[1:], True)] + 1)
+
     def send(self) -> pa.RecordBatch:
         """One row per bucket with everything added since the last time."""
+        if self._crowded:
+            self._thin_out()
         names, starts, sizes = (np.concatenate([part[i] for part in self._parts]) for i in (2, 3, 4))
         ids = np.repeat([part[0] for part in self._parts], [len(part[2]) for part in self._parts])
         pieces = [text[at:at + size] for _, text, _, begin, length in self._parts
@@ -150,6 +205,31 @@ class _Parcels:
 PARCEL = 1 << 24
 
 
+#: Stretches that are sorted together; those of one name always are.
+SORTED_TOGETHER = 20_000
+
+
+def _by_name(names: np.ndarray) -> Iterator[np.ndarray]:
+    """The places of ``names`` in parts that can be sorted together."""
+    order = np.argsort(names, kind="stable")
+    bounds = np.append(np.flatnonzero(np.diff(names[order])) + 1, len(order))
+    at = 0
+    while at < len(order):
+        end = bounds[min(np.searchsorted(bounds, at + SORTED_TOGETHER), len(bounds) - 1)]
+        yield order[at:end]
+        at = end
+
+
+def whole_names(text: bytes, starts: np.ndarray) -> np.ndarray:
+    """A name for each string of ``LENGTH`` bytes at ``starts``, made of all its bytes."""
+    words = np.ndarray(len(text) - 7, "<u8", text, strides=(1,))
+    names = np.zeros(len(starts), np.uint64)
+    for offset in [*range(0, LENGTH - 8, 8), LENGTH - 8]:
+        names = (names ^ words[starts + offset]) * np.uint64(0x9E3779B97F4A7C15)
+        names ^= names >> np.uint64(32)
+    return names
+
+
 def _stretches(documents: DataFrame, repeated: DataFrame, buckets: int) -> DataFrame:
     """The text behind every repeated name, in parcels by ``bucket``.
 
@@ -159,43 +239,45 @@ def _stretches(documents: DataFrame, repeated: DataFrame, buckets: int) -> DataF
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor().decompress
-        team, parts, known, last = None, [], None, None
+        none = np.zeros(0, np.uint64)
+        team, parts, known, crowded, last = None, [], None, none, None
         parcels = _Parcels(buckets)
         for batch in batches:
-            for of, doc_id, data in zip(batch["team"].to_pylist(), batch["doc_id"].to_pylist(), batch["data"]):
+            for of, doc_id, data, busy in zip(batch["team"].to_pylist(), batch["doc_id"].to_pylist(), batch["data"],
+                                              batch["crowded"]):
                 if of != team:
                     team, parts, known, last = of, [], None, None
                 if doc_id is None:  # names of the team come before its documents
-                    parts.append(_unpacked(data.as_py()))
+                    parts.append((_unpacked(data.as_py()), _unpacked(busy.as_py())))
                     continue
                 if known is None:
-                    known = np.unique(np.concatenate([np.zeros(0, np.uint64), *parts]))
+                    known, crowded = (np.unique(np.concatenate(some)) for some in zip((none, none), *parts))
                 text = unpack(data.as_py())
                 if text == last and len(text) >= LENGTH:
-                    parcels.add_copy(doc_id, len(text))
+                    parcels.add_covered(doc_id, 0, len(text))
                     continue
                 last = text
                 names, starts, ends = name_runs(text)
-                if not len(known) or not len(names):
-                    continue
                 short = _short(names)
-                there = known[np.minimum(np.searchsorted(known, short), len(known) - 1)] == short
-                if there.any():
-                    parcels.add(doc_id, text, names[there], starts[there], ends[there])
+                many = _among(short, crowded)
+                few = _among(short, known) & ~many
+                for some, add in ((few, parcels.add), (many, parcels.add_crowded)):
+                    if some.any():
+                        add(doc_id, text, names[some], starts[some], ends[some])
                 if parcels.size >= PARCEL:
                     yield parcels.send()
         if parcels.size:
             yield parcels.send()
 
     rows = repeated.select("team", F.lit(None).cast("long").alias("digest"), F.lit(None).cast("long").alias("doc_id"),
-                           "data").unionByName(documents)
+                           "data", "crowded").unionByName(documents, allowMissingColumns=True)
     return (rows.repartition("team")
             .sortWithinPartitions(F.asc("team"), F.asc_nulls_first("digest"), F.asc_nulls_first("doc_id"))
             .mapInArrow(cut, "bucket long, " + ", ".join(f"{name} binary" for name in _Parcels.COLUMNS)))
 
 
-def covered_bytes(doc_ids: np.ndarray, starts: np.ndarray, stretches: list[bytes]) -> tuple[np.ndarray, ...]:
-    """Byte ranges (row, start, end) whose strings a smaller ``doc_id`` has too, among some stretches of text."""
+def strings_taken(doc_ids: np.ndarray, stretches: list[bytes]) -> tuple[np.ndarray, ...]:
+    """All strings of some stretches of text: their row, their place within it, and whether a smaller ``doc_id`` has them too."""
     numbers: dict[bytes, int] = {}
     of = np.array([numbers.setdefault(stretch, len(numbers)) for stretch in stretches])
     text = np.frombuffer(b"".join(numbers), np.uint8)
@@ -210,20 +292,18 @@ def covered_bytes(doc_ids: np.ndarray, starts: np.ndarray, stretches: list[bytes
     owners = np.repeat(smallest, counts)
     groups = np.flatnonzero(np.diff(group, prepend=-1))
     owners[order] = np.repeat(np.minimum.reduceat(owners[order], groups), np.diff(np.append(groups, len(group))))
-    # Back to every stretch, as runs of starts that someone else owns.
     length = counts[of]
     row = np.repeat(np.arange(len(of)), length)
     within = np.arange(len(row)) - np.repeat(np.cumsum(length) - length, length)
-    taken = owners[first[of][row] + within] < doc_ids[row]
-    row, within = row[taken], within[taken]
-    begins = np.ones(len(row), bool)
-    begins[1:] = (np.diff(row) != 0) | (np.diff(within) != 1)
-    ends = np.append(begins[1:], True)[:len(row)]
-    return row[begins], starts[row[begins]] + within[begins], starts[row[begins]] + within[ends] + LENGTH
+    return row, within, owners[first[of][row] + within] < doc_ids[row]
 
 
-#: Stretches that are sorted together; those of one name always are.
-SORTED_TOGETHER = 20_000
+def _unbroken(row: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Strings that follow each other in a row, as ranges: the place of the first string, and the bytes from start to end."""
+    begins = np.ones(len(row), bool)
+    begins[1:] = (np.diff(row) != 0) | (np.diff(start) != 1)
+    ends = np.append(begins[1:], True)[:len(row)]
+    return np.flatnonzero(begins), start[begins], start[ends] + LENGTH
 
 
 def _covered(parcels: DataFrame, homes: int) -> DataFrame:
@@ -232,19 +312,16 @@ def _covered(parcels: DataFrame, homes: int) -> DataFrame:
     def ranges(columns: dict[str, np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         names, ids, starts, sizes = (columns[name] for name in ("names", "doc_ids", "starts", "sizes"))
         copies = sizes < 0
-        yield ids[copies], starts[copies], -sizes[copies]
+        yield ids[copies], starts[copies], starts[copies] - sizes[copies]
         text, ends = columns["text"].tobytes(), np.cumsum(np.maximum(sizes, 0, dtype=np.int64))
-        order = np.flatnonzero(~copies)
-        order = order[np.argsort(names[order], kind="stable")]
-        bounds = np.append(np.flatnonzero(np.diff(names[order])) + 1, len(order))
-        at = 0
-        while at < len(order):
-            end = bounds[min(np.searchsorted(bounds, at + SORTED_TOGETHER), len(bounds) - 1)]
-            some = order[at:end]
+        open_ = np.flatnonzero(~copies)
+        for some in _by_name(names[open_]):
+            some = open_[some]
             stretches = [text[e - size:e] for e, size in zip(ends[some].tolist(), sizes[some].tolist())]
-            row, start, stop = covered_bytes(ids[some], starts[some], stretches)
-            yield ids[some][row], start, stop
-            at = end
+            row, within, taken = strings_taken(ids[some], stretches)
+            row = some[row[taken]]
+            first, start, stop = _unbroken(row, starts[row] + within[taken])
+            yield ids[row[first]], start, stop
 
     def send(found: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         """One row per home with the ranges of its documents, those that touch or overlap joined."""
@@ -305,7 +382,7 @@ def home_column(doc_id: Column, homes: int) -> Column:
     return F.shiftrightunsigned(mixed, 1) % homes
 
 
-def remove_repeated_passages(documents: DataFrame) -> DataFrame:
+def remove_repeated_passages(documents: DataFrame, crowd: int = 1_000) -> DataFrame:
     """Every document without the passages that a document with a smaller ``doc_id`` has too.
 
     Texts count as UTF-8 bytes.  A byte goes if it lies in a string of 50 bytes
@@ -314,7 +391,8 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     removed bytes) and ``kept`` (the bytes that stay, joined).  A NULL text counts
     as empty; repeats within one document stay; an empty table gives an empty
     result.  ``doc_id`` must be unique and not NULL; other columns but ``text`` are
-    ignored.
+    ignored.  Passages that more than about ``crowd`` documents share are thinned out
+    before they are shuffled; the result is the same for every ``crowd``.
     """
     spark = documents.sparkSession
     teams = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -330,7 +408,7 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
 
     plain = texts.select("team", F.encode("text", "UTF-8").alias("data"))
     packed = texts.select("team", "digest", "doc_id", pack("text").alias("data"))
-    covered = _covered(_stretches(packed, _repeated_names(plain, teams), teams), teams)
+    covered = _covered(_stretches(packed, _repeated_names(plain, teams, crowd), teams), teams)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor().decompress

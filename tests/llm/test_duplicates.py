@@ -50,9 +50,11 @@ def test_near_copies(spark):
 
 
 def test_repeated_passages(spark):
+    line = "Everyone may copy this line, which was made up for the test, and pass it on unchanged. "
+    texts = TEXTS + [f"{'-' * i * 7}{line}{i}{line[i:]}" for i in range(40)]
     seen: dict[bytes, int] = {}
     want = {}
-    for i, text in enumerate(TEXTS):
+    for i, text in enumerate(texts):
         data = (text or "").encode()
         gone = [False] * len(data)
         for start in range(len(data) - 49):
@@ -61,8 +63,9 @@ def test_repeated_passages(spark):
         kept = bytes(byte for byte, out in zip(data, gone) if not out)
         runs = sum(out and not before for before, out in zip([False, *gone], gone))
         want[i * 3] = (len(data), sum(gone), runs, kept)
-    got = by_id(remove_repeated_passages(documents(spark, TEXTS)))
-    assert {i: (*row[:3], bytes(row[3])) for i, row in got.items()} == want
+    for crowd in (1_000, 5, 1):  # from no shared passage thinned out to all of them
+        got = by_id(remove_repeated_passages(documents(spark, texts), crowd))
+        assert {i: (*row[:3], bytes(row[3])) for i, row in got.items()} == want
 
 
 def test_empty_tables(spark):
