@@ -12,6 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.plans.storage import new_work_dir
+
 
 @lru_cache(maxsize=1)
 def _ship_package(spark: SparkSession, application: str) -> None:
@@ -39,6 +41,17 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def written(frame: DataFrame) -> DataFrame:
+    """``frame`` written as a table in the shared checkpoint folder and read again.
+
+    This cuts its lineage like a checkpoint.  Spark also learns its true size, where
+    the estimate for a checkpoint of joined checkpoints grows with every round of a loop.
+    """
+    path = new_work_dir(frame.sparkSession, "steps")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def texts_of(documents: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` (never NULL) alone, so other columns of the input can have any name."""
     ship_package(documents.sparkSession)
