@@ -9,9 +9,10 @@
 3. Within a cluster full shingle sets decide, and the links that hold are
    followed to connected components.
 
-Lists and clusters of any size are split into blocks, and each pair of blocks is
-compared in one task.  A comparison starts from one member and drops all it
-reaches, so it yields fewer links than members, never all pairs.
+Lists and clusters of any size are split into parts.  All parts are compared with
+the first one, each in a task of its own, and then only what is still apart with
+the rest.  A comparison starts from one member and drops all it reaches, so it
+yields fewer links than members, never all pairs.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm.components import connected_components
-from salesmart.llm.tables import read_table, texts_of, whole_keys
+from salesmart.llm.tables import read_table, texts_of, whole_keys, written
 from salesmart.plans.storage import checkpointed
 
 #: Minimum hashes in a signature, and how many must agree.  Two sets with a similarity
@@ -111,18 +112,8 @@ def _set_links(rows: pa.Table) -> Iterator[tuple[int, int]]:
     return _spanning_links(len(rows), alike)
 
 
-def _linked(rows: DataFrame, key: str, weight: Column, block: int,
-            links: Callable[[pa.Table], Iterator[tuple[int, int]]]) -> DataFrame:
-    """``a`` and ``b`` (ids) for enough links to connect what is alike among rows with the same ``key``.
-
-    Keys whose summed ``weight`` exceeds ``block`` are split, and every two parts
-    meet in a task of their own.
-    """
-    parts = rows.groupBy(key).agg(F.ceil(F.sum(weight) / block).cast("int").alias("parts"), F.count(F.lit(1)).alias("n"))
-    dealt = rows.join(parts.filter("n > 1").drop("n"), key).withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
-    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    meeting = (dealt.withColumn("other", other).withColumn("task", F.xxhash64(
-        key, F.least("part", "other"), F.greatest("part", "other"))).drop(key, "parts", "part", "other"))
+def _compared(rows: DataFrame, links: Callable[[pa.Table], Iterator[tuple[int, int]]]) -> DataFrame:
+    """``a`` and ``b`` (ids) for enough links to connect what is alike among rows with the same ``task``."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_keys(batches, "task"):
@@ -133,18 +124,61 @@ def _linked(rows: DataFrame, key: str, weight: Column, block: int,
             a, b = zip(*found) if found else ((), ())
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
-    return (meeting.repartition("task").sortWithinPartitions("task").mapInArrow(compare, "a long, b long").distinct())
+    return rows.repartition("task").sortWithinPartitions("task").mapInArrow(compare, "a long, b long").distinct()
+
 
+def _connected(rows: DataFrame, block: int, content: Callable[[DataFrame], DataFrame],
+               links: Callable[[pa.Table], Iterator[tuple[int, int]]]) -> DataFrame:
+    """``node`` and ``component`` of the ids that are alike to another with the same ``key``, links followed over all keys.
 
-def _loose_links(classes: DataFrame) -> DataFrame:
-    """Links between classes (``id``, ``signature``) whose signatures agree in ``MATCHES`` coordinates or more."""
+    ``rows`` has ``key``, ``id`` and ``weight``; ``content`` adds what ``links``
+    compares.  Keys whose weight exceeds ``block`` are split into parts.  First all
+    parts of a key meet part 0, which connects most of what is alike.  Then only ids
+    outside the key's largest group meet the whole key again, so the work for a large
+    group of copies grows with its size, not with its square.
+    """
+    def compared(dealt: DataFrame) -> DataFrame:
+        met = content(dealt.filter(F.size("meets") > 0)).withColumn("meets", F.explode("meets"))
+        task = F.xxhash64("key", F.least("part", "meets"), F.greatest("part", "meets"))
+        return written(_compared(met.withColumn("task", task).drop("key", "part", "meets"), links))
+
+    def part(parts: str) -> Column:
+        return F.pmod(F.xxhash64("id"), F.col(parts)).cast("int")
+
+    keys = rows.groupBy("key").agg(F.ceil(F.sum("weight") / block).cast("int").alias("parts"), F.count(F.lit(1)).alias("n"))
+    dealt = written(rows.join(keys.filter("n > 1").drop("n"), "key").withColumn("part", part("parts")))
+    last = F.col("parts") - 1
+    meets = F.when(F.col("part") == 0, F.sequence(F.least(F.lit(1), last), last)).otherwise(F.array(F.lit(0)))
+    groups = connected_components(compared(dealt.select("key", "id", "part", meets.alias("meets"))))
+
+    # Two parts have met each other already.
+    split = (dealt.filter("parts > 2").join(groups.withColumnRenamed("node", "id"), "id", "left")
+             .withColumn("component", F.coalesce("component", "id")))
+    sizes = split.groupBy("key", "component").agg(F.sum("weight").alias("weight"))
+    largest = sizes.groupBy("key").agg(
+        F.max_by("component", F.struct("weight", "component")).alias("largest"),
+        F.ceil((F.sum("weight") - F.max("weight")) / block).cast("int").alias("others")).filter("others > 0")
+    inside = F.col("component") == F.col("largest")
+    end = F.col("parts") + F.col("others") - 1
+    again = written(split.join(largest, "key").select(
+        "key", "id", F.when(inside, F.col("part")).otherwise(F.col("parts") + part("others")).alias("part"),
+        F.sequence(F.when(inside, F.col("parts")).otherwise(0), end).alias("meets")))
+    if again.isEmpty():
+        return groups
+    known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    return connected_components(known.unionByName(compared(again)))
+
+
+def _loose_clusters(classes: DataFrame) -> DataFrame:
+    """``node`` and ``component`` of classes (``id``, ``signature``) whose signatures agree in ``MATCHES`` coordinates or more."""
     posted = classes.select("id", F.explode("signature").alias("value"))
     shared = posted.groupBy("value").agg(F.count(F.lit(1)).alias("posts")).filter("posts > 1")
     lists = (posted.join(shared, "value").groupBy("id")
              .agg(F.sort_array(F.collect_list(F.struct("posts", "value"))).alias("pairs")).filter(F.size("pairs") >= MATCHES))
     rarest = F.slice("pairs", 1, F.size("pairs") - (MATCHES - 1))
-    prefix = lists.select("id", F.explode(rarest).alias("pair")).select("id", F.col("pair.value").alias("value"))
-    return _linked(prefix.join(classes, "id"), "value", F.lit(1), BLOCK_SIGNATURES, _signature_links)
+    prefix = lists.select("id", F.explode(rarest).alias("pair")).select(
+        F.col("pair.value").alias("key"), "id", F.lit(1).alias("weight"))
+    return _connected(prefix, BLOCK_SIGNATURES, lambda rows: rows.join(classes, "id"), _signature_links)
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -178,11 +212,14 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     sketches = checkpointed(texts.select("doc_id", sketch("text").alias("s")).select("doc_id", "s.*"))
     classes = checkpointed(sketches.filter("n_shingles > 0").groupBy("digest", "n_shingles", "signature")
                            .agg(F.min("doc_id").alias("id")))
-    clusters = connected_components(_loose_links(classes.select("id", "signature")))
-    members = (texts.withColumnRenamed("doc_id", "id").join(clusters.withColumnRenamed("node", "id"), "id")
-               .select("id", "component", shingle_bytes("text").alias("shingles")))
-    links = _linked(members, "component", F.octet_length("shingles") / 8, BLOCK_SHINGLES, _set_links)
-    groups = connected_components(links).withColumnRenamed("node", "id")
+    clusters = _loose_clusters(classes.select("id", "signature")).select(F.col("node").alias("id"), F.col("component").alias("key"))
+    members = clusters.join(classes, "id").select("key", "id", F.col("n_shingles").alias("weight"))
+
+    def with_sets(rows: DataFrame) -> DataFrame:
+        sets = rows.join(texts.withColumnRenamed("doc_id", "id"), "id")
+        return sets.withColumn("shingles", shingle_bytes("text")).drop("text")
+
+    groups = _connected(members, BLOCK_SHINGLES, with_sets, _set_links).withColumnRenamed("node", "id")
     found = classes.join(groups, "id", "left").select("digest", F.coalesce("component", "id").alias("component"))
     component = F.coalesce("component", "doc_id")
     return (sketches.join(found, "digest", "left")

@@ -11,7 +11,7 @@ from helpers import by_id, documents, invented_texts
 from pyspark.sql import functions as F
 
 from salesmart.llm.exact_dedup import exact_duplicates
-from salesmart.llm.near_dedup import near_duplicates
+from salesmart.llm.near_dedup import _connected, near_duplicates
 from salesmart.llm.passage_dedup import home_column, homes_of, join_ranges, remove_repeated_passages
 from salesmart.llm.suffix_sort import sort_suffixes
 
@@ -49,6 +49,23 @@ def test_near_copies(spark):
     assert by_id(near_duplicates(documents(spark, TEXTS))) == want
 
 
+def test_split_groups_are_connected_like_whole_ones(spark):
+    """Numbers are alike when they differ by one; each key holds a long run of them and some further on."""
+    def links(rows):
+        values = rows["value"].to_pylist()
+        return [(a, b) for a, b in combinations(range(len(values)), 2) if abs(values[a] - values[b]) <= 1]
+
+    values = [*range(60), *range(70, 75), 80, 90, 91, 95, *range(200, 203)]
+    rows = [(0 if value < 100 else 1, value, 1) for value in values] + [(2, 74, 1), (2, 75, 1), (3, 500, 1)]
+    content = spark.createDataFrame([(value, value) for value in {*values, 75, 500}], "id long, value long")
+    want = {value: value - 1 for value in [*values, 75] if {value - 1, value + 1} & {*values, 75}}
+    for value in sorted(want):
+        want[value] = want.get(value - 1, value)
+    for block in (100, 7, 1):
+        got = _connected(spark.createDataFrame(rows, "key long, id long, weight int"), block, lambda part: part.join(content, "id"), links)
+        assert {row.node: row.component for row in got.collect()} == want
+
+
 def test_repeated_passages(spark):
     line = "Everyone may copy this line, which was made up for the test, and pass it on unchanged. "
     texts = TEXTS + [f"{'-' * i * 7}{line}{i}{line[i:]}" for i in range(40)]
