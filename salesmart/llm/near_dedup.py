@@ -216,7 +216,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     members = clusters.join(classes, "id").select("key", "id", F.col("n_shingles").alias("weight"))
 
     def with_sets(rows: DataFrame) -> DataFrame:
-        sets = rows.join(texts.withColumnRenamed("doc_id", "id"), "id")
+        # One plan for small and large tables: cost measured on a small one then holds for a large one.
+        sets = rows.hint("merge").join(texts.withColumnRenamed("doc_id", "id"), "id")
         return sets.withColumn("shingles", shingle_bytes("text")).drop("text")
 
     groups = _connected(members, BLOCK_SHINGLES, with_sets, _set_links).withColumnRenamed("node", "id")
