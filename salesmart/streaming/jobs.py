@@ -90,10 +90,11 @@ def drop_audit(deliveries: DataFrame) -> DataFrame:
     """Per source file: rows, exact repeats, bad dates, missing keys and sales, first load.
 
     Copies of one delivery can arrive in several batches, so they are brought
-    together before repeats are counted.
+    together before repeats are counted.  Deliveries are dealt out one by one first, so
+    that no task groups a whole file, however large.
     """
-    flags = ("bad_date", "null_key", "null_sales")
-    whole = deliveries.groupBy("source_file", "row_id", "loaded_at").agg(
+    flags, delivery = ("bad_date", "null_key", "null_sales"), ("source_file", "row_id", "loaded_at")
+    whole = deliveries.repartition(*delivery).groupBy(*delivery).agg(
         F.sum("copies").alias("copies"), *[F.max(flag).alias(flag) for flag in flags])
     return whole.groupBy("source_file").agg(
         F.sum("copies").alias("row_count"), (F.sum("copies") - F.count(F.lit(1))).alias("repeat_count"),
@@ -116,7 +117,8 @@ def stream_drop_audit(spark: SparkSession, source: str, root: str, checkpoint: s
         (audited_deliveries(batch).withColumn("month", month).hint("rebalance", "month")
          .write.mode("overwrite").partitionBy("month").parquet(folder))
         months = [row.month for row in batch.select(month.alias("month")).distinct().collect()]
-        files = batch.select("source_file").distinct()
+        # One row per file.  A join that shuffles would gather all deliveries of a file in one task.
+        files = F.broadcast(batch.select("source_file").distinct())
         kept = (spark.read.schema(f"{_DELIVERY_SCHEMA}, month string").parquet(f"{root}/deliveries")
                 .filter(F.col("month").isin(months)).join(files, "source_file", "left_semi"))
         stored = versioned.read_version(spark, f"{root}/audit", schema=_AUDIT_SCHEMA)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 import glob
 import os
+import re
 import shutil
 
 import pytest
@@ -234,3 +235,11 @@ def test_build_with_a_null_row_id_publishes_nothing(spark, tmp_path):
         build_star_schema(broken, root)
     assert versioned.latest_version(spark, root) is None
     assert build_star_schema(raw, root) == 1
+
+
+def test_drop_audit_spreads_the_deliveries_of_one_file(spark, raw, tmp_path):
+    """Also when they come together, as after a join by file."""
+    streams.audited_deliveries(raw).write.parquet(str(tmp_path / "deliveries"))
+    together = spark.read.parquet(str(tmp_path / "deliveries")).repartition("source_file")
+    plan = streams.drop_audit(together)._jdf.queryExecution().executedPlan().toString()
+    assert any("row_id" in keys for keys in re.findall(r"Exchange hashpartitioning\((.*)\)", plan))
