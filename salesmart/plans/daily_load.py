@@ -7,10 +7,10 @@ again; a drop that is in the log is never applied twice.
 
 Layout under the warehouse root::
 
-    deliveries/version=<v>/is_latest=<b>/   what the load replayed; the latest ones are the state for the next load
-    rejects/version=<v>/                    this load's rejected deliveries with their reasons
-    load_log/version=<v>/                   one row for each drop that was ever applied
-    withdrawn/version=<v>/                  drops that were taken back
+    deliveries/version=<v>/   what the load replayed; the latest ones (``is_latest``) are the state for the next load
+    rejects/version=<v>/      this load's rejected deliveries with their reasons
+    load_log/version=<v>/     one row for each drop that was ever applied
+    withdrawn/version=<v>/    drops that were taken back
     fact_orders, dim_customers, dim_products, dim_locations, _commits   as in ``salesmart.plans.warehouse``
 """
 
@@ -46,8 +46,9 @@ def replay(deliveries: DataFrame, stored: DataFrame, id_limit: int = 50) -> Data
     """
     rows = (stored.withColumn("is_new", F.lit(False)).unionByName(deliveries.withColumn("is_new", F.lit(True)))
             .withColumn("valid", is_line(id_limit)))
-    line = Window.partitionBy("row_id")
-    in_order = line.orderBy("loaded_at", "is_new")
+    # One order for both windows, so that rows are sorted once.
+    in_order = Window.partitionBy("row_id").orderBy("loaded_at", "is_new")
+    line = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     rows = rows.withColumns({
         "stored_at": F.max(F.when(~F.col("is_new"), F.col("loaded_at"))).over(line),
         "last_at": F.max("loaded_at").over(line),
@@ -84,6 +85,11 @@ def _write_star(deliveries: DataFrame, root: str, version: int, id_limit: int =
     write_star(lines, root, version)
 
 
+def not_in_drops(raw: DataFrame, drops: DataFrame) -> DataFrame:
+    """Rows of ``raw`` from other drops than ``drops``, which has one row each and is broadcast, so ``raw`` stays where it is."""
+    return raw.join(F.broadcast(drops.select("source_file")), "source_file", "left_anti")
+
+
 def load_daily_drops(raw: DataFrame, root: str, id_limit: int = 50) -> DataFrame:
     """Apply the drops of ``raw`` that are not in the log yet, publish the warehouse, and return the whole log.
 
@@ -95,14 +101,15 @@ def load_daily_drops(raw: DataFrame, root: str, id_limit: int = 50) -> DataFrame
     """
     spark = raw.sparkSession
     known = load_log(spark, root)
-    pending = raw.join(known.select("source_file"), "source_file", "left_anti")
+    pending = not_in_drops(raw, known)
     drops = pending.groupBy("source_file").agg(F.count(F.lit(1)).alias("row_count"))
     if drops.isEmpty():
         return known
     version = versioned.next_version(spark, root)
     stored = versioned.stored_table(spark, root, "deliveries", _DELIVERIES_SCHEMA).filter("is_latest")
     replayed = replay(pending, stored.select(*ORDER_LINES_SCHEMA.names), id_limit).filter("outcome <> 'repeat'")
-    versioned.write_version(replayed, f"{root}/deliveries", version, partition_by=["is_latest"])
+    # Not partitioned by is_latest: that would sort all rows again.
+    versioned.write_version(replayed, f"{root}/deliveries", version)
     replayed = versioned.read_version(spark, f"{root}/deliveries", version, _DELIVERIES_SCHEMA)
 
     rejected = replayed.filter(F.col("outcome").isin("rejected", "removed"))
@@ -166,7 +173,7 @@ def withdraw_drop(raw: DataFrame, root: str, source_file: str) -> DataFrame:
     fallen_back = latest_per_key(affected.filter(~mine), "row_id", "loaded_at").select(
         *ORDER_LINES_SCHEMA.names, F.lit("stored").alias("outcome"), F.lit(True).alias("is_latest"))
     states = stored.join(ids, "row_id", "left_anti").unionByName(fallen_back)
-    versioned.write_version(states, f"{root}/deliveries", version, partition_by=["is_latest"])
+    versioned.write_version(states, f"{root}/deliveries", version)
     versioned.write_version(log.coalesce(1), f"{root}/load_log", version)
     versioned.write_version(gone.unionByName(spark.createDataFrame([(source_file,)], WITHDRAWN_SCHEMA)).coalesce(1),
                             f"{root}/withdrawn", version)

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from salesmart.plans import versioned, warehouse
-from salesmart.plans.daily_load import LOAD_DAILY_DROPS_SQL, load_daily_drops, load_log, rejected_deliveries, withdraw_drop
+from salesmart.plans import daily_load, versioned, warehouse
+from salesmart.plans.daily_load import (LOAD_DAILY_DROPS_SQL, load_daily_drops, load_log, rejected_deliveries, replay,
+                                             withdraw_drop)
 from salesmart.plans.warehouse import published_table
 from salesmart.sources.tables import read_order_lines
 
@@ -119,3 +121,16 @@ def test_a_withdrawn_drop_stays_away(spark, out_dir):
     assert ("drop3.csv", 1, 0, 0, 1, 0, 0) in log_rows(load_daily_drops(later, out_dir))
     assert log_rows(withdraw_drop(raw, out_dir, "drop1.csv"))[0][:2] == (1, "removed")
     assert [row.row_id for row in published_table(spark, out_dir, "fact_orders").collect()] == [7]
+
+
+def test_deliveries_are_sorted_once(spark, raw):
+    """Each sort of whole rows takes as much memory again."""
+    plan = replay(raw, raw.limit(0))._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"\bSort \[", plan)) == 1
+
+
+def test_deliveries_stay_in_place_while_known_drops_are_left_out(spark, raw):
+    known = spark.createDataFrame([(raw.first().source_file,)], "source_file string")
+    left = daily_load.not_in_drops(raw, known)
+    assert "Exchange hashpartitioning" not in left._jdf.queryExecution().executedPlan().toString()
+    assert left.count() == raw.filter(F.col("source_file") != known.first().source_file).count()
