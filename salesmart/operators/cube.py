@@ -19,25 +19,30 @@ from salesmart.plans.storage import checkpointed
 DIMENSIONS = {"order_year": "by_year", "region": "by_region", "category": "by_category", "segment": "by_segment"}
 
 
-def _slices(rows: DataFrame, *kept: str) -> DataFrame:
-    """Each row once for every subset of the dimensions, with the others NULL, and the columns ``kept``."""
+def _slice_columns(rows: DataFrame) -> list[Column]:
+    """The slice of a row for every subset of the dimensions, with the others NULL."""
     def slice_of(subset: tuple[str, ...]) -> Column:
         return F.struct(*[F.lit(name in subset).alias(flag) for name, flag in DIMENSIONS.items()],
                         *[(F.col(name) if name in subset else F.lit(None)).cast(rows.schema[name].dataType).alias(name)
                           for name in DIMENSIONS])
 
-    subsets = [slice_of(subset) for n in range(len(DIMENSIONS) + 1) for subset in combinations(DIMENSIONS, n)]
-    return rows.select(*kept, F.inline(F.array(*subsets)))
+    return [slice_of(subset) for n in range(len(DIMENSIONS) + 1) for subset in combinations(DIMENSIONS, n)]
+
+
+def _slices(rows: DataFrame, *kept: str) -> DataFrame:
+    """Each row once for each of its slices, and the columns ``kept``."""
+    return rows.select(*kept, F.inline(F.array(*_slice_columns(rows))))
 
 
 def _distinct_ids(rows: DataFrame, key: str, name: str) -> DataFrame:
     """How many different ids each slice has.
 
     All slices of an id are found where the id lives, so an id counts once per slice there, and only the counts of
-    the few slices travel on.
+    the few slices travel on.  A task holds the slices of one id at a time, not those of all its ids.
     """
     cells = rows.filter(F.col(key).isNotNull()).select(key, *DIMENSIONS).distinct().repartition(key)
-    return (_slices(cells, key).distinct().groupBy(*DIMENSIONS.values(), *DIMENSIONS)
+    found = cells.groupBy(key).agg(F.array(*map(F.collect_set, _slice_columns(cells))).alias("slices"))
+    return (found.select(F.inline(F.flatten("slices"))).groupBy(*DIMENSIONS.values(), *DIMENSIONS)
             .agg(F.count(F.lit(1)).alias(name)))
 
 
