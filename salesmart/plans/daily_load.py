@@ -32,6 +32,9 @@ LOG_SCHEMA = T.StructType([T.StructField("source_file", T.StringType()), *(T.Str
 
 WITHDRAWN_SCHEMA = T.StructType([T.StructField("source_file", T.StringType())])
 
+#: Up to so many row_ids are broadcast; only for a drop with more of them are lines shuffled.
+MOST_SENT_IDS = 1_000_000
+
 _DELIVERIES_SCHEMA = T.StructType([*ORDER_LINES_SCHEMA.fields, T.StructField("outcome", T.StringType()),
                                    T.StructField("is_latest", T.BooleanType())])
 
@@ -134,6 +137,11 @@ def largest_drop(raw: DataFrame) -> str | None:
     return row["source_file"] if row else None
 
 
+def to_join_lines(ids: DataFrame) -> DataFrame:
+    """``ids`` for a join with lines: up to ``MOST_SENT_IDS`` are broadcast, so the lines stay where they are."""
+    return F.broadcast(ids) if ids.count() <= MOST_SENT_IDS else ids
+
+
 def withdraw_drop(raw: DataFrame, root: str, source_file: str) -> DataFrame:
     """Undo a faulty drop: publish the warehouse as if it had never come, and tell what that does to its lines.
 
@@ -148,17 +156,18 @@ def withdraw_drop(raw: DataFrame, root: str, source_file: str) -> DataFrame:
     spark = raw.sparkSession
     log = load_log(spark, root)
     gone = versioned.stored_table(spark, root, "withdrawn", WITHDRAWN_SCHEMA)
-    applied = raw.join(log.select("source_file"), "source_file", "left_semi").join(gone, "source_file", "left_anti")
     mine = F.col("source_file") == F.lit(source_file)
-    ids = raw.filter(mine).select("row_id").distinct()
-    affected = applied.join(ids, "row_id", "left_semi")
+    ids = checkpointed(raw.filter(mine).select("row_id").distinct())
+    sent_ids = to_join_lines(ids)
+    deliveries = not_in_drops(raw, gone.filter(~mine)).join(sent_ids, "row_id", "left_semi")
+    affected = not_in_drops(deliveries, gone).join(F.broadcast(log.select("source_file")), "source_file", "left_semi")
 
-    def state(deliveries: DataFrame, name: str) -> DataFrame:
-        latest = latest_per_key(deliveries, "row_id", "loaded_at").filter(parse_mdy("order_date").isNotNull())
+    def state(rows: DataFrame, name: str) -> DataFrame:
+        latest = latest_per_key(rows, "row_id", "loaded_at").filter(parse_mdy("order_date").isNotNull())
         return latest.select("row_id", F.struct("loaded_at", "sales").alias(name))
 
     # With the drop, also when it was withdrawn before.
-    before = state(raw.join(gone.filter(~mine), "source_file", "left_anti").join(ids, "row_id", "left_semi"), "before")
+    before = state(deliveries, "before")
     after = state(affected.filter(~mine), "after")
     outcome = (F.when(F.col("before").isNull() & F.col("after").isNull(), "absent").when(F.col("after").isNull(), "removed")
                .when(F.col("before").isNull(), "returned")
@@ -172,7 +181,7 @@ def withdraw_drop(raw: DataFrame, root: str, source_file: str) -> DataFrame:
     stored = versioned.stored_table(spark, root, "deliveries", _DELIVERIES_SCHEMA).filter("is_latest")
     fallen_back = latest_per_key(affected.filter(~mine), "row_id", "loaded_at").select(
         *ORDER_LINES_SCHEMA.names, F.lit("stored").alias("outcome"), F.lit(True).alias("is_latest"))
-    states = stored.join(ids, "row_id", "left_anti").unionByName(fallen_back)
+    states = stored.join(sent_ids, "row_id", "left_anti").unionByName(fallen_back)
     versioned.write_version(states, f"{root}/deliveries", version)
     versioned.write_version(log.coalesce(1), f"{root}/load_log", version)
     versioned.write_version(gone.unionByName(spark.createDataFrame([(source_file,)], WITHDRAWN_SCHEMA)).coalesce(1),

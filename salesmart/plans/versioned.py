@@ -69,8 +69,11 @@ def is_committed(spark: SparkSession, root: str, note: str) -> bool:
 
 
 def write_version(df: DataFrame, root: str, version: int, partition_by: list[str] | None = None) -> None:
-    """Write (or rewrite) the data of one version; not visible until committed."""
-    writer = df.write.mode("overwrite")
+    """Write (or rewrite) the data of one version; not visible until committed.
+
+    Every version is a whole copy of its table, so it is compressed more tightly than by default.
+    """
+    writer = df.write.mode("overwrite").option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(f"{root}/version={version}")

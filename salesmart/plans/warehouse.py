@@ -89,9 +89,9 @@ def write_star(lines: DataFrame, warehouse_root: str, version: int) -> None:
     for name, df in star_tables(lines).items():
         if name == "fact_orders":
             # Partitioned by order year, so readers of a year slice skip the other
-            # files; the rebalance hint lets adaptive execution cut the write into
-            # evenly sized files instead of one small file per task and year.
-            fact = df.withColumn("order_year", F.year("order_date")).hint("rebalance", "order_year")
+            # files.  Each task writes the lines it reads, one file per year: moving
+            # lines of a year together would shuffle the whole table once more.
+            fact = df.withColumn("order_year", F.year("order_date"))
             versioned.write_version(fact, f"{warehouse_root}/{name}", version, partition_by=["order_year"])
         else:
             versioned.write_version(df, f"{warehouse_root}/{name}", version)

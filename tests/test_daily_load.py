@@ -134,3 +134,34 @@ def test_deliveries_stay_in_place_while_known_drops_are_left_out(spark, raw):
     left = daily_load.not_in_drops(raw, known)
     assert "Exchange hashpartitioning" not in left._jdf.queryExecution().executedPlan().toString()
     assert left.count() == raw.filter(F.col("source_file") != known.first().source_file).count()
+
+
+def test_lines_stay_in_place_when_a_drop_is_withdrawn(spark, out_dir, monkeypatch):
+    """Tables too large for Spark to broadcast them by itself: no stored line is shuffled to replace those of the drop."""
+    raw = order_lines(spark)
+    load_daily_drops(raw, out_dir)
+    plans, write = {}, versioned.write_version
+
+    def noted(df, root, *args, **options):
+        plans[root.rsplit("/", 1)[-1]] = df._jdf.queryExecution().executedPlan().toString()
+        write(df, root, *args, **options)
+
+    monkeypatch.setattr(versioned, "write_version", noted)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        withdraw_drop(raw, out_dir, "drop2.csv")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "SortMergeJoin" not in plans["deliveries"]
+    assert "Exchange" not in plans["fact_orders"]
+
+
+def test_a_drop_with_too_many_lines_to_broadcast_is_withdrawn_alike(spark, out_dir, monkeypatch):
+    raw = order_lines(spark)
+    load_daily_drops(raw, out_dir)
+    monkeypatch.setattr(daily_load, "MOST_SENT_IDS", 0)
+    assert log_rows(withdraw_drop(raw, out_dir, "drop2.csv")) == [
+        (1, "restored", 100, 50), (4, "returned", None, 40), (7, "removed", 0, None)]
+    after = {row.row_id: row.sales for row in published_table(spark, out_dir, "fact_orders").collect()}
+    assert after == {1: 50, 2: 100, 4: 40, 5: 50, 6: 10}
